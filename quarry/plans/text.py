@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.operators import dedup as dd
 from quarry.operators import text as tx
 from quarry.plans.tables import load
 
@@ -209,3 +210,55 @@ FROM corpus_docs WHERE text IS NOT NULL
 
 def rank_within(spark: SparkSession, root: str) -> DataFrame:
     return tx.rank_within(load(spark, root, "corpus_docs"))
+
+
+_SHINGLES = f"""
+WITH d AS (SELECT doc_id, list_filter(regexp_split_to_array(lower(t), '\\s+'), lambda x: x <> '') AS w
+           FROM (SELECT doc_id, {_NORMALIZED} AS t FROM corpus_docs WHERE text IS NOT NULL))
+SELECT DISTINCT doc_id, unnest(list_transform(range(1, len(w) - 3), lambda i: array_to_string(w[i:i + 4], ' '))) AS sh
+FROM d WHERE len(w) >= 5
+"""
+
+NEAR_DUPLICATES_SQL = f"""
+WITH s AS ({_SHINGLES}),
+n AS (SELECT doc_id, count(*) AS c FROM s GROUP BY 1),
+i AS (SELECT a.doc_id AS da, b.doc_id AS db, count(*) AS inter FROM s a JOIN s b ON a.sh = b.sh AND a.doc_id < b.doc_id
+      GROUP BY 1, 2)
+SELECT da AS doc_a, db AS doc_b, inter / (na.c + nb.c - inter) AS jaccard
+FROM i JOIN n na ON na.doc_id = da JOIN n nb ON nb.doc_id = db WHERE inter / (na.c + nb.c - inter) >= 0.8
+"""
+
+
+def near_duplicate_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return dd.near_duplicate_pairs(load(spark, root, "corpus_docs"))
+
+
+DUPLICATE_CLUSTERS_SQL = f"""
+WITH RECURSIVE p AS ({NEAR_DUPLICATES_SQL}),
+x AS (SELECT a.doc_id AS a, b.doc_id AS b FROM corpus_docs a JOIN corpus_docs b
+      ON a.text = b.text AND a.text <> '' AND a.doc_id < b.doc_id),
+e AS (SELECT doc_a AS a, doc_b AS b FROM p UNION SELECT a, b FROM x),
+u AS (SELECT a, b FROM e UNION SELECT b, a FROM e),
+r(node, label) AS (SELECT DISTINCT a, a FROM u UNION SELECT u.b, r.label FROM r JOIN u ON u.a = r.node),
+c AS (SELECT node, min(label) AS cluster_id FROM r GROUP BY 1)
+SELECT node AS doc_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM c
+"""
+
+
+def duplicate_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return dd.duplicate_clusters(load(spark, root, "corpus_docs"))
+
+
+DUPLICATE_SHARE_SQL = f"""
+WITH c AS (SELECT * FROM ({DUPLICATE_CLUSTERS_SQL}))
+SELECT source, count(*) AS n_docs, count(c.doc_id) AS n_in_clusters,
+       count(*) FILTER (WHERE c.doc_id IS NOT NULL AND c.cluster_id <> c.doc_id) AS n_redundant,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE c.doc_id IS NOT NULL AND c.cluster_id <> c.doc_id) / count(*) END
+           AS redundant_share
+FROM corpus_docs d LEFT JOIN c USING (doc_id) WHERE d.text IS NOT NULL AND d.text <> '' GROUP BY source
+"""
+
+
+def duplicate_share_by_source(spark: SparkSession, root: str) -> DataFrame:
+    docs = load(spark, root, "corpus_docs")
+    return dd.duplicate_share_by_source(docs, dd.duplicate_clusters(docs))
