@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.operators import curation
 from quarry.operators import dedup as dd
 from quarry.operators import text as tx
 from quarry.plans.tables import load
+from quarry.session import work_dir
 
 # DuckDB spelling of the text normalization, in the same order of steps.
 _NORMALIZED = r"""
@@ -262,3 +264,22 @@ FROM corpus_docs d LEFT JOIN c USING (doc_id) WHERE d.text IS NOT NULL AND d.tex
 def duplicate_share_by_source(spark: SparkSession, root: str) -> DataFrame:
     docs = load(spark, root, "corpus_docs")
     return dd.duplicate_share_by_source(docs, dd.duplicate_clusters(docs))
+
+
+def _write_corpus(spark: SparkSession, name: str, corpus: DataFrame, report: DataFrame) -> DataFrame:
+    out = work_dir(spark, name)
+    corpus.write.parquet(f"{out}/corpus")
+    report.write.parquet(f"{out}/report")
+    return spark.read.parquet(f"{out}/corpus")
+
+
+def clean_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """Exact dedup, quality rules and decontamination; write the cleaned corpus and the step report."""
+    corpus, report = curation.clean_corpus(load(spark, root, "corpus_docs"), load(spark, root, "eval_items"))
+    return _write_corpus(spark, "clean_corpus", corpus, report)
+
+
+def curate_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """The full curation chain (adds near-duplicate, repetition and boilerplate-line steps)."""
+    corpus, report = curation.curate_corpus(load(spark, root, "corpus_docs"), load(spark, root, "eval_items"))
+    return _write_corpus(spark, "curated_corpus", corpus, report)
