@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,14 +41,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, named by ``spark.checkpoint.dir``.
 
     Written tables, streaming checkpoints and lineage cuts all live under it, so that they
-    survive the loss of any executor.  A session without the setting is refused rather than
-    given a machine-local folder.
+    survive the loss of any executor.  A cluster session without the setting is refused rather
+    than given a machine-local folder; a single-process ``local`` session, where every task
+    shares the machine, gets a fresh scratch folder of its own, recorded in the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
+        chosen = spark.sparkContext._jsc.sc().getCheckpointDir()
+        if chosen.isDefined():
+            return str(chosen.get()).rstrip("/")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
+        root = tempfile.mkdtemp(prefix="quarry-checkpoints-")
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
