@@ -14,73 +14,105 @@ from pyspark.sql import functions as F
 
 from quarry.functions.events import clean_text_key
 from quarry.operators import dedup as dd
+from quarry.functions import text as T
 from quarry.operators import text as tx
 
 
-def _flag(docs: DataFrame, passing: DataFrame, name: str) -> DataFrame:
-    """Add boolean ``name``: the document appears in ``passing`` (doc_id only)."""
-    marks = passing.select("doc_id", F.lit(True).alias(name))
+def _flag(docs: DataFrame, verdicts: DataFrame, name: str) -> DataFrame:
+    """Add boolean ``name`` from ``verdicts`` (doc_id, name); a document without a verdict fails.
+
+    Verdicts are joined as columns rather than filtered first, so a step's per-document
+    work stays where the documents were spread instead of being pushed into the scan.
+    """
+    marks = verdicts.select("doc_id", F.col(name).cast("boolean").alias(name))
     return docs.join(marks, "doc_id", "left").withColumn(name, F.coalesce(name, F.lit(False)))
 
 
+def _passing(kept: DataFrame, name: str) -> DataFrame:
+    return kept.select("doc_id", F.lit(True).alias(name))
+
+
 def step_report(flags: DataFrame, steps: Sequence[str]) -> DataFrame:
-    """(step, position, n_in, n_out, n_dropped) for a chain where each step sees the previous survivors."""
+    """(step, position, n_in, n_out, n_dropped) for a chain where each step sees the previous survivors.
+
+    One aggregation over the flags gives every count; the rows are unfolded from that single row.
+    """
     alive = F.lit(True)
     aggs = []
     for s in steps:
         aggs.append(F.count_if(alive).alias(f"in_{s}"))
         alive = alive & F.col(s)
         aggs.append(F.count_if(alive).alias(f"out_{s}"))
-    row = flags.agg(*aggs)
-    parts = [row.select(F.lit(s).alias("step"), F.lit(i + 1).alias("position"),
+    entries = [F.struct(F.lit(s).alias("step"), F.lit(i + 1).alias("position"),
                         F.col(f"in_{s}").alias("n_in"), F.col(f"out_{s}").alias("n_out"))
-             for i, s in enumerate(steps)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionAll(p)
-    return out.withColumn("n_dropped", F.col("n_in") - F.col("n_out"))
+               for i, s in enumerate(steps)]
+    return (flags.agg(*aggs).select(F.inline(F.array(*entries)))
+            .withColumn("n_dropped", F.col("n_in") - F.col("n_out")))
+
+
+def cleaned_text_column(text: F.Column) -> F.Column:
+    """normalize -> mask personal data -> mask secrets, as one expression."""
+    t = T.normalize_text(text)
+    t, _ = T.redact(t, [(p, r) for _, p, r in T.PII_PATTERNS])
+    t, _ = T.redact(t, T.SECRET_PATTERNS)
+    return t
 
 
 def cleaned_text(docs: DataFrame) -> DataFrame:
     """normalize -> mask personal data -> mask secrets, for (doc_id, text)."""
-    n = tx.normalized(docs).select("doc_id", "text")
-    return tx.redact_secrets(tx.redact_personal_data(n).select("doc_id", "text")).select("doc_id", "text")
+    return docs.where(F.col("text").isNotNull()).select("doc_id", cleaned_text_column(F.col("text")).alias("text"))
 
 
-def clean_corpus(docs: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Exact dedup, quality rules, decontamination; cleaned text of the survivors and the step report."""
+CLEAN_STEPS = ["exact_dedup", "quality", "decontaminate"]
+CURATE_STEPS = ["exact_dedup", "near_dedup", "quality", "repetition", "decontaminate"]
+
+
+def clean_corpus_flags(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """One row per document with a verdict column per step of :data:`CLEAN_STEPS`."""
     d = docs.select("doc_id", "source", "lang", "text")
-    flags = _flag(d, tx.dedup_exact(d), "exact_dedup")
-    flags = _flag(flags, tx.quality_signals(d).where("keep"), "quality")
-    flags = _flag(flags, tx.decontaminate(d, items).where(~F.col("contaminated")), "decontaminate")
-    steps = ["exact_dedup", "quality", "decontaminate"]
-    kept = flags.where(F.col("exact_dedup") & F.col("quality") & F.col("decontaminate"))
-    out = kept.select("doc_id", "source", clean_text_key("lang").alias("lang"), "text")
-    corpus = cleaned_text(out).join(out.drop("text"), "doc_id").select("doc_id", "source", "lang", "text")
-    return corpus, step_report(flags, steps)
+    flags = _flag(d, _passing(tx.dedup_exact(d), "exact_dedup"), "exact_dedup")
+    flags = _flag(flags, tx.quality_signals(d).withColumnRenamed("keep", "quality"), "quality")
+    flags = _flag(flags, tx.decontaminate(d, items).withColumn("decontaminate", ~F.col("contaminated")),
+                  "decontaminate")
+    return flags
 
 
-def curate_corpus(docs: DataFrame, items: DataFrame, max_dup_line_frac: float = 0.3,
-                  max_dup_5gram_frac: float = 0.3) -> tuple[DataFrame, DataFrame]:
-    """The full chain: exact and near-duplicate removal, quality and repetition rules,
-    decontamination, boilerplate-line removal, then normalized and redacted text."""
+def curate_corpus_flags(docs: DataFrame, items: DataFrame, max_dup_line_frac: float = 0.3,
+                        max_dup_5gram_frac: float = 0.3) -> DataFrame:
+    """Verdicts for :data:`CURATE_STEPS`; ``text`` is the document without boilerplate lines."""
     d = docs.select("doc_id", "source", "lang", "text")
     clusters = dd.duplicate_clusters(d)
     near_keep = d.join(clusters.where(F.col("cluster_id") != F.col("doc_id")), "doc_id", "left_anti")
-    rep = tx.repetition_signals(d).where(
-        (F.coalesce("dup_line_frac", F.lit(0.0)) <= max_dup_line_frac)
+    rep = tx.repetition_signals(d).withColumn(
+        "repetition", (F.coalesce("dup_line_frac", F.lit(0.0)) <= max_dup_line_frac)
         & (F.coalesce("dup_5gram_frac", F.lit(0.0)) <= max_dup_5gram_frac))
-    flags = _flag(d, tx.dedup_exact(d), "exact_dedup")
-    flags = _flag(flags, near_keep, "near_dedup")
-    flags = _flag(flags, tx.quality_signals(d).where("keep"), "quality")
+    flags = _flag(d.drop("text"), _passing(tx.dedup_exact(d), "exact_dedup"), "exact_dedup")
+    flags = _flag(flags, _passing(near_keep, "near_dedup"), "near_dedup")
+    flags = _flag(flags, tx.quality_signals(d).withColumnRenamed("keep", "quality"), "quality")
     flags = _flag(flags, rep, "repetition")
-    flags = _flag(flags, tx.decontaminate(d, items).where(~F.col("contaminated")), "decontaminate")
-    steps = ["exact_dedup", "near_dedup", "quality", "repetition", "decontaminate"]
+    flags = _flag(flags, tx.decontaminate(d, items).withColumn("decontaminate", ~F.col("contaminated")),
+                  "decontaminate")
+    return flags.join(tx.dedup_lines(d).select("doc_id", "text"), "doc_id", "left")
+
+
+def kept_corpus(flags: DataFrame, steps: Sequence[str]) -> DataFrame:
+    """Documents passing every step, with lang trimmed and lower-cased and cleaned text."""
     alive = F.lit(True)
     for s in steps:
         alive = alive & F.col(s)
-    kept = flags.where(alive).select("doc_id", "source", clean_text_key("lang").alias("lang"), "text")
-    lines = tx.dedup_lines(d).select("doc_id", "text")
-    body = cleaned_text(lines.join(kept.select("doc_id"), "doc_id", "left_semi"))
-    corpus = body.join(kept.drop("text"), "doc_id").select("doc_id", "source", "lang", "text")
-    return corpus, step_report(flags, steps)
+    return flags.where(alive & F.col("text").isNotNull()).select(
+        "doc_id", "source", clean_text_key("lang").alias("lang"), cleaned_text_column(F.col("text")).alias("text"))
+
+
+def clean_corpus(docs: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Exact dedup, quality rules, decontamination; cleaned text of the survivors and the step report."""
+    flags = clean_corpus_flags(docs, items)
+    return kept_corpus(flags, CLEAN_STEPS), step_report(flags, CLEAN_STEPS)
+
+
+def curate_corpus(docs: DataFrame, items: DataFrame, max_dup_line_frac: float = 0.3,
+                  max_dup_5gram_frac: float = 0.3) -> tuple[DataFrame, DataFrame]:
+    """The full chain: exact and near-duplicate removal, quality and repetition rules,
+    decontamination, boilerplate-line removal, then normalized and redacted text."""
+    flags = curate_corpus_flags(docs, items, max_dup_line_frac, max_dup_5gram_frac)
+    return kept_corpus(flags, CURATE_STEPS), step_report(flags, CURATE_STEPS)

@@ -13,6 +13,8 @@ shared checkpoint folder, and a run that has not converged within the limit fail
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,14 +30,41 @@ def shingles(docs: DataFrame, n: int = 5) -> DataFrame:
             .select("doc_id", F.array_distinct(T.ngrams(F.col("_w"), n)).alias("shingles")))
 
 
-def _min_rehash(hashes: Column, seed: int) -> Column:
-    salt = F.lit(seed)
-    return F.aggregate(hashes, F.lit(None).cast("bigint"), lambda acc, h: F.least(acc, F.xxhash64(h, salt)))
+def _hash_family(count: int, seed: int = 20_240_601) -> tuple[np.ndarray, np.ndarray]:
+    """Odd multipliers and offsets of ``count`` re-hash functions, fixed for reproducible signatures."""
+    rng = np.random.default_rng(seed)
+    mult = rng.integers(0, 2**64, size=count, dtype=np.uint64, endpoint=False) | np.uint64(1)
+    add = rng.integers(0, 2**64, size=count, dtype=np.uint64, endpoint=False)
+    return mult, add
 
 
-def _minhashes(hashes: Column, count: int) -> Column:
-    """``count`` min-hash values of an array of 64-bit shingle hashes, one re-hash seed per value."""
-    return F.array(*[_min_rehash(hashes, i) for i in range(count)])
+def minhash_signature(count: int, chunk: int = 32):
+    """Pandas UDF: ``count`` min-hash values of an array of 64-bit shingle hashes.
+
+    Each value is the minimum over the shingles of ``mult * h + add`` (mod 2^64) followed by an
+    xor-shift, a bijection of the 64-bit hashes.  The work for a document is a vectorized
+    (values x shingles) product, done ``chunk`` values at a time to bound memory for long texts.
+    """
+    mult, add = _hash_family(count)
+    shift = np.uint64(31)
+    empty = np.full(count, np.iinfo(np.int64).max, dtype=np.int64)
+
+    @F.pandas_udf("array<bigint>")
+    def signature(hashes: pd.Series) -> pd.Series:
+        out = []
+        for h in hashes:
+            x = np.asarray(h, dtype=np.int64).view(np.uint64)
+            if x.size == 0:
+                out.append(empty)
+                continue
+            sig = np.empty(count, dtype=np.uint64)
+            for lo in range(0, count, chunk):
+                m = x[None, :] * mult[lo:lo + chunk, None] + add[lo:lo + chunk, None]
+                m ^= m >> shift
+                sig[lo:lo + chunk] = m.min(axis=1)
+            out.append(sig.view(np.int64))
+        return pd.Series(out)
+    return signature
 
 
 def _jaccard(a: Column, b: Column) -> Column:
@@ -87,7 +116,8 @@ def duplicate_edges(docs: DataFrame, n: int = 5, threshold: float = 0.8, bands:
 
 def _confirmed_pairs(reps: DataFrame, threshold: float, bands: int, rows: int) -> DataFrame:
     """(a, b, jaccard) for representatives a < b sharing a band and passing the exact check."""
-    sig = reps.select("doc_id", _minhashes(F.transform("shingles", lambda s: F.xxhash64(s)), bands * rows).alias("_mh"))
+    hashes = F.transform("shingles", lambda s: F.xxhash64(s))
+    sig = reps.select("doc_id", minhash_signature(bands * rows)(hashes).alias("_mh"))
     banded = sig.select("doc_id", F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda j: F.xxhash64(j, F.slice("_mh", j * rows + 1, rows)))).alias("_band")).distinct()

@@ -266,20 +266,23 @@ def duplicate_share_by_source(spark: SparkSession, root: str) -> DataFrame:
     return dd.duplicate_share_by_source(docs, dd.duplicate_clusters(docs))
 
 
-def _write_corpus(spark: SparkSession, name: str, corpus: DataFrame, report: DataFrame) -> DataFrame:
+def _write_corpus(spark: SparkSession, name: str, flags: DataFrame, steps: list[str]) -> DataFrame:
+    """Write the step verdicts once, then the kept corpus and the step report from them."""
     out = work_dir(spark, name)
-    corpus.write.parquet(f"{out}/corpus")
-    report.write.parquet(f"{out}/report")
+    flags.write.parquet(f"{out}/verdicts")
+    verdicts = spark.read.parquet(f"{out}/verdicts")
+    curation.kept_corpus(verdicts, steps).write.parquet(f"{out}/corpus")
+    curation.step_report(verdicts, steps).write.parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/corpus")
 
 
 def clean_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Exact dedup, quality rules and decontamination; write the cleaned corpus and the step report."""
-    corpus, report = curation.clean_corpus(load(spark, root, "corpus_docs"), load(spark, root, "eval_items"))
-    return _write_corpus(spark, "clean_corpus", corpus, report)
+    flags = curation.clean_corpus_flags(load(spark, root, "corpus_docs"), load(spark, root, "eval_items"))
+    return _write_corpus(spark, "clean_corpus", flags, curation.CLEAN_STEPS)
 
 
 def curate_corpus(spark: SparkSession, root: str) -> DataFrame:
     """The full curation chain (adds near-duplicate, repetition and boilerplate-line steps)."""
-    corpus, report = curation.curate_corpus(load(spark, root, "corpus_docs"), load(spark, root, "eval_items"))
-    return _write_corpus(spark, "curated_corpus", corpus, report)
+    flags = curation.curate_corpus_flags(load(spark, root, "corpus_docs"), load(spark, root, "eval_items"))
+    return _write_corpus(spark, "curated_corpus", flags, curation.CURATE_STEPS)
