@@ -277,7 +277,7 @@ def stream_profile_upsert(spark: SparkSession, root: str, out: str | None = None
     """The profile table after merging the change feed batch by batch, exactly once."""
     out = _folder(spark, "stream_profile_upsert", out)
     table_dir = f"{out}/profiles"
-    if not sinks.path_exists(spark, f"{table_dir}/current"):
+    if not profile_store.exists(spark, table_dir):
         profile_store.create(spark, table_dir, load(spark, root, "user_profiles"))
     changes = table_stream(spark, root, "profile_changes", files_per_batch)
     writer = changes.writeStream.foreachBatch(lambda batch, _: profile_store.merge(spark, table_dir, batch))

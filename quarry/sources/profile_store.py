@@ -2,15 +2,16 @@
 
 Layout under the table folder:
 
-* ``base``    -- the profiles as first loaded; the fold needs each user's original row.
-* ``current`` -- the merged table, rewritten in place after every batch.
-* ``applied`` -- every change row already merged (distinct per change_id).
+* ``base``          -- the profiles as first loaded; the fold needs each user's original row.
+* ``versions/v=N``  -- the merged table after N merges; the newest complete one is current.
+* ``applied``       -- every change row already merged (distinct per change_id).
 
 A batch merges only changes whose id is not in ``applied``, so rerunning a batch is a no-op.
 The affected users are refolded from their whole change log, which makes the result the
-same for any split of the feed into batches and for changes that arrive out of order.  The
-new table is checkpointed into the shared checkpoint folder before it replaces ``current``,
-so the overwrite never reads the files it deletes.
+same for any split of the feed into batches and for changes that arrive out of order.  Each
+merge writes a new version beside the old one and never overwrites the table it reads, so a
+job lost halfway leaves the previous version current; an incomplete version folder has no
+``_SUCCESS`` marker and is ignored, and the next attempt writes under a higher number.
 """
 
 from __future__ import annotations
@@ -22,22 +23,52 @@ from quarry.operators.profiles import OPS, PROFILE_COLUMNS, distinct_changes, fo
 from quarry.session import checkpoint_root
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, _, jvm = _fs(spark, path)
     return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
 
 
+def _versions(spark: SparkSession, table_dir: str, complete: bool = True) -> list[int]:
+    """Numbers of the versions of the table, ascending; by default only complete ones."""
+    fs, hpath, jvm = _fs(spark, f"{table_dir}/versions")
+    if not fs.exists(hpath):
+        return []
+    found = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if name.startswith("v=") and (not complete or _exists(spark, f"{table_dir}/versions/{name}")):
+            found.append(int(name[2:]))
+    return sorted(found)
+
+
+def _next_version(spark: SparkSession, table_dir: str) -> int:
+    """A version number above every folder present, complete or left behind by a lost job."""
+    taken = _versions(spark, table_dir, complete=False)
+    return taken[-1] + 1 if taken else 0
+
+
+def exists(spark: SparkSession, table_dir: str) -> bool:
+    return bool(_versions(spark, table_dir))
+
+
 def create(spark: SparkSession, table_dir: str, profiles: DataFrame) -> None:
-    """Start a table from a profile snapshot."""
+    """Start a table from a profile snapshot (version 0)."""
     snap = profiles.select(*PROFILE_COLUMNS)
-    snap.write.mode("errorifexists").parquet(f"{table_dir}/base")
-    spark.read.parquet(f"{table_dir}/base").write.mode("errorifexists").parquet(f"{table_dir}/current")
+    if not _exists(spark, f"{table_dir}/base"):
+        snap.write.mode("errorifexists").parquet(f"{table_dir}/base")
+    first = _next_version(spark, table_dir)
+    spark.read.parquet(f"{table_dir}/base").write.mode("errorifexists").parquet(f"{table_dir}/versions/v={first}")
 
 
 def current(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{table_dir}/current")
+    """The newest complete version."""
+    return spark.read.parquet(f"{table_dir}/versions/v={_versions(spark, table_dir)[-1]}")
 
 
 def merge(spark: SparkSession, table_dir: str, changes: DataFrame) -> int:
@@ -48,6 +79,7 @@ def merge(spark: SparkSession, table_dir: str, changes: DataFrame) -> int:
     has_log = _exists(spark, applied_path)
     if has_log:
         batch = batch.join(spark.read.parquet(applied_path).select("change_id"), "change_id", "left_anti")
+    # The batch is appended to the log it was filtered against, so cut its lineage first.
     batch = batch.checkpoint()
     n_new = batch.count()
     if n_new == 0:
@@ -59,7 +91,6 @@ def merge(spark: SparkSession, table_dir: str, changes: DataFrame) -> int:
     table = current(spark, table_dir)
     merged = (table.join(touched, "user_id", "left_anti").select(*PROFILE_COLUMNS)
               .unionByName(fold_changes(base, user_log).select(*PROFILE_COLUMNS)))
-    merged = merged.checkpoint()
-    merged.write.mode("overwrite").parquet(f"{table_dir}/current")
+    merged.write.mode("errorifexists").parquet(f"{table_dir}/versions/v={_next_version(spark, table_dir)}")
     batch.write.mode("append").parquet(applied_path)
     return n_new
