@@ -163,9 +163,15 @@ def nearest_approx(vectors: DataFrame, probes: DataFrame, k: int = 10, cells: in
         raise ValueError(f"{n_probes} probes exceed the broadcast bound of {MAX_PROBES}")
     unit = vectors.select("vec_id", "embedding", F.transform(
         "embedding", lambda x: _safe_scale(x, _norm(F.col("embedding")))).alias("_u"))
-    model = KMeans(k=cells, seed=seed, maxIter=30, featuresCol="_f").fit(
-        unit.select(array_to_vector("_u").alias("_f")))
-    centers = np.array(model.clusterCenters(), dtype=np.float64)
+    # A small collection gets fewer cells (about 20 vectors each); below two cells there is one
+    # cell holding every vector, which makes the search exact.
+    cells = min(cells, vectors.count() // 20)
+    if cells >= 2:
+        model = KMeans(k=cells, seed=seed, maxIter=30, featuresCol="_f").fit(
+            unit.select(array_to_vector("_u").alias("_f")))
+        centers = np.array(model.clusterCenters(), dtype=np.float64)
+    else:
+        centers = np.ones((1, DIM), dtype=np.float64)
     filed = unit.select("vec_id", "embedding", F.element_at(_nearest_cells(centers, 1)("embedding"), 1).alias("_cell"))
     probe_cells_df = probes.select("probe_id", F.col("embedding").alias("_p"),
                                    F.explode(_nearest_cells(centers, probe_cells)("embedding")).alias("_cell"))
