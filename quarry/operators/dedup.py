@@ -79,11 +79,11 @@ def near_duplicate_pairs(docs: DataFrame, n: int = 5, threshold: float = 0.8,
     With 32 bands of 5 rows a pair at Jaccard 0.8 is a candidate with probability
     1 - (1 - 0.8^5)^32 > 0.99999, and at 0.9 with probability above 1 - 1e-12.
     """
-    sh = shingles(docs, n).withColumn("_set", F.sha2(F.array_join(F.array_sort("shingles"), "\u0001"), 256))
-    groups = sh.groupBy("_set").agg(F.min("doc_id").alias("rep"), F.collect_list("doc_id").alias("_members"))
-    reps = sh.join(groups.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "shingles")
+    sh = _keyed_shingles(docs, n)
+    members = _members(sh, "_set").withColumnRenamed("src", "rep").withColumnRenamed("dst", "doc_id")
+    reps = sh.join(members.where(F.col("rep") == F.col("doc_id")).select("doc_id"), "doc_id", "left_semi") \
+        .select("doc_id", "shingles")
     confirmed = _confirmed_pairs(reps, threshold, bands, rows)
-    members = groups.select("rep", F.explode("_members").alias("doc_id"))
     within = (members.alias("m1").join(members.alias("m2"), "rep")
               .where(F.col("m1.doc_id") < F.col("m2.doc_id"))
               .select(F.col("m1.doc_id").alias("doc_a"), F.col("m2.doc_id").alias("doc_b"),
@@ -101,19 +101,39 @@ def duplicate_edges(docs: DataFrame, n: int = 5, threshold: float = 0.8, bands:
     near-duplicate representatives are linked by their confirmed pairs.
     """
     d = docs.where(F.col("text").isNotNull() & (F.col("text") != ""))
-    exact = d.groupBy(text_key("text").alias("_k")).agg(F.min("doc_id").alias("_rep"),
-                                                        F.collect_list("doc_id").alias("_m"))
-    exact_edges = exact.select(F.col("_rep").alias("src"), F.explode("_m").alias("dst")) \
+    exact_edges = _members(d.select("doc_id", text_key("text").alias("_k")), "_k") \
         .where(F.col("src") != F.col("dst"))
-    sh = shingles(d, n).withColumn("_set", F.sha2(F.array_join(F.array_sort("shingles"), "\u0001"), 256))
-    sets = sh.groupBy("_set").agg(F.min("doc_id").alias("_rep"), F.collect_list("doc_id").alias("_m"))
-    set_edges = sets.select(F.col("_rep").alias("src"), F.explode("_m").alias("dst")) \
-        .where(F.col("src") != F.col("dst"))
-    reps = sh.join(sets.select(F.col("_rep").alias("doc_id")), "doc_id", "left_semi")
+    sh = _keyed_shingles(d, n)
+    members = _members(sh, "_set")
+    set_edges = members.where(F.col("src") != F.col("dst"))
+    reps = sh.join(members.where(F.col("src") == F.col("dst")).select(F.col("src").alias("doc_id")),
+                   "doc_id", "left_semi")
     near = _confirmed_pairs(reps, threshold, bands, rows).select(F.col("a").alias("src"), F.col("b").alias("dst"))
     return exact_edges.unionByName(set_edges).unionByName(near)
 
 
+def _keyed_shingles(docs: DataFrame, n: int) -> DataFrame:
+    """(doc_id, shingles, _set) with a digest of the shingle set, checkpointed once.
+
+    Grouping, representative selection and signing each read these rows; the checkpoint in
+    the shared folder keeps normalization and shingling to one pass over the corpus.
+    """
+    checkpoint_root(docs.sparkSession)
+    return (shingles(docs, n).select("doc_id", "shingles")
+            .withColumn("_set", F.sha2(F.array_join(F.array_sort("shingles"), "\u0001"), 256)).checkpoint())
+
+
+def _members(rows: DataFrame, key: str) -> DataFrame:
+    """(src, dst): every row's doc_id (dst) beside the smallest doc_id sharing its ``key`` (src).
+
+    The smallest id is a grouped minimum (combined map-side) joined back to the rows, so a
+    group as large as a third of the corpus is never gathered into one array or one task;
+    adaptive execution splits the hot key's partition of the join.
+    """
+    rep = rows.groupBy(key).agg(F.min("doc_id").alias("src"))
+    return rows.select(key, "doc_id").join(rep, key).select("src", F.col("doc_id").alias("dst"))
+
+
 def _confirmed_pairs(reps: DataFrame, threshold: float, bands: int, rows: int) -> DataFrame:
     """(a, b, jaccard) for representatives a < b sharing a band and passing the exact check."""
     hashes = F.transform("shingles", lambda s: F.xxhash64(s))
