@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.plans import storage
 from quarry.sources.tables import SchemaMismatch, read_table, scan_table
 from tests.oracle import compare, data_dir, duck
 
@@ -28,3 +29,12 @@ def test_scan_rejects_one_renamed_column_among_many_files(spark, tmp_path):
     good.withColumnRenamed("page", "path").write.mode("append").parquet(target)
     with pytest.raises(SchemaMismatch):
         scan_table(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["convert_format", "write_partitioned"])
+def test_storage_jobs_match_reference_sql(spark, name, scale):
+    job, sql = {"convert_format": (storage.convert_format, storage.FORMAT_ROUND_TRIP_SQL),
+                "write_partitioned": (storage.write_partitioned, storage.CORRECTED_PARTITIONS_SQL)}[name]
+    root = data_dir(scale)
+    assert compare(job(spark, root), duck(root), sql) == []
