@@ -159,8 +159,6 @@ def nearest_approx(vectors: DataFrame, probes: DataFrame, k: int = 10, cells: in
     from pyspark.ml.functions import array_to_vector
 
     n_probes = probes.count()
-    if n_probes > MAX_PROBES:
-        raise ValueError(f"{n_probes} probes exceed the broadcast bound of {MAX_PROBES}")
     unit = vectors.select("vec_id", "embedding", F.transform(
         "embedding", lambda x: _safe_scale(x, _norm(F.col("embedding")))).alias("_u"))
     # A small collection gets fewer cells (about 20 vectors each); below two cells there is one
@@ -175,7 +173,9 @@ def nearest_approx(vectors: DataFrame, probes: DataFrame, k: int = 10, cells: in
     filed = unit.select("vec_id", "embedding", F.element_at(_nearest_cells(centers, 1)("embedding"), 1).alias("_cell"))
     probe_cells_df = probes.select("probe_id", F.col("embedding").alias("_p"),
                                    F.explode(_nearest_cells(centers, probe_cells)("embedding")).alias("_cell"))
-    cand = filed.join(F.broadcast(probe_cells_df), "_cell")
+    # A bounded probe set is broadcast; a larger one is shuffled on the cell id with the vectors.
+    probe_side = F.broadcast(probe_cells_df) if n_probes <= MAX_PROBES else probe_cells_df
+    cand = filed.join(probe_side, "_cell")
     scored = cand.select("probe_id", "vec_id", _cosine(F.col("embedding"), F.col("_p")).alias("cosine"))
     w = Window.partitionBy("probe_id").orderBy(F.col("cosine").desc(), F.col("vec_id"))
     return (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

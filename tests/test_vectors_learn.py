@@ -51,6 +51,14 @@ def test_approximate_search_recall(spark, scale):
     assert approx.groupBy("probe_id", "vec_id").count().where("count > 1").count() == 0
 
 
+def test_approximate_search_without_broadcast_matches(spark, monkeypatch):
+    root = data_dir("sf0.01")
+    broadcast = {tuple(r) for r in vectors.nearest_approx(spark, root).select("probe_id", "vec_id").collect()}
+    monkeypatch.setattr(V, "MAX_PROBES", 0)
+    shuffled = {tuple(r) for r in vectors.nearest_approx(spark, root).select("probe_id", "vec_id").collect()}
+    assert shuffled == broadcast
+
+
 def test_clusters_are_consistent_and_pure(spark):
     root = data_dir("sf0.01")
     clusters = vectors.cluster_vectors(spark, root)
