@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import exact, language, mixing, pieces, sharding, tokens, toxicity
+from quarry.llm import exact, language, mixing, pieces, sharding, simhash, tokens, toxicity
 from quarry.llm.common import load, remainder
 from quarry.session import work_dir
 
@@ -63,3 +63,8 @@ def packed_shards(spark: SparkSession, root: str, shards: int = 8) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """The place of every document in a mix that weighs sources by the root of their size."""
     return mixing.mix(load(spark, root, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """SimHash fingerprint of every document and the group of near duplicates it belongs to."""
+    return simhash.near_duplicates(load(spark, root, "documents"))
