@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import exact, language, mixing, pieces, sharding, simhash, tokens, toxicity
+from quarry.llm import exact, language, mixing, neighbours, pieces, sharding, simhash, tokens, toxicity
 from quarry.llm.common import load, remainder
 from quarry.session import work_dir
 
@@ -68,3 +68,9 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprint of every document and the group of near duplicates it belongs to."""
     return simhash.near_duplicates(load(spark, root, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The k nearest of all embeddings for every twentieth embedding."""
+    table = load(spark, root, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest(table, table.where(F.col("vec_id") % 20 == 0), k)
