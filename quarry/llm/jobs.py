@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import exact, language, mixing, neighbours, pieces, sharding, simhash, tokens, toxicity
+from quarry.llm import (exact, language, mixing, neighbours, passages, pieces, sharding, simhash, tokens,
+                        toxicity)
 from quarry.llm.common import load, remainder
 from quarry.session import work_dir
 
@@ -74,3 +75,9 @@ def nearest_vectors(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The k nearest of all embeddings for every twentieth embedding."""
     table = load(spark, root, "embeddings").select("vec_id", "embedding")
     return neighbours.nearest(table, table.where(F.col("vec_id") % 20 == 0), k)
+
+
+def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages that stand earlier in the corpus."""
+    left = passages.remove_repeats(load(spark, root, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
