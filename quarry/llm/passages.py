@@ -82,10 +82,13 @@ def _segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The word hashes of the segments asked for."""
     for batch in batches:
-        for doc_id, text, parts in zip(batch["doc_id"], batch["text"], batch["parts"]):
-            words = word_hashes(text).view(np.int64)
-            yield pd.DataFrame([(p["anchor"], doc_id, p["start"], words[p["start"]:p["start"] + p["n"] + WINDOW - 1])
-                                for p in parts], columns=["anchor", "doc_id", "start", "words"])
+        for lo in range(0, len(batch), 500):
+            rows = []
+            for doc_id, text, parts in zip(*(batch[c][lo:lo + 500] for c in ("doc_id", "text", "parts"))):
+                words = word_hashes(text).view(np.int64)
+                rows += [(p["anchor"], doc_id, p["start"], words[p["start"]:p["start"] + p["n"] + WINDOW - 1])
+                         for p in parts]
+            yield pd.DataFrame(rows, columns=["anchor", "doc_id", "start", "words"])
 
 
 class PackedBits:
