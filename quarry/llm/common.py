@@ -114,7 +114,7 @@ def slot_counts(samples: DataFrame, label: str, lengths: tuple[int, ...], bits:
                 total = totals.setdefault(value, np.zeros(1 << bits, dtype=np.int64))
                 slots = list(ngram_slots(letter_codes(text), lengths, bits))
                 if once:
-                    total[np.unique(np.concatenate(slots))] += 1
+                    total[np.unique(np.concatenate([np.zeros(0, dtype=np.intp), *slots]))] += 1
                 else:
                     for s in slots:
                         total += np.bincount(s, minlength=1 << bits)

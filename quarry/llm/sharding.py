@@ -64,15 +64,25 @@ def best_fit_decreasing(sizes: list[int], capacity: int) -> list[int]:
 
 
 def even_shards(sizes: list[int], shards: int) -> list[int]:
-    """Shard of each size for the smallest capacity at which ``shards`` shards suffice."""
-    low, high = max([-(-sum(sizes) // shards), *sizes], default=0), 2 * max([sum(sizes) // shards + 1, *sizes], default=1)
+    """Shard of each size for the smallest capacity at which ``shards`` shards suffice.
+
+    A size above an even share of what is left gets a shard of its own first, so that one
+    large group does not widen all shards.
+    """
+    order, left, alone = sorted(range(len(sizes)), key=lambda i: -sizes[i]), sum(sizes), 0
+    while alone < min(shards - 1, len(sizes)) and sizes[order[alone]] * (shards - alone) > left:
+        left -= sizes[order[alone]]
+        alone += 1
+    rest = [sizes[i] for i in order[alone:]]
+    low, high = max([-(-left // (shards - alone)), *rest[:1]]), 2 * max([left // (shards - alone) + 1, *rest[:1]])
     while low < high:
         middle = (low + high) // 2
-        if max(best_fit_decreasing(sizes, middle), default=0) < shards:
+        if max(best_fit_decreasing(rest, middle), default=0) < shards - alone:
             high = middle
         else:
             low = middle + 1
-    return best_fit_decreasing(sizes, low)
+    shard_of = dict(zip(order, [*range(alone), *(alone + s for s in best_fit_decreasing(rest, low))]))
+    return [shard_of[i] for i in range(len(sizes))]
 
 
 def numbered(rows: DataFrame, key: str, order: list[Column], n_rows: int, number: str) -> DataFrame:

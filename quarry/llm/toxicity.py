@@ -35,7 +35,7 @@ class ToxicityModel:
         """Sorted distinct features present in a text."""
         found = [np.unique(f[f >= 0]) for f in
                  (self.place[s] for s in ngram_slots(letter_codes(text), LENGTHS, self.bits))]
-        return np.unique(np.concatenate(found))
+        return np.unique(np.concatenate([np.zeros(0, dtype=np.int32), *found]))
 
     def score(self, text: str) -> float:
         """Probability that the text is toxic."""
