@@ -19,9 +19,20 @@ def is_known_type(c: Column | str) -> Column:
     return clean_text_key(c).isin(KNOWN_EVENT_TYPES)
 
 
+# Stands after the props in an array, where only a parser that has read all of them arrives.
+_END = "end of props"
+
+
 def parsed_props(props: Column | str = "props") -> Column:
-    """Props as a variant, null when not well-formed JSON."""
-    return F.try_parse_json(F.col(props) if isinstance(props, str) else props)
+    """Props as a variant, null when not exactly one well-formed JSON value.
+
+    The parser ignores text after a value, so the props are parsed as the first of two array
+    elements: text after them breaks the array or moves the second.  Of repeated keys the last
+    one counts.
+    """
+    text = F.col(props) if isinstance(props, str) else props
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    return F.when(F.try_variant_get(both, "$[1]", "string") == _END, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def props_is_object(v: Column) -> Column:

@@ -17,7 +17,10 @@ from pyspark.sql import types as T
 _SPACE = re.compile(r"\s+")
 _DROPPED = {"script", "style"}
 # Elements that hold navigation or advertising rather than article text.
-_BOILERPLATE_TAGS = {"nav", "aside", "header", "footer", "form"}
+_BOILERPLATE_TAGS = {"nav", "aside", "form"}
+# Elements whose start ends an open paragraph.
+_ENDS_PARAGRAPH = {"article", "aside", "blockquote", "div", "dl", "fieldset", "figure", "footer", "form", "h1", "h2", "h3",
+                   "h4", "h5", "h6", "header", "hr", "main", "nav", "ol", "p", "pre", "section", "table", "ul"}
 _AD_CLASS = re.compile(r"(^|[\s_-])(ad|ads|advert|advertisement|sponsored|promo)($|[\s_-])", re.I)
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
@@ -58,6 +61,8 @@ class _PageReader(HTMLParser):
                 self.article, self.article_depth = [], 1
             else:
                 self.article_depth += 1
+        if self.boiler_tag == "p" and tag in _ENDS_PARAGRAPH:
+            self.boiler_tag = None
         if self.drop_boilerplate and self._in_article() and tag not in _VOID:
             if self.boiler_tag is None:
                 if tag in _BOILERPLATE_TAGS or _AD_CLASS.search(attributes.get("class") or ""):

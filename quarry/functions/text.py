@@ -31,11 +31,12 @@ ZERO_WIDTH = "[\\x{200B}\\x{200C}\\x{200D}\\x{FEFF}]"
 
 def normalize_text(text: Column | str) -> Column:
     """One Unicode form, LF line ends, no control or zero-width characters, tidy spaces and lines."""
-    t = nfc(_c(text))
-    t = F.regexp_replace(t, "\r\n?", "\n")
+    t = F.regexp_replace(_c(text), "\r\n?", "\n")
     t = F.regexp_replace(t, ZERO_WIDTH, "")
     t = F.regexp_replace(t, "\t", " ")
     t = F.regexp_replace(t, "[\\p{Cc}&&[^\n]]", "")
+    # Composed last, when nothing invisible stands between a letter and its accent any more.
+    t = nfc(t)
     t = F.regexp_replace(t, "\\p{Zs}", " ")
     t = F.regexp_replace(t, " {2,}", " ")
     t = F.regexp_replace(t, "(?md)^ +| +$", "")

@@ -127,10 +127,12 @@ def _members(rows: DataFrame, key: str) -> DataFrame:
     """(src, dst): every row's doc_id (dst) beside the smallest doc_id sharing its ``key`` (src).
 
     The smallest id is a grouped minimum (combined map-side) joined back to the rows, so a
-    group as large as a third of the corpus is never gathered into one array or one task;
-    adaptive execution splits the hot key's partition of the join.
+    group as large as a third of the corpus is never gathered into one array or one task.  The
+    minima are checkpointed: adaptive execution splits a hot key only where both sides of the
+    join are plain shuffles, not where one is an aggregate by the same key.
     """
-    rep = rows.groupBy(key).agg(F.min("doc_id").alias("src"))
+    checkpoint_root(rows.sparkSession)
+    rep = rows.groupBy(key).agg(F.min("doc_id").alias("src")).checkpoint()
     return rows.select(key, "doc_id").join(rep, key).select("src", F.col("doc_id").alias("dst"))
 
 
@@ -198,10 +200,10 @@ def duplicate_clusters(docs: DataFrame, max_rounds: int = 60) -> DataFrame:
 
 
 def duplicate_share_by_source(docs: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Per source: documents, those in clusters, and the redundant ones (not their cluster's first)."""
-    d = docs.where(F.col("text").isNotNull() & (F.col("text") != "")).select("doc_id", "source")
-    j = d.join(clusters, "doc_id", "left")
-    n = F.count(F.lit(1))
+    """Per source: documents with text, those in clusters, and the redundant ones (not their
+    cluster's first).  A source whose texts are all null or empty has a row with zeros."""
+    j = docs.select("doc_id", "source", "text").join(clusters, "doc_id", "left")
+    n = F.count(F.nullif("text", F.lit("")))
     return j.groupBy("source").agg(
         n.alias("n_docs"), F.count_if(F.col("cluster_id").isNotNull()).alias("n_in_clusters"),
         F.count_if(F.col("cluster_id").isNotNull() & (F.col("cluster_id") != F.col("doc_id"))).alias("n_redundant")

@@ -274,7 +274,7 @@ def enrich_with_profiles(events: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def membership(events: DataFrame, profiles: DataFrame) -> DataFrame:
     """Every row with a user, flagged by whether the user has a profile (semi/anti split in one pass)."""
-    keys = profiles.select("user_id", F.lit(True).alias("has_profile")).dropDuplicates(["user_id"])
+    keys = profiles.select("user_id", F.lit(True).alias("has_profile"))
     return (events.where(F.col("user_id").isNotNull()).select("event_id", "user_id", "event_type")
             .join(keys, "user_id", "left")
             .select("event_id", "user_id", "event_type", F.coalesce("has_profile", F.lit(False)).alias("has_profile")))
@@ -410,7 +410,7 @@ def constraint_violations(events: DataFrame, profiles: DataFrame) -> DataFrame:
     Rule counts are first summed per event_id (the repeated-id rule needs that grouping
     anyway) and then over the whole table, both as partial aggregations.
     """
-    keys = profiles.select("user_id", F.lit(True).alias("_known")).dropDuplicates(["user_id"])
+    keys = profiles.select("user_id", F.lit(True).alias("_known"))
     known, anon = _split_null_users(events)
     flagged = known.join(keys, "user_id", "left").unionByName(
         anon.withColumn("_known", F.lit(None).cast("boolean")))

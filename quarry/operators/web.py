@@ -45,7 +45,9 @@ def links(fetches: DataFrame) -> DataFrame:
 
 
 def current_pages(fetches: DataFrame) -> DataFrame:
-    """One row per canonical URL with a successful HTML fetch: the latest such fetch, parsed.
+    """One row per canonical URL with a successful fetch that has HTML: the latest such fetch, parsed.
+
+    The declared content type is not asked: fetches declared as other types can hold HTML.
 
     Only the chosen fetch of each URL is parsed; choosing is a max-by aggregation, so a URL
     fetched very often costs no more than a counter.
@@ -53,7 +55,7 @@ def current_pages(fetches: DataFrame) -> DataFrame:
     f = fetches.select("fetch_id", "url", "fetched_at", "status", "content_type", "html",
                        canonical_url("url").alias("canonical_url")).where(F.col("canonical_url").isNotNull())
     counts = f.groupBy("canonical_url").agg(F.count(F.lit(1)).alias("n_fetches"))
-    chosen = (f.where((F.col("status") == 200) & F.col("html").isNotNull() & _is_html())
+    chosen = (f.where((F.col("status") == 200) & F.col("html").isNotNull())
               .groupBy("canonical_url")
               .agg(F.max(F.struct("fetched_at", "fetch_id")).alias("_pick")))
     picked = chosen.select("canonical_url", F.col("_pick.fetch_id").alias("fetch_id"),

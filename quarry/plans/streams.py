@@ -48,14 +48,28 @@ ORDER BY event_id, received_at, ts NULLS FIRST, user_id NULLS FIRST, event_type
 """
 
 
+def _first_arrivals(spark: SparkSession, root: str, out: str, files_per_batch: int | None) -> str:
+    """Append the first arrival of every event to ``out``/events; returns that folder.
+
+    Nothing is dropped for being late: files may come in any order.
+    """
+    writer = _events(spark, root, files_per_batch).writeStream.foreachBatch(
+        tables.append_first_arrivals(spark, f"{out}/events"))
+    sinks.run_available(writer, f"{out}/_checkpoints/dedup")
+    return f"{out}/events"
+
+
+def _each_event_once(spark: SparkSession, root: str, out: str, files_per_batch: int | None) -> DataFrame:
+    """A stream over the first arrivals, which holds no deduplication state of its own."""
+    path = _first_arrivals(spark, root, out, files_per_batch)
+    return spark.readStream.schema(tables.ARRIVALS_SCHEMA).parquet(path)
+
+
 def stream_dedup(spark: SparkSession, root: str, out: str | None = None,
                  files_per_batch: int | None = None) -> DataFrame:
     """The first arrival of every event, appended once, from a stream in arrival order."""
     out = _folder(spark, "stream_dedup", out)
-    writer = _events(spark, root, files_per_batch).writeStream.foreachBatch(
-        tables.append_first_arrivals(spark, f"{out}/events"))
-    sinks.run_available(writer, f"{out}/_checkpoints/dedup")
-    return tables.read_first_arrivals(spark, f"{out}/events")
+    return tables.read_first_arrivals(spark, _first_arrivals(spark, root, out, files_per_batch))
 
 
 STREAM_WINDOWS_SQL = f"""
@@ -190,7 +204,7 @@ def stream_enrich(spark: SparkSession, root: str, out: str | None = None,
                   files_per_batch: int | None = None) -> DataFrame:
     """Each event once, with its user's country and plan from the static profile table."""
     out = _folder(spark, "stream_enrich", out)
-    enriched = se.enrich_stream(_events(spark, root, files_per_batch), load(spark, root, "user_profiles"))
+    enriched = se.enrich_stream(_each_event_once(spark, root, out, files_per_batch), load(spark, root, "user_profiles"))
     sinks.run_available(enriched.writeStream.format("parquet").option("path", f"{out}/enriched"),
                         f"{out}/_checkpoints/enrich")
     return spark.read.schema(ENRICHED).parquet(f"{out}/enriched")
@@ -238,7 +252,7 @@ def stream_running_state(spark: SparkSession, root: str, out: str | None = None,
                          files_per_batch: int | None = None) -> DataFrame:
     """Per-user event count, purchases, revenue and last event time, kept in streaming state."""
     out = _folder(spark, "stream_running_state", out)
-    _run_versioned(spark, se.running_user_totals(_events(spark, root, files_per_batch)), out, "totals")
+    _run_versioned(spark, se.running_user_totals(_each_event_once(spark, root, out, files_per_batch)), out, "totals")
     return sinks.latest_versions(spark, f"{out}/totals", USER_TOTALS, ["user_id"])
 
 

@@ -12,10 +12,10 @@ from quarry.session import work_dir
 
 # DuckDB spelling of the text normalization, in the same order of steps.
 _NORMALIZED = r"""
-regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(
-regexp_replace(regexp_replace(regexp_replace(nfc_normalize(text),
-  '\r\n?', chr(10), 'g'), '[\x{200B}\x{200C}\x{200D}\x{FEFF}]', '', 'g'), '\t', ' ', 'g'),
-  '[^\P{Cc}\n]', '', 'g'), '\p{Zs}', ' ', 'g'), ' {2,}', ' ', 'g'), '(?m)^ +| +$', '', 'g'),
+regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(nfc_normalize(
+  regexp_replace(regexp_replace(regexp_replace(regexp_replace(text,
+    '\r\n?', chr(10), 'g'), '[\x{200B}\x{200C}\x{200D}\x{FEFF}]', '', 'g'), '\t', ' ', 'g'), '[^\P{Cc}\n]', '', 'g')),
+  '\p{Zs}', ' ', 'g'), ' {2,}', ' ', 'g'), '(?m)^ +| +$', '', 'g'),
   '^\n+|\n+$', '', 'g'), '\n{3,}', chr(10) || chr(10), 'g')
 """
 
@@ -253,11 +253,12 @@ def duplicate_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 DUPLICATE_SHARE_SQL = f"""
 WITH c AS (SELECT * FROM ({DUPLICATE_CLUSTERS_SQL}))
-SELECT source, count(*) AS n_docs, count(c.doc_id) AS n_in_clusters,
+SELECT source, count(nullif(d.text, '')) AS n_docs, count(c.doc_id) AS n_in_clusters,
        count(*) FILTER (WHERE c.doc_id IS NOT NULL AND c.cluster_id <> c.doc_id) AS n_redundant,
-       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE c.doc_id IS NOT NULL AND c.cluster_id <> c.doc_id) / count(*) END
+       CASE WHEN count(nullif(d.text, '')) > 0
+            THEN count(*) FILTER (WHERE c.doc_id IS NOT NULL AND c.cluster_id <> c.doc_id) / count(nullif(d.text, '')) END
            AS redundant_share
-FROM corpus_docs d LEFT JOIN c USING (doc_id) WHERE d.text IS NOT NULL AND d.text <> '' GROUP BY source
+FROM corpus_docs d LEFT JOIN c USING (doc_id) GROUP BY source
 """
 
 

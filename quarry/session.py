@@ -8,9 +8,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every quarry job relies on: UTC wall clock so that dates and hours are UTC,
-# adaptive execution so that shuffle partition counts and skewed joins are fixed at run time.
+# JSON objects with a repeated key accepted, adaptive execution so that shuffle partition counts and skewed joins are fixed at run time.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -32,7 +33,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the settings quarry needs to an existing session."""
     for key, value in REQUIRED_CONF.items():
-        if key == "spark.sql.session.timeZone" or spark.conf.get(key, None) is None:
+        if not key.startswith("spark.sql.adaptive") or spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 

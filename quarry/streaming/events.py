@@ -37,7 +37,6 @@ LATENESS_MICROS = MICROS_PER_HOUR
 # Event-time watermark delay: the lateness bound plus one hour for clocks ahead of arrival.
 EVENT_WATERMARK = "2 hours"
 # Arrival-time watermark for deduplication without a lateness bound: copies arrive within a day.
-COPY_WATERMARK = "1 day"
 
 
 def delay_micros() -> F.Column:
@@ -67,11 +66,6 @@ def counted(stream: DataFrame, with_user: bool = False) -> DataFrame:
     return df.withWatermark("ts", EVENT_WATERMARK).dropDuplicatesWithinWatermark(["event_id"])
 
 
-def distinct_arrivals(stream: DataFrame) -> DataFrame:
-    """One row per event_id whatever its delay, deduplicated on arrival time."""
-    return stream.withWatermark("received_at", COPY_WATERMARK).dropDuplicatesWithinWatermark(["event_id"])
-
-
 # --------------------------------------------------------------------------- window counts
 
 def sliding_type_counts(stream: DataFrame, size: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
@@ -130,10 +124,10 @@ def hourly_distinct_users(stream: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 # --------------------------------------------------------------------------- joins
 
-def enrich_stream(stream: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each event once, joined with the static profile table (left outer: unknown users stay)."""
+def enrich_stream(arrivals: DataFrame, profiles: DataFrame) -> DataFrame:
+    """A stream with one row per event joined with the static profile table (left outer: unknown users stay)."""
     dims = profiles.select("user_id", F.upper(F.trim("country")).alias("country"), "plan")
-    events = distinct_arrivals(stream).select(
+    events = arrivals.select(
         "event_id", "ts", "user_id", clean_text_key("event_type").alias("event_type"))
     return events.join(dims, "user_id", "left").select(
         "event_id", "ts", "user_id", "event_type", "country", "plan")
@@ -167,13 +161,13 @@ def carts_before_purchases(purchase_stream: DataFrame, cart_stream: DataFrame,
 
 # --------------------------------------------------------------------------- running state
 
-def running_user_totals(stream: DataFrame) -> DataFrame:
-    """Per-user totals kept in the streaming aggregation state (update mode).
+def running_user_totals(arrivals: DataFrame) -> DataFrame:
+    """Per-user totals of a stream with one row per event, kept in the streaming aggregation state (update mode).
 
     The aggregation is partial before the shuffle, so a user with a large share of the
     events sends one partial row per task, not every event, to its state partition.
     """
-    rows = distinct_arrivals(stream).where(F.col("user_id").isNotNull())
+    rows = arrivals.where(F.col("user_id").isNotNull())
     is_purchase = clean_text_key("event_type") == "purchase"
     return rows.groupBy("user_id").agg(
         F.count("*").alias("n_events"), F.count_if(is_purchase).alias("n_purchases"),

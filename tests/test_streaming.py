@@ -97,6 +97,13 @@ def test_restart_resumes_without_loss_or_repeats(spark, con, name):
     assert compare(df, con, dict(CASES)[name]) == []
 
 
+@pytest.mark.parametrize("name", ["stream_running_state", "stream_enrich"])
+def test_no_event_is_too_late_when_files_come_newest_first(spark, con, name):
+    root = _split_root(spark, list(range(N_FILES)), reverse=True)
+    df = getattr(st, name)(spark, root, files_per_batch=1)
+    assert compare(df, con, getattr(st, f"{name.upper()}_SQL")) == []
+
+
 def test_ingest_is_the_same_for_files_in_reverse_arrival_order(spark, con):
     root = _split_root(spark, list(range(N_FILES)), reverse=True)
     df = st.ingest_event_stream(spark, root, files_per_batch=1)
