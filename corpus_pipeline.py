@@ -38,10 +38,9 @@ def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def encoded(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of each document, and whether decoding them gives the text again."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    ids = docs.select("doc_id", "source", "text", pieces.encode_column(model, F.col("text")).alias("ids"))
-    return ids.select("doc_id", "source", "ids", F.size("ids").alias("n_tokens"),
-                      (pieces.decode_column(model, F.col("ids")) == F.coalesce("text", F.lit(""))).alias("lossless"))
+    found = pieces.encode_checked_column(tokenizer_file("piece_bpe_32k.model"), F.col("text"))
+    return (docs.select("doc_id", "source", found.alias("found"))
+            .select("doc_id", "source", "found.ids", F.size("found.ids").alias("n_tokens"), "found.lossless"))
 
 
 STAGES = [

@@ -100,6 +100,21 @@ def decode_column(model_path: str, ids: Column) -> Column:
     return text(ids)
 
 
+def encode_checked_column(model_path: str, text: Column) -> Column:
+    """A struct of each text's ids and whether decoding them gives the text again (null: the empty text)."""
+    model = Path(model_path).read_bytes()
+
+    @F.pandas_udf("ids array<int>, lossless boolean")
+    def checked(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = _encoder(model)
+        for batch in texts:
+            ids = [encoder.encode(t or "") for t in batch]
+            yield pd.DataFrame({"ids": pd.Series([np.frombuffer(i, dtype="<i4") for i in ids], dtype=object),
+                                "lossless": [encoder.decode(i) == (t or "") for i, t in zip(ids, batch)]})
+
+    return checked(text)
+
+
 def round_trip_column(model_path: str, text: Column) -> Column:
     """Encode and decode each text; a struct of n_tokens, ids_sha256 and decoded_sha256.
 

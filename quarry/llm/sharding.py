@@ -18,7 +18,7 @@ from quarry.llm.common import text_of, written
 
 PARCELS = 4096
 #: Rows are numbered in chunks of about this many rows; the number of chunks is bounded too.
-ROWS_PER_CHUNK, MAX_CHUNKS = 5000, 4096
+ROWS_PER_CHUNK, MAX_CHUNKS = 500, 4096
 
 
 class CapacityTree:
