@@ -132,3 +132,21 @@ def stats_by_model(turns: DataFrame) -> DataFrame:
         F.try_divide(F.sum("reply_chars"), F.sum("n_replies")).alias("mean_reply_chars")
     ).select("model", "n_conversations", "n_valid", (F.col("n_valid") / F.col("n_conversations")).alias("valid_share"),
              "mean_turns", "mean_reply_chars")
+
+
+def language_mix(prompts_and_replies: DataFrame, languages: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    """Per model and language: pairs asked in it, answered in it, and asked in it but answered in another.
+
+    ``languages`` has the language of every distinct text.
+    """
+    def named(side: str) -> DataFrame:
+        return languages.select(F.col("text").alias(side), F.col("language").alias(f"_{side}"))
+
+    known = (prompts_and_replies.select("model", "prompt", "reply").join(named("prompt"), "prompt")
+             .join(named("reply"), "reply").groupBy("model", "_prompt", "_reply").agg(F.count(F.lit(1)).alias("_n")))
+    rows = known.withColumn("language", F.explode(F.array(*map(F.lit, names))))
+    asked, answered = F.col("_prompt") == F.col("language"), F.col("_reply") == F.col("language")
+    count = lambda condition: F.sum(F.when(condition, F.col("_n")).otherwise(0))
+    return rows.groupBy("model", "language").agg(
+        F.sum("_n").alias("n_pairs"), count(asked).alias("n_prompts"), count(answered).alias("n_replies"),
+        count(asked & ~answered).alias("n_differ"))

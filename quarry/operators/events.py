@@ -188,6 +188,27 @@ def funnel(events: DataFrame, within_seconds: int = 24 * 3600) -> DataFrame:
     return out.select(F.col("step").cast("int"), "step_name", F.col("n_users").cast("bigint"))
 
 
+def bought_together(events: DataFrame, k: int = 5) -> DataFrame:
+    """For each item the ``k`` other items that most of its buyers also bought (ties: smaller sku).
+
+    A user counts once for an item.  Pairs are made in one direction and counted before they
+    are mirrored.
+    """
+    buys = (purchases(events).select("user_id", props_columns("props")["sku"].alias("sku"))
+            .where(F.col("sku").isNotNull()).distinct())
+    buyers = buys.groupBy("sku").agg(F.count(F.lit(1)).alias("_buyers"))
+    other = buys.select("user_id", F.col("sku").alias("other_sku"))
+    both = (buys.join(other, "user_id").where(F.col("sku") < F.col("other_sku"))
+            .groupBy("sku", "other_sku").agg(F.count(F.lit(1)).alias("n_users")))
+    sides = F.explode(F.array(F.struct(F.col("sku").alias("a"), F.col("other_sku").alias("b")),
+                              F.struct(F.col("other_sku").alias("a"), F.col("sku").alias("b"))))
+    pairs = both.select(sides.alias("p"), "n_users").select(
+        F.col("p.a").alias("sku"), F.col("p.b").alias("other_sku"), "n_users")
+    w = Window.partitionBy("sku").orderBy(F.col("n_users").desc(), "other_sku")
+    return (pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).join(buyers, "sku")
+            .select("sku", "rank", "other_sku", "n_users", (F.col("n_users") / F.col("_buyers")).alias("share")))
+
+
 def weekly_retention(events: DataFrame) -> DataFrame:
     """Active users by first-seen week (Monday) and whole weeks since."""
     uw = (events.where(F.col("user_id").isNotNull())

@@ -118,3 +118,45 @@ def diff_profiles(old: DataFrame, new: DataFrame) -> DataFrame:
     out = j.select("user_id", kind.alias("kind"),
                    F.when(both, changed).otherwise(F.array().cast("array<string>")).alias("changed_columns"))
     return out.where((F.col("kind") != "changed") | (F.size("changed_columns") > 0))
+
+
+def churn_by_plan(profiles: DataFrame, changes: DataFrame, bucket_micros: int = MICROS_PER_DAY) -> DataFrame:
+    """Users who moved away from each plan, or were deleted while on it, per month of the change.
+
+    What a user had before a change is the change before it, or the stored profile if there is
+    none.  Changes to users who do not exist and changes that keep the plan count nowhere.
+    """
+    ch = distinct_changes(changes).where(F.col("op").isin(OPS)).withColumn("_state", F.struct("op", "plan"))
+    ch = ordered.previous_value(ordered.with_bucket(ch, "changed_at", bucket_micros), ["user_id"],
+                                ["changed_at", "change_id"], "_state", "_before")
+    stored = profiles.select("user_id", F.col("plan").alias("_stored"), F.lit(True).alias("_had"))
+    first = F.col("_before").isNull()
+    existed = F.when(first, F.coalesce("_had", F.lit(False))).otherwise(F.col("_before.op") != "delete")
+    deleted = F.col("op") == "delete"
+    known = (ch.join(stored, "user_id", "left").where(existed)
+             .withColumn("_old", F.when(first, F.col("_stored")).otherwise(F.col("_before.plan")))
+             .where(deleted | ~F.col("plan").eqNullSafe(F.col("_old"))))
+    per_user = known.groupBy(F.col("_old").alias("plan"), F.trunc(utc_date("changed_at"), "month").alias("month"),
+                             "user_id").agg(F.max(~deleted).alias("_moved"), F.max(deleted).alias("_deleted"))
+    return per_user.groupBy("plan", "month").agg(
+        F.count_if("_moved").alias("n_moved"), F.count_if("_deleted").alias("n_deleted"),
+        F.count(F.lit(1)).alias("n_left"))
+
+
+def deleted_users(changes: DataFrame) -> DataFrame:
+    """(user_id, deleted_at) of users whose last change is a delete."""
+    last = changes.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        F.max(F.struct("changed_at", "change_id", clean_text_key("op").alias("op"))).alias("_last"))
+    return last.where(F.col("_last.op") == "delete").select("user_id", F.col("_last.changed_at").alias("deleted_at"))
+
+
+def erasure_receipts(erased: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """For each erased user the stored rows of each table, under the given column names.
+
+    Rows are counted per user before the join, so a user with very many rows moves one row a task.
+    """
+    out = erased
+    for column, table in tables.items():
+        counts = table.groupBy("user_id").agg(F.count(F.lit(1)).alias(column))
+        out = out.join(counts, "user_id", "left").withColumn(column, F.coalesce(column, F.lit(0)).cast("bigint"))
+    return out

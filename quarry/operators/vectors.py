@@ -18,8 +18,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.session import work_dir
+
 DIM = 64
-MAX_PROBES = 100_000
+#: Probes that pass over the vectors together, and probes scored at a time within a task.
+PROBE_BLOCK, PROBES_AT_ONCE = 10_000, 500
 
 
 def _dot(a: Column, b: Column) -> Column:
@@ -58,48 +61,59 @@ def validate_vectors(vectors: DataFrame, dim: int = DIM) -> tuple[DataFrame, Dat
     return good, bad
 
 
-def _probe_matrix(probes: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The probe set as (ids, unit rows); refused beyond MAX_PROBES rows so it stays broadcastable."""
-    n = probes.count()
-    if n > MAX_PROBES:
-        raise ValueError(f"{n} probes exceed the broadcast bound of {MAX_PROBES}")
-    rows = probes.select("probe_id", "embedding").collect()
-    ids = np.array([r["probe_id"] for r in rows], dtype=np.int64)
-    mat = np.array([r["embedding"] for r in rows], dtype=np.float64).reshape(len(rows), -1)
-    norms = np.linalg.norm(mat, axis=1, keepdims=True)
-    return ids, mat / np.where(norms == 0, 1, norms)
-
-
 TOPK_SCHEMA = T.StructType([T.StructField("probe_id", T.LongType()), T.StructField("vec_id", T.LongType()),
                             T.StructField("cosine", T.DoubleType())])
 
 
-def nearest_exact(vectors: DataFrame, probes: DataFrame, k: int = 10) -> DataFrame:
-    """For each probe, the ``k`` good vectors of highest cosine (ties: smaller vec_id)."""
-    ids, mat = _probe_matrix(probes)
-    cand = vectors.select("vec_id", "embedding")
+def _local_top(probes: list, k: int):
+    """For mapInPandas: the best ``k`` vectors of a partition for each of a block of probes."""
+    ids = np.array([r["probe_id"] for r in probes], dtype=np.int64)
+    mat = np.array([r["embedding"] for r in probes], dtype=np.float64).reshape(len(probes), -1)
+    norms = np.linalg.norm(mat, axis=1, keepdims=True)
+    mat = mat / np.where(norms == 0, 1, norms)
 
     def local_top(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Keep the best k per probe over the whole partition, merging batch by batch.
         best: pd.DataFrame | None = None
         for pdf in batches:
             if pdf.empty:
                 continue
             emb = np.stack(pdf["embedding"].to_numpy()).astype(np.float64)
             emb = emb / np.linalg.norm(emb, axis=1, keepdims=True)
-            scores = emb @ mat.T
             vid = pdf["vec_id"].to_numpy()
-            parts = []
-            for j in range(len(ids)):
-                order = np.lexsort((vid, -scores[:, j]))[:k]
-                parts.append(pd.DataFrame({"probe_id": ids[j], "vec_id": vid[order], "cosine": scores[order, j]}))
-            merged = pd.concat(parts + ([best] if best is not None else []))
-            best = (merged.sort_values(["probe_id", "cosine", "vec_id"], ascending=[True, False, True])
+            parts = [] if best is None else [best]
+            # A bounded number of probes at a time keeps the score matrix small.
+            for lo in range(0, len(ids), PROBES_AT_ONCE):
+                scores = emb @ mat[lo:lo + PROBES_AT_ONCE].T
+                least = np.partition(scores, -k, axis=0)[-k] if len(emb) > k else np.full(scores.shape[1], -np.inf)
+                for j, column in enumerate(scores.T):
+                    near = np.flatnonzero(column >= least[j])
+                    order = near[np.lexsort((vid[near], -column[near]))[:k]]
+                    parts.append(pd.DataFrame({"probe_id": ids[lo + j], "vec_id": vid[order], "cosine": column[order]}))
+            best = (pd.concat(parts).sort_values(["probe_id", "cosine", "vec_id"], ascending=[True, False, True])
                     .groupby("probe_id", sort=False).head(k))
         if best is not None:
             yield best
 
-    local = cand.mapInPandas(local_top, TOPK_SCHEMA)
+    return local_top
+
+
+def nearest_exact(vectors: DataFrame, probes: DataFrame, k: int = 10, block: int = PROBE_BLOCK) -> DataFrame:
+    """For each probe, the ``k`` good vectors of highest cosine (ties: smaller vec_id).
+
+    Probes are taken in blocks of about ``block`` rows, each of which passes over the vectors
+    once; with more than one block the local results are written as they are found.
+    """
+    spark, cand = vectors.sparkSession, vectors.select("vec_id", "embedding")
+    blocks = max(1, -(-probes.count() // block))
+    rows = probes.select("probe_id", "embedding")
+    if blocks == 1:
+        local = cand.mapInPandas(_local_top(rows.collect(), k), TOPK_SCHEMA)
+    else:
+        out = work_dir(spark, "nearest_exact")
+        for b in range(blocks):
+            own = rows.where(F.pmod(F.xxhash64("probe_id"), F.lit(blocks)) == b).collect()
+            cand.mapInPandas(_local_top(own, k), TOPK_SCHEMA).write.parquet(f"{out}/block={b}")
+        local = spark.read.schema(TOPK_SCHEMA).parquet(*(f"{out}/block={b}" for b in range(blocks)))
     w = Window.partitionBy("probe_id").orderBy(F.col("cosine").desc(), F.col("vec_id"))
     return (local.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("probe_id", "rank", "vec_id", "cosine"))
@@ -158,7 +172,6 @@ def nearest_approx(vectors: DataFrame, probes: DataFrame, k: int = 10, cells: in
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    n_probes = probes.count()
     unit = vectors.select("vec_id", "embedding", F.transform(
         "embedding", lambda x: _safe_scale(x, _norm(F.col("embedding")))).alias("_u"))
     # A small collection gets fewer cells (about 20 vectors each); below two cells there is one
@@ -173,9 +186,7 @@ def nearest_approx(vectors: DataFrame, probes: DataFrame, k: int = 10, cells: in
     filed = unit.select("vec_id", "embedding", F.element_at(_nearest_cells(centers, 1)("embedding"), 1).alias("_cell"))
     probe_cells_df = probes.select("probe_id", F.col("embedding").alias("_p"),
                                    F.explode(_nearest_cells(centers, probe_cells)("embedding")).alias("_cell"))
-    # A bounded probe set is broadcast; a larger one is shuffled on the cell id with the vectors.
-    probe_side = F.broadcast(probe_cells_df) if n_probes <= MAX_PROBES else probe_cells_df
-    cand = filed.join(probe_side, "_cell")
+    cand = filed.join(probe_cells_df, "_cell")
     scored = cand.select("probe_id", "vec_id", _cosine(F.col("embedding"), F.col("_p")).alias("cosine"))
     w = Window.partitionBy("probe_id").orderBy(F.col("cosine").desc(), F.col("vec_id"))
     return (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

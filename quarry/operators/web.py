@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.functions import html as H
+from quarry.functions.time import MICROS_PER_DAY
 from quarry.functions.urls import canonical_url, url_host
+from quarry.operators import ordered
 from quarry.session import checkpoint_root
 
 
@@ -68,6 +74,63 @@ def current_pages(fetches: DataFrame) -> DataFrame:
                          F.col("p.body_text").alias("body_text"))
 
 
+def crawl_health(fetches: DataFrame) -> DataFrame:
+    """Per host and crawl batch: fetches by status class and what their bodies are.
+
+    A body is any stored html.  One without a declared content type counts as HTML.
+    """
+    kind = F.lower(F.trim(F.substring_index("content_type", ";", 1)))
+    declared = F.trim(F.coalesce("content_type", F.lit(""))) != ""
+    body = F.col("html").isNotNull()
+    classes = [F.count_if((F.col("status") >= c * 100) & (F.col("status") < c * 100 + 100)).alias(f"n_{c}xx")
+               for c in (2, 3, 4, 5)]
+    rows = fetches.select(url_host("url").alias("host"), "crawl_batch", "status",
+                          F.when(body, (declared & (kind != "text/html")).cast("double")).alias("_other"),
+                          F.octet_length("html").alias("_bytes"))
+    return rows.groupBy("host", "crawl_batch").agg(
+        F.count(F.lit(1)).alias("n_fetches"), *classes, F.avg("_other").alias("non_html_share"),
+        F.median("_bytes").alias("median_body_bytes"))
+
+
+@F.pandas_udf(T.DoubleType())
+def changed_share(old: pd.Series, new: pd.Series) -> pd.Series:
+    """Share of words that two texts do not have in common, repeated words as often as they occur."""
+    shares = []
+    for a, b in zip(old, new):
+        a, b = Counter(a.split(" ")), Counter(b.split(" "))
+        del a[""], b[""]
+        shares.append(1 - 2 * (a & b).total() / max(1, a.total() + b.total()))
+    return pd.Series(shares, dtype="float64")
+
+
+def article_texts(fetches: DataFrame) -> DataFrame:
+    """Article text and canonical URL of every successful fetch whose URL has a canonical form."""
+    return (_successful(fetches).select("fetch_id", "fetched_at", canonical_url("url").alias("canonical_url"), "html")
+            .where(F.col("canonical_url").isNotNull())
+            .select("fetch_id", "canonical_url", "fetched_at",
+                    F.coalesce(H.page_parts("html")["body_text"], F.lit("")).alias("body_text")))
+
+
+def content_changes(texts: DataFrame) -> DataFrame:
+    """Fetches whose article differs from the one fetched before, with the share of changed words.
+
+    Only digests are put in order; texts are fetched for the rows that changed.  ``texts`` is
+    read three times, so give a written table.
+    """
+    seen = ordered.with_bucket(
+        texts.select("canonical_url", "fetched_at", "fetch_id",
+                     F.struct("fetch_id", F.sha2("body_text", 256).alias("digest")).alias("_version")),
+        "fetched_at", MICROS_PER_DAY)
+    before = ordered.previous_value(seen, ["canonical_url"], ["fetched_at", "fetch_id"], "_version", "_before")
+    changed = before.where(F.col("_before.digest") != F.col("_version.digest")).select(
+        "fetch_id", "canonical_url", "fetched_at", F.col("_before.fetch_id").alias("previous_fetch_id"))
+    return (changed.join(texts.select("fetch_id", F.col("body_text").alias("_new")), "fetch_id")
+            .join(texts.select(F.col("fetch_id").alias("previous_fetch_id"), F.col("body_text").alias("_old")),
+                  "previous_fetch_id")
+            .select("fetch_id", "canonical_url", "fetched_at", "previous_fetch_id",
+                    changed_share("_old", "_new").alias("changed_share")))
+
+
 def host_link_graph(fetches: DataFrame, current: DataFrame) -> DataFrame:
     """Links between hosts over the current version of each page."""
     chosen = current.select("fetch_id", F.col("host").alias("src_host"))

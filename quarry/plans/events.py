@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quarry.functions.time import utc_date
+from quarry.operators import daily
 from quarry.operators import events as ev
 from quarry.plans.tables import load
+from quarry.session import work_dir
 
 # Shared SQL fragments: one copy per event, typed props of a JSON object.
 _ONE_COPY = ("SELECT DISTINCT ON (event_id) * REPLACE (lower(trim(event_type)) AS event_type) FROM app_events "
@@ -318,3 +324,39 @@ WHERE rank <= 20
 
 def approx_heavy_skus(spark: SparkSession, root: str) -> DataFrame:
     return ev.heavy_skus(load(spark, root, "app_events"))
+
+
+BOUGHT_TOGETHER_SQL = f"""
+WITH b AS (SELECT DISTINCT user_id, {_str_key(_OBJ, 'sku')} AS sku FROM ({_ONE_COPY})
+           WHERE event_type = 'purchase' AND user_id IS NOT NULL),
+n AS (SELECT sku, count(*) AS buyers FROM b GROUP BY 1),
+p AS (SELECT x.sku, y.sku AS other_sku, count(*) AS n_users FROM b x JOIN b y USING (user_id)
+      WHERE x.sku <> y.sku GROUP BY ALL)
+SELECT sku, rank, other_sku, n_users, n_users / buyers AS share FROM (
+  SELECT *, row_number() OVER (PARTITION BY sku ORDER BY n_users DESC, other_sku)::INT AS rank FROM p) JOIN n USING (sku)
+WHERE rank <= 5
+"""
+
+
+def items_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """The five items most often bought by the buyers of each item."""
+    return ev.bought_together(load(spark, root, "app_events"))
+
+
+DAILY_TOTALS_SQL = f"""
+SELECT ts::DATE AS event_date, count(*) AS n_events, count(DISTINCT user_id) AS n_users,
+       coalesce(sum(value) FILTER (WHERE event_type = 'purchase'), 0) AS revenue, max(received_at)::DATE AS refreshed_on
+FROM ({_ONE_COPY}) GROUP BY 1
+"""
+
+
+def refresh_daily_totals(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Take in the events of every arrival date, oldest first, and return the totals per event date."""
+    store = store or work_dir(spark, "daily_totals")
+    arrivals = load(spark, root, "app_events")
+    for (day,) in arrivals.select(utc_date("received_at").alias("d")).distinct().orderBy("d").collect():
+        # A plain range on the stored column lets the scan skip the other days.
+        start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+        own = (F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(start + dt.timedelta(days=1)))
+        daily.take_in(spark, store, arrivals.where(own), day)
+    return daily.current_totals(spark, store)

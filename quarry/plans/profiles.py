@@ -91,3 +91,48 @@ def diff_tables(spark: SparkSession, root: str) -> DataFrame:
     return pr.diff_profiles(old, new)
 
 
+PLAN_CHURN_SQL = f"""
+WITH c AS (SELECT * FROM ({_CHANGES}) WHERE op IN ('insert', 'update', 'delete')),
+s AS (SELECT *, lag(op) OVER w AS old_op, lag(plan) OVER w AS old_plan
+      FROM c WINDOW w AS (PARTITION BY user_id ORDER BY changed_at, change_id)),
+b AS (SELECT s.user_id, s.op, s.plan AS new_plan, s.changed_at,
+             CASE WHEN old_op IS NULL THEN p.user_id IS NOT NULL ELSE old_op <> 'delete' END AS existed,
+             CASE WHEN old_op IS NULL THEN p.plan ELSE old_plan END AS plan
+      FROM s LEFT JOIN user_profiles p ON p.user_id = s.user_id)
+SELECT plan, date_trunc('month', changed_at)::DATE AS month,
+       count(DISTINCT user_id) FILTER (WHERE op <> 'delete') AS n_moved,
+       count(DISTINCT user_id) FILTER (WHERE op = 'delete') AS n_deleted, count(DISTINCT user_id) AS n_left
+FROM b WHERE existed AND (op = 'delete' OR new_plan IS DISTINCT FROM plan) GROUP BY ALL
+"""
+
+
+def profile_churn_by_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Users lost by each plan in each month."""
+    return pr.churn_by_plan(load(spark, root, "user_profiles"), load(spark, root, "profile_changes"))
+
+
+ERASURE_RECEIPTS_SQL = """
+WITH l AS (SELECT user_id, max_by(lower(trim(op)), (changed_at, change_id)) AS op, max(changed_at) AS deleted_at
+           FROM profile_changes WHERE user_id IS NOT NULL GROUP BY 1)
+SELECT user_id, deleted_at,
+       (SELECT count(*) FROM user_profiles p WHERE p.user_id = l.user_id) AS n_profile_rows,
+       (SELECT count(*) FROM profile_changes c WHERE c.user_id = l.user_id) AS n_change_rows,
+       (SELECT count(*) FROM app_events e WHERE e.user_id = l.user_id) AS n_event_rows
+FROM l WHERE op = 'delete'
+"""
+
+
+def erase_deleted_users(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write events, profiles and changes to ``out`` without users who deleted their account.
+
+    ``out`` becomes a tables folder like ``root``.  Returns a receipt for each erased user.
+    """
+    tables = {name: load(spark, root, name) for name in ("user_profiles", "profile_changes", "app_events")}
+    out = out or work_dir(spark, "erased")
+    # Written first: a scanned table lets the joins below be split at a user with very many rows.
+    users = pr.deleted_users(tables["profile_changes"])
+    users.write.parquet(f"{out}/_erased_users")
+    erased = spark.read.schema(users.schema).parquet(f"{out}/_erased_users")
+    for name, table in tables.items():
+        table.join(erased, "user_id", "left_anti").select(*table.columns).write.parquet(f"{out}/{name}.parquet")
+    return pr.erasure_receipts(erased, dict(zip(("n_profile_rows", "n_change_rows", "n_event_rows"), tables.values())))

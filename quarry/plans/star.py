@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.plans.tables import load
+from quarry.session import work_dir
 
 REGIONAL_REVENUE_SQL = """
 SELECT r_name, CAST(year(o_orderdate) AS BIGINT) AS order_year, count(*) AS n_lines,
@@ -46,3 +47,53 @@ def regional_revenue_of(lineitem: DataFrame, orders: DataFrame, customer: DataFr
 def regional_revenue(spark: SparkSession, root: str) -> DataFrame:
     t = {n: load(spark, root, n) for n in ("lineitem", "orders", "customer", "nation", "region")}
     return regional_revenue_of(t["lineitem"], t["orders"], t["customer"], t["nation"], t["region"])
+
+
+SALES_MART_SQL = """
+SELECT l_orderkey, l_linenumber, o_orderdate::DATE AS order_date, cn.n_name AS customer_nation,
+       sn.n_name AS supplier_nation, p_brand, l_quantity, l_extendedprice * (1 - l_discount) AS net_amount
+FROM lineitem JOIN orders ON l_orderkey = o_orderkey JOIN customer ON o_custkey = c_custkey
+JOIN supplier ON l_suppkey = s_suppkey JOIN part ON l_partkey = p_partkey
+LEFT JOIN nation cn ON c_nationkey = cn.n_nationkey LEFT JOIN nation sn ON s_nationkey = sn.n_nationkey
+"""
+
+
+def sales_lines(lineitem: DataFrame, orders: DataFrame, customer: DataFrame, supplier: DataFrame, part: DataFrame,
+                nation: DataFrame) -> DataFrame:
+    """Every order line with its order, customer, supplier and part, and the references it lacks.
+
+    ``missing`` names them; the customer of a missing order is not known and not named.
+    """
+    def with_nation(table: DataFrame, key: str, name: str) -> DataFrame:
+        return table.join(nation.select(F.col("n_nationkey").alias(key), F.col("n_name").alias(name)), key, "left")
+
+    customers = with_nation(customer.select("c_custkey", "c_nationkey"), "c_nationkey", "customer_nation")
+    suppliers = with_nation(supplier.select("s_suppkey", "s_nationkey"), "s_nationkey", "supplier_nation")
+    ordered_by = (orders.select("o_orderkey", "o_custkey", F.to_date("o_orderdate").alias("order_date"))
+                  .join(customers, F.col("o_custkey") == F.col("c_custkey"), "left"))
+    joined = (lineitem.join(ordered_by, F.col("l_orderkey") == F.col("o_orderkey"), "left")
+              .join(suppliers, F.col("l_suppkey") == F.col("s_suppkey"), "left")
+              .join(part.select("p_partkey", "p_brand"), F.col("l_partkey") == F.col("p_partkey"), "left"))
+    lacks = {"order": F.col("o_orderkey").isNull(),
+             "customer": F.col("o_orderkey").isNotNull() & F.col("c_custkey").isNull(),
+             "supplier": F.col("s_suppkey").isNull(), "part": F.col("p_partkey").isNull()}
+    missing = F.array_compact(F.array(*[F.when(absent, name) for name, absent in lacks.items()]))
+    return joined.select(
+        *lineitem.columns, "order_date", "customer_nation", "supplier_nation", "p_brand",
+        (F.col("l_extendedprice") * (1 - F.col("l_discount"))).alias("net_amount"), missing.alias("missing"))
+
+
+def load_sales_mart(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write complete order lines to ``out``/status=sales and the others to ``out``/status=set_aside.
+
+    Both come from one pass over the joins, so each line is in exactly one of them.
+    """
+    names = ("lineitem", "orders", "customer", "supplier", "part", "nation")
+    lines = sales_lines(*(load(spark, root, n) for n in names))
+    out = out or work_dir(spark, "sales_mart")
+    status = F.when(F.size("missing") == 0, "sales").otherwise("set_aside")
+    lines.withColumn("status", status).write.partitionBy("status").parquet(out)
+    written = spark.read.schema(f"{lines.schema.toDDL()}, status string").parquet(out)
+    return written.where("status = 'sales'").select(
+        "l_orderkey", "l_linenumber", "order_date", "customer_nation", "supplier_nation", "p_brand", "l_quantity",
+        "net_amount")

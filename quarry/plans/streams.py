@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.functions.time import utc_hour
 from quarry.plans.events import _KNOWN, _OBJ, _ONE_COPY, _str_key
 from quarry.plans.profiles import APPLIED_PROFILES_SQL
 from quarry.plans.tables import load
@@ -20,7 +21,7 @@ from quarry.session import prepare, work_dir
 from quarry.sources import profile_store
 from quarry.sources.tables import SCHEMAS
 from quarry.streaming import events as se
-from quarry.streaming import sinks, tables
+from quarry.streaming import carts, sinks, tables
 from quarry.streaming.sources import table_stream
 
 
@@ -297,3 +298,51 @@ def stream_profile_upsert(spark: SparkSession, root: str, out: str | None = None
     writer = changes.writeStream.foreachBatch(lambda batch, _: profile_store.merge(spark, table_dir, batch))
     sinks.run_available(writer, f"{out}/_checkpoints/changes")
     return profile_store.current(spark, table_dir)
+
+
+LATE_HOURS_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, received_at) AS arrival_hour, count(*) AS n_late,
+       max(epoch_us(received_at) - epoch_us(ts)) / 1e6 AS max_delay_seconds
+FROM app_events WHERE received_at - ts > INTERVAL 1 HOUR GROUP BY 1
+"""
+
+LATE_HOURS = T.StructType([
+    T.StructField("arrival_hour", T.TimestampType()), T.StructField("n_late", T.LongType()),
+    T.StructField("max_delay_seconds", T.DoubleType())])
+
+
+def stream_late_arrivals_by_hour(spark: SparkSession, root: str, out: str | None = None,
+                                 files_per_batch: int | None = None) -> DataFrame:
+    """Late rows to a side output, and how many arrived in each hour with their worst delay."""
+    out = _folder(spark, "stream_late_arrivals", out)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sinks.batch_folder(f"{out}/late")(se.late(batch), batch_id)
+        late = spark.read.schema(LATE_ROWS).parquet(f"{out}/late/batch_id={batch_id}")
+        hours = late.groupBy(utc_hour("received_at").alias("arrival_hour")).agg(
+            F.count(F.lit(1)).alias("n_late"), F.max("delay_seconds").alias("max_delay_seconds"))
+        sinks.batch_folder(f"{out}/hours")(hours, batch_id)
+
+    sinks.run_available(_events(spark, root, files_per_batch).writeStream.foreachBatch(write), f"{out}/_checkpoints/late")
+    return (sinks.read_side_output(spark, f"{out}/hours", LATE_HOURS).groupBy("arrival_hour")
+            .agg(F.sum("n_late").alias("n_late"), F.max("max_delay_seconds").alias("max_delay_seconds")))
+
+
+ABANDONED_CARTS_SQL = f"""
+WITH c AS (SELECT event_id, user_id, event_type, ts, {_str_key(_OBJ, 'sku')} AS sku FROM ({_COUNTED})
+           WHERE user_id IS NOT NULL)
+SELECT event_id, user_id, sku, ts FROM c
+WHERE event_type = 'add_to_cart' AND sku IS NOT NULL
+  AND ts + INTERVAL 150 MINUTE < (SELECT max(received_at) FROM app_events)
+  AND NOT EXISTS (SELECT 1 FROM c b WHERE b.event_type = 'purchase' AND b.user_id = c.user_id AND b.sku = c.sku
+                  AND b.ts BETWEEN c.ts AND c.ts + INTERVAL 90 MINUTE)
+"""
+
+
+def stream_cart_abandonment(spark: SparkSession, root: str, out: str | None = None,
+                            files_per_batch: int | None = None) -> DataFrame:
+    """Carted items that their user did not buy within 90 minutes."""
+    out = _folder(spark, "stream_carts", out)
+    sinks.run_available(_events(spark, root, files_per_batch).writeStream.foreachBatch(carts.settle_carts(spark, out)),
+                        f"{out}/_checkpoints/carts")
+    return sinks.read_side_output(spark, f"{out}/abandoned", T.StructType.fromDDL(carts.ABANDONED))

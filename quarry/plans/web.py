@@ -60,3 +60,32 @@ def host_rank(spark: SparkSession, root: str) -> DataFrame:
     graph = host_link_graph(spark, root).select(
         F.col("src_host").alias("src"), F.col("dst_host").alias("dst"), F.col("n_links").alias("weight"))
     return web.pagerank(graph)
+
+
+HOST_HEALTH_SQL = f"""
+WITH u AS ({CANONICAL_URLS_SQL}),
+f AS (SELECT u.host, c.*, lower(trim(split_part(content_type, ';', 1))) AS kind
+      FROM crawl_pages c JOIN u USING (fetch_id))
+SELECT host, crawl_batch, count(*) AS n_fetches,
+       count(*) FILTER (WHERE status BETWEEN 200 AND 299) AS n_2xx,
+       count(*) FILTER (WHERE status BETWEEN 300 AND 399) AS n_3xx,
+       count(*) FILTER (WHERE status BETWEEN 400 AND 499) AS n_4xx,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS n_5xx,
+       avg(CASE WHEN coalesce(trim(content_type), '') <> '' AND kind <> 'text/html' THEN 1.0 ELSE 0.0 END)
+           FILTER (WHERE html IS NOT NULL) AS non_html_share,
+       median(strlen(html))::DOUBLE AS median_body_bytes
+FROM f GROUP BY host, crawl_batch
+"""
+
+
+def host_crawl_health(spark: SparkSession, root: str) -> DataFrame:
+    """How each host answered in each crawl batch."""
+    return web.crawl_health(load(spark, root, "crawl_pages"))
+
+
+def crawl_content_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Visits of watched pages that found a changed article."""
+    out = f"{work_dir(spark, 'article_texts')}/texts"
+    texts = web.article_texts(load(spark, root, "page_visits"))
+    texts.write.parquet(out)
+    return web.content_changes(spark.read.schema(texts.schema).parquet(out))

@@ -44,6 +44,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "crawl_pages": _schema(
         "fetch_id bigint, url string, fetched_at timestamp, status int, content_type string, "
         "crawl_batch string, html string"),
+    # Repeated fetches of a watch list of pages.
+    "page_visits": _schema(
+        "fetch_id bigint, url string, fetched_at timestamp, status int, content_type string, "
+        "crawl_batch string, html string"),
     "corpus_docs": _schema(
         "doc_id bigint, source string, lang string, url string, license string, "
         "ingested_at timestamp, text string"),
@@ -53,6 +57,8 @@ SCHEMAS: dict[str, T.StructType] = {
         "vec_id bigint, doc_id bigint, model string, label int, embedding array<float>"),
     "chat_turns": _schema(
         "conv_id bigint, turn int, role string, text string, created_at timestamp, model string"),
+    "support_chats": _schema(
+        "conv_id bigint, turn int, role string, text string, created_at timestamp, model string"),
     "eval_items": _schema("item_id bigint, suite string, text string"),
     "text_queries": _schema("query_id bigint, text string"),
     "probe_vectors": _schema("probe_id bigint, embedding array<float>"),

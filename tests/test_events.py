@@ -3,6 +3,7 @@
 import pytest
 
 from quarry.plans import events, star
+from quarry.session import work_dir
 from tests.oracle import compare, data_dir, duck
 
 CASES = {
@@ -26,6 +27,8 @@ CASES = {
     "top_k": (events.top_k, events.TOP_USERS_BY_COUNTRY_SQL),
     "running_metrics": (events.running_metrics, events.RUNNING_PURCHASE_METRICS_SQL),
     "check_constraints": (events.check_constraints, events.CONSTRAINT_VIOLATIONS_SQL),
+    "items_bought_together": (events.items_bought_together, events.BOUGHT_TOGETHER_SQL),
+    "load_sales_mart": (star.load_sales_mart, star.SALES_MART_SQL),
     "approx_heavy_skus": (events.approx_heavy_skus, events.HEAVY_SKUS_SQL),
 }
 
@@ -67,3 +70,23 @@ def test_reshape_round_trip(spark):
              FROM app_events WHERE lower(trim(event_type)) IN
              ('view','click','search','add_to_cart','purchase','signup','error') GROUP BY 1, 2"""
     assert compare(back, duck(root), sql) == []
+
+
+def test_daily_totals_do_not_change_when_days_are_taken_in_again(spark):
+    root, store = data_dir("odd"), work_dir(spark, "test-daily")
+    assert compare(events.refresh_daily_totals(spark, root, store), duck(root), events.DAILY_TOTALS_SQL) == []
+    assert compare(events.refresh_daily_totals(spark, root, store), duck(root), events.DAILY_TOTALS_SQL) == []
+
+
+def test_set_aside_lines_name_what_they_lack(spark):
+    # Made-up orders: the second has no known customer.
+    line = "l_orderkey bigint, l_linenumber int, l_partkey bigint, l_suppkey bigint, l_extendedprice double, l_discount double"
+    lines = spark.createDataFrame([(1, 1, 1, 1, 10.0, 0.5), (2, 1, 1, 9, 1.0, 0.0), (3, 1, None, 1, 1.0, 0.0)], line)
+    orders = spark.createDataFrame([(1, 1, None), (2, 7, None)], "o_orderkey bigint, o_custkey bigint, o_orderdate timestamp_ntz")
+    customer = spark.createDataFrame([(1, 5)], "c_custkey bigint, c_nationkey int")
+    supplier = spark.createDataFrame([(1, None)], "s_suppkey bigint, s_nationkey int")
+    part = spark.createDataFrame([(1, "b")], "p_partkey bigint, p_brand string")
+    nation = spark.createDataFrame([(5, "N")], "n_nationkey int, n_name string")
+    got = star.sales_lines(lines, orders, customer, supplier, part, nation).orderBy("l_orderkey").collect()
+    assert [r["missing"] for r in got] == [[], ["customer", "supplier"], ["order", "part"]]
+    assert (got[0]["net_amount"], got[0]["customer_nation"], got[0]["supplier_nation"]) == (5.0, "N", None)

@@ -13,6 +13,8 @@ CASES = {
     "apply_profile_changes": (profiles.apply_profile_changes, profiles.APPLIED_PROFILES_SQL),
     "profile_history": (profiles.profile_history, profiles.PROFILE_HISTORY_SQL),
     "range_join": (profiles.range_join, profiles.PLAN_AT_PURCHASE_SQL),
+    "profile_churn_by_plan": (profiles.profile_churn_by_plan, profiles.PLAN_CHURN_SQL),
+    "erase_deleted_users": (profiles.erase_deleted_users, profiles.ERASURE_RECEIPTS_SQL),
     "diff_tables": (profiles.diff_tables, profiles.PROFILE_DIFF_SQL),
 }
 
@@ -43,3 +45,13 @@ def test_rerun_is_noop_and_batches_do_not_matter(spark):
     for b in (2, 0, 1):
         profile_store.merge(spark, split, changes.where(bucket == b))
     assert rows_of_spark(profile_store.current(spark, split)) == expected
+
+
+def test_erasure_leaves_all_other_rows_and_nothing_to_erase(spark):
+    root, out = data_dir("odd"), work_dir(spark, "test-erased")
+    gone = [r["user_id"] for r in profiles.erase_deleted_users(spark, root, out).collect()]
+    assert gone and profiles.erase_deleted_users(spark, out).count() == 0
+    for name in ("user_profiles", "profile_changes", "app_events"):
+        before = read_table(spark, root, name)
+        kept = before.where(F.col("user_id").isNull() | ~F.col("user_id").isin(gone))
+        assert rows_of_spark(read_table(spark, out, name)) == rows_of_spark(kept)

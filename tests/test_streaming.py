@@ -75,6 +75,8 @@ CASES = [
     ("stream_top_pages", st.STREAM_TOP_PAGES_SQL),
     ("ingest_event_stream", st.INGESTED_EVENTS_SQL),
     ("stream_profile_upsert", st.STREAM_PROFILE_UPSERT_SQL),
+    ("stream_late_arrivals_by_hour", st.LATE_HOURS_SQL),
+    ("stream_cart_abandonment", st.ABANDONED_CARTS_SQL),
 ]
 
 
@@ -85,7 +87,8 @@ def test_one_file_per_batch_matches_sql(spark, split_root, con, name, sql):
 
 
 @pytest.mark.parametrize("name", ["stream_sessions", "stream_dedup", "stream_running_state",
-                                  "ingest_event_stream", "stream_profile_upsert"])
+                                  "ingest_event_stream", "stream_profile_upsert", "stream_late_arrivals_by_hour",
+                                  "stream_cart_abandonment"])
 def test_restart_resumes_without_loss_or_repeats(spark, con, name):
     root = _split_root(spark, [0, 1])
     out = tempfile.mkdtemp(prefix="quarry-restart-")

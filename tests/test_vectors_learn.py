@@ -51,12 +51,19 @@ def test_approximate_search_recall(spark, scale):
     assert approx.groupBy("probe_id", "vec_id").count().where("count > 1").count() == 0
 
 
-def test_approximate_search_without_broadcast_matches(spark, monkeypatch):
-    root = data_dir("sf0.01")
-    broadcast = {tuple(r) for r in vectors.nearest_approx(spark, root).select("probe_id", "vec_id").collect()}
-    monkeypatch.setattr(V, "MAX_PROBES", 0)
-    shuffled = {tuple(r) for r in vectors.nearest_approx(spark, root).select("probe_id", "vec_id").collect()}
-    assert shuffled == broadcast
+def test_probes_in_blocks_give_the_same_neighbours(spark):
+    root = data_dir("odd")
+    good, probes = V.validate_vectors(read_table(spark, root, "doc_vectors"))[0], read_table(spark, root, "probe_vectors")
+    whole = {tuple(r) for r in V.nearest_exact(good, probes).collect()}
+    assert {tuple(r) for r in V.nearest_exact(good, probes, block=30).collect()} == whole
+
+
+def test_too_few_different_vectors_for_the_clusters(spark):
+    # Made-up vectors: two different ones, each repeated under three labels.
+    rows = [(i, i % 3, [float(i % 2), 1.0] + [0.0] * 62) for i in range(40)]
+    df = spark.createDataFrame(rows, "vec_id bigint, label int, embedding array<float>")
+    with pytest.raises(L.ClustersNotStable):
+        L.consistent_kmeans(df, k=3)
 
 
 def test_clusters_are_consistent_and_pure(spark):
@@ -99,3 +106,13 @@ def test_quality_and_toxicity_auc(spark):
         _, auc, scored = L.train_text_classifier(docs, L.majority_label(labels, column))
         assert not math.isnan(auc) and auc >= 0.75, (column, auc)
         assert scored.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
+
+
+def test_language_mix_adds_up(spark):
+    rows = learn.conversation_language_mix(spark, data_dir("sf0.01")).collect()
+    models = {r["model"] for r in rows}
+    assert len(rows) == 4 * len(models)
+    for model in models:
+        own = [r for r in rows if r["model"] == model]
+        assert {sum(r["n_prompts"] for r in own), sum(r["n_replies"] for r in own)} == {own[0]["n_pairs"]}
+        assert all(r["n_differ"] <= r["n_prompts"] for r in own)

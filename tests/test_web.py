@@ -1,5 +1,7 @@
 """Web jobs: URL canonicalization against SQL, page reading on hand-made HTML, PageRank by brute force."""
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +19,30 @@ def test_canonical_urls_match_sql(spark, scale):
     assert compare(web.canonicalize_urls(spark, root), duck(root), web.CANONICAL_URLS_SQL) == []
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_host_health_matches_sql(spark, scale):
+    root = data_dir(scale)
+    assert compare(web.host_crawl_health(spark, root), duck(root), web.HOST_HEALTH_SQL) == []
+
+
+def test_content_changes_compare_with_the_visit_before(spark):
+    # Made-up visits: unchanged, two of four words changed, other order, all changed.
+    texts = ["a b c d", "a b c d", "a b x y", "y x b a", "q"]
+    at = dt.datetime(2026, 3, 1)
+    rows = [(i, "u", at + dt.timedelta(hours=20 * i), t) for i, t in enumerate(texts)] + [(9, "v", at, "z")]
+    df = spark.createDataFrame(rows, "fetch_id bigint, canonical_url string, fetched_at timestamp, body_text string")
+    got = ops.content_changes(df).orderBy("fetch_id").collect()
+    assert [(r["fetch_id"], r["previous_fetch_id"], r["changed_share"]) for r in got] == [
+        (2, 1, 0.5), (3, 2, 0.0), (4, 3, 1.0)]
+
+
+def test_pagerank_fails_when_it_does_not_converge(spark):
+    edges = spark.createDataFrame([("a", "b", 1), ("b", "c", 2), ("c", "a", 1), ("c", "b", 1)],
+                                  "src string, dst string, weight bigint")
+    with pytest.raises(ops.NotConverged):
+        ops.pagerank(edges, max_iter=2)
+
+
 def test_canonical_form_rules_and_fixed_point(spark):
     cases = {
         "HTTPS://WWW.Example.example:443/A/b/?utm_source=x&id=3&fbclid=1&ref=a#top": "https://www.example.example/A/b?id=3",
