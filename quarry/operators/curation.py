@@ -102,17 +102,3 @@ def kept_corpus(flags: DataFrame, steps: Sequence[str]) -> DataFrame:
         alive = alive & F.col(s)
     return flags.where(alive & F.col("text").isNotNull()).select(
         "doc_id", "source", clean_text_key("lang").alias("lang"), cleaned_text_column(F.col("text")).alias("text"))
-
-
-def clean_corpus(docs: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Exact dedup, quality rules, decontamination; cleaned text of the survivors and the step report."""
-    flags = clean_corpus_flags(docs, items)
-    return kept_corpus(flags, CLEAN_STEPS), step_report(flags, CLEAN_STEPS)
-
-
-def curate_corpus(docs: DataFrame, items: DataFrame, max_dup_line_frac: float = 0.3,
-                  max_dup_5gram_frac: float = 0.3) -> tuple[DataFrame, DataFrame]:
-    """The full chain: exact and near-duplicate removal, quality and repetition rules,
-    decontamination, boilerplate-line removal, then normalized and redacted text."""
-    flags = curate_corpus_flags(docs, items, max_dup_line_frac, max_dup_5gram_frac)
-    return kept_corpus(flags, CURATE_STEPS), step_report(flags, CURATE_STEPS)

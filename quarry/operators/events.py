@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.events import KNOWN_EVENT_TYPES, clean_text_key, props_columns
-from quarry.functions.time import (MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_SECOND, micros,
+from quarry.functions.time import (MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_SECOND, bucket, micros,
                                    monday_of, seconds_between, utc_date, utc_hour)
 from quarry.operators import ordered
 
@@ -171,16 +171,25 @@ def sessionize(events: DataFrame, gap_seconds: int = 30 * 60,
 # --------------------------------------------------------------------------- user journeys
 
 def funnel(events: DataFrame, within_seconds: int = 24 * 3600) -> DataFrame:
-    """Users reaching view -> add_to_cart -> purchase, in order, within a window of first view."""
+    """Users reaching view -> add_to_cart -> purchase, in order, within a window of first view.
+
+    Events meet a user's window by time slot (a quarter of the window), so a very active user
+    is spread over many tasks and only events in the window's slots are compared.
+    """
     ev = clean_events(events, with_user=True).select("user_id", "event_type", "ts")
-    entry = ev.where(F.col("event_type") == "view").groupBy("user_id").agg(F.min("ts").alias("entry"))
-    limit = F.col("entry") + F.make_dt_interval(secs=F.lit(within_seconds))
-    carts = (ev.where(F.col("event_type") == "add_to_cart").join(entry, "user_id")
-             .where((F.col("ts") >= F.col("entry")) & (F.col("ts") <= limit))
-             .groupBy("user_id").agg(F.min("ts").alias("cart"), F.first("entry").alias("entry")))
-    buys = (ev.where(F.col("event_type") == "purchase").join(carts, "user_id")
-            .where((F.col("ts") >= F.col("cart")) & (F.col("ts") <= limit))
-            .select("user_id").distinct())
+    slot = max(within_seconds * MICROS_PER_SECOND // 4, MICROS_PER_SECOND)
+
+    def inside(event_type: str, window: DataFrame, begin: str) -> DataFrame:
+        slots = F.explode(F.sequence(bucket(begin, slot), bucket("until", slot)))
+        return (ev.where(F.col("event_type") == event_type).withColumn("_slot", bucket("ts", slot))
+                .join(window.withColumn("_slot", slots), ["user_id", "_slot"])
+                .where(F.col("ts").between(F.col(begin), F.col("until"))))
+
+    entry = (ev.where(F.col("event_type") == "view").groupBy("user_id").agg(F.min("ts").alias("entry"))
+             .withColumn("until", F.col("entry") + F.make_dt_interval(secs=F.lit(within_seconds))))
+    carts = (inside("add_to_cart", entry, "entry")
+             .groupBy("user_id").agg(F.min("ts").alias("cart"), F.min("until").alias("until")))
+    buys = inside("purchase", carts, "cart").select("user_id").distinct()
     counts = [entry.select(F.lit(1).alias("step"), F.lit("view").alias("step_name"), F.count(F.lit(1)).alias("n_users")),
               carts.select(F.lit(2), F.lit("add_to_cart"), F.count(F.lit(1))),
               buys.select(F.lit(3), F.lit("purchase"), F.count(F.lit(1)))]
@@ -276,21 +285,15 @@ def user_activity_summary(events: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- lookups
 
-def _split_null_users(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows without a user never match a lookup; keeping them out of the join avoids a null-key hot spot."""
-    return events.where(F.col("user_id").isNotNull()), events.where(F.col("user_id").isNull())
-
-
 def enrich_with_profiles(events: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Left lookup of every event row on the profile table, flagging unknown users."""
+    """Left lookup of every event row on the profile table, flagging unknown users.
+
+    Rows without a user match nothing; a hot user's rows can be split by adaptive execution.
+    """
     prof = profiles.select("user_id", F.upper(F.trim("country")).alias("country"), "plan",
                            F.lit(True).alias("matched"))
-    known, anonymous = _split_null_users(events.select("event_id", "ts", "user_id"))
-    joined = known.join(prof, "user_id", "left").select(
+    return events.select("event_id", "ts", "user_id").join(prof, "user_id", "left").select(
         "event_id", "ts", "user_id", "country", "plan", F.coalesce("matched", F.lit(False)).alias("matched"))
-    anon = anonymous.select("event_id", "ts", "user_id", F.lit(None).cast("string").alias("country"),
-                            F.lit(None).cast("string").alias("plan"), F.lit(False).alias("matched"))
-    return joined.unionByName(anon)
 
 
 def membership(events: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -432,9 +435,7 @@ def constraint_violations(events: DataFrame, profiles: DataFrame) -> DataFrame:
     anyway) and then over the whole table, both as partial aggregations.
     """
     keys = profiles.select("user_id", F.lit(True).alias("_known"))
-    known, anon = _split_null_users(events)
-    flagged = known.join(keys, "user_id", "left").unionByName(
-        anon.withColumn("_known", F.lit(None).cast("boolean")))
+    flagged = events.join(keys, "user_id", "left")
     props_valid = props_columns("props")["props_valid"]
     delay = micros("received_at") - micros("ts")
     rules = {

@@ -3,13 +3,14 @@
 Validation and normalization are array expressions.  Exact search against a small probe set
 runs as a map-side top-k: every task scores its own vectors against the probe matrix with
 NumPy and keeps only its local best ``k`` per probe, so no probe-vector pair table is built.
-Approximate search files vectors under k-means cells (an inverted file) and joins probes to
-their nearest cells.  The near-duplicate self-join uses random-hyperplane signatures
-(Charikar 2002) as equi-join keys and confirms candidates with the exact cosine.
+Approximate search does the same, but files vectors under k-means cells (an inverted file) and
+scores only those in a probe's nearest cells.  The near-duplicate self-join meets in boxes of a
+few projections, which miss no pair, and confirms candidates with the exact cosine.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -65,12 +66,39 @@ TOPK_SCHEMA = T.StructType([T.StructField("probe_id", T.LongType()), T.StructFie
                             T.StructField("cosine", T.DoubleType())])
 
 
-def _local_top(probes: list, k: int):
-    """For mapInPandas: the best ``k`` vectors of a partition for each of a block of probes."""
+def _closest(unit: np.ndarray, centers: np.ndarray, m: int) -> np.ndarray:
+    """The ``m`` closest centroids of each unit vector, for a bounded number of vectors at a time."""
+    return np.concatenate([np.argpartition(-(unit[lo:lo + PROBES_AT_ONCE] @ centers.T), m - 1, axis=1)[:, :m]
+                           for lo in range(0, max(1, len(unit)), PROBES_AT_ONCE)])
+
+
+def _local_top(probes: list, k: int, centers: np.ndarray | None, visits: int):
+    """For mapInPandas: the best ``k`` vectors of a partition for each of a block of probes.
+
+    With ``centers``, the unit centroids of cells, a probe meets only the vectors of its
+    ``visits`` closest cells.
+    """
     ids = np.array([r["probe_id"] for r in probes], dtype=np.int64)
-    mat = np.array([r["embedding"] for r in probes], dtype=np.float64).reshape(len(probes), -1)
+    mat = np.array([r["embedding"] for r in probes], dtype=np.float64).reshape(-1, DIM)
     norms = np.linalg.norm(mat, axis=1, keepdims=True)
     mat = mat / np.where(norms == 0, 1, norms)
+    if centers is not None:
+        # Probes in the order of the cells that they visit, and where each cell's probes begin.
+        visited = _closest(mat, centers, visits).ravel()
+        by_cell = np.argsort(visited, kind="stable")
+        begins = np.searchsorted(visited[by_cell], np.arange(len(centers) + 1))
+        guests = by_cell // visits
+
+    def meetings(emb: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(rows of the batch, probes) that are to be compared."""
+        if centers is None:
+            yield np.arange(len(emb)), np.arange(len(ids))
+            return
+        cell = _closest(emb, centers, 1)[:, 0]
+        order = np.argsort(cell, kind="stable")
+        for rows in np.split(order, np.flatnonzero(np.diff(cell[order])) + 1):
+            c = cell[rows[0]]
+            yield rows, guests[begins[c]:begins[c + 1]]
 
     def local_top(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         best: pd.DataFrame | None = None
@@ -81,16 +109,18 @@ def _local_top(probes: list, k: int):
             emb = emb / np.linalg.norm(emb, axis=1, keepdims=True)
             vid = pdf["vec_id"].to_numpy()
             parts = [] if best is None else [best]
-            # A bounded number of probes at a time keeps the score matrix small.
-            for lo in range(0, len(ids), PROBES_AT_ONCE):
-                scores = emb @ mat[lo:lo + PROBES_AT_ONCE].T
-                least = np.partition(scores, -k, axis=0)[-k] if len(emb) > k else np.full(scores.shape[1], -np.inf)
-                for j, column in enumerate(scores.T):
-                    near = np.flatnonzero(column >= least[j])
-                    order = near[np.lexsort((vid[near], -column[near]))[:k]]
-                    parts.append(pd.DataFrame({"probe_id": ids[lo + j], "vec_id": vid[order], "cosine": column[order]}))
-            best = (pd.concat(parts).sort_values(["probe_id", "cosine", "vec_id"], ascending=[True, False, True])
-                    .groupby("probe_id", sort=False).head(k))
+            for rows, guest in meetings(emb):
+                # A bounded number of probes at a time keeps the score matrix small.
+                for lo in range(0, len(guest), PROBES_AT_ONCE):
+                    some = guest[lo:lo + PROBES_AT_ONCE]
+                    scores = emb[rows] @ mat[some].T
+                    least = np.partition(scores, -k, axis=0)[-k] if len(rows) > k else -np.inf
+                    row, probe = np.nonzero(scores >= least)
+                    parts.append(pd.DataFrame({"probe_id": ids[some[probe]], "vec_id": vid[rows[row]],
+                                               "cosine": scores[row, probe]}))
+            if parts:
+                best = (pd.concat(parts).sort_values(["probe_id", "cosine", "vec_id"], ascending=[True, False, True])
+                        .groupby("probe_id", sort=False).head(k))
         if best is not None:
             yield best
 
@@ -98,7 +128,13 @@ def _local_top(probes: list, k: int):
 
 
 def nearest_exact(vectors: DataFrame, probes: DataFrame, k: int = 10, block: int = PROBE_BLOCK) -> DataFrame:
-    """For each probe, the ``k`` good vectors of highest cosine (ties: smaller vec_id).
+    """For each probe, the ``k`` good vectors of highest cosine (ties: smaller vec_id)."""
+    return _search(vectors, probes, k, block)
+
+
+def _search(vectors: DataFrame, probes: DataFrame, k: int, block: int, centers: np.ndarray | None = None,
+            visits: int = 1) -> DataFrame:
+    """Top ``k`` of all vectors for each probe, or of those in its closest cells (:func:`_local_top`).
 
     Probes are taken in blocks of about ``block`` rows, each of which passes over the vectors
     once; with more than one block the local results are written as they are found.
@@ -107,36 +143,42 @@ def nearest_exact(vectors: DataFrame, probes: DataFrame, k: int = 10, block: int
     blocks = max(1, -(-probes.count() // block))
     rows = probes.select("probe_id", "embedding")
     if blocks == 1:
-        local = cand.mapInPandas(_local_top(rows.collect(), k), TOPK_SCHEMA)
+        local = cand.mapInPandas(_local_top(rows.collect(), k, centers, visits), TOPK_SCHEMA)
     else:
         out = work_dir(spark, "nearest_exact")
         for b in range(blocks):
             own = rows.where(F.pmod(F.xxhash64("probe_id"), F.lit(blocks)) == b).collect()
-            cand.mapInPandas(_local_top(own, k), TOPK_SCHEMA).write.parquet(f"{out}/block={b}")
+            cand.mapInPandas(_local_top(own, k, centers, visits), TOPK_SCHEMA).write.parquet(f"{out}/block={b}")
         local = spark.read.schema(TOPK_SCHEMA).parquet(*(f"{out}/block={b}" for b in range(blocks)))
     w = Window.partitionBy("probe_id").orderBy(F.col("cosine").desc(), F.col("vec_id"))
     return (local.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("probe_id", "rank", "vec_id", "cosine"))
 
 
-def hyperplanes(bits: int, tables: int, seed: int, dim: int = DIM) -> np.ndarray:
-    return np.random.default_rng(seed).standard_normal((tables * bits, dim))
+def boxes(directions: np.ndarray, width: float, reach: float):
+    """A pandas UDF: embedding -> keys of all boxes that lie within ``reach`` of its unit vector.
 
-
-def signatures(planes: np.ndarray, bits: int, tables: int):
-    """A pandas UDF: embedding -> one integer signature per table (sign bits of the projections)."""
-    weights = (1 << np.arange(bits)).astype(np.int64)
+    The ``directions`` are orthonormal and cut into bins of ``width``, more than twice the reach,
+    so that each direction adds one neighbouring bin at most.
+    """
+    span = int(2 / width) + 4
 
     @F.pandas_udf(T.ArrayType(T.LongType()))
-    def sign(embs: pd.Series) -> pd.Series:
+    def keys(embs: pd.Series) -> pd.Series:
         if len(embs) == 0:
             return pd.Series([], dtype=object)
-        m = np.stack(embs.to_numpy()).astype(np.float64)
-        proj = (m @ planes.T) > 0
-        sig = proj.reshape(len(m), tables, bits).astype(np.int64) @ weights
-        return pd.Series(list(sig))
+        x = np.stack(embs.to_numpy()).astype(np.float64)
+        x = (x / np.linalg.norm(x, axis=1, keepdims=True)) @ directions.T
+        low, high = (np.floor((x + r) / width).astype(np.int64) + span // 2 for r in (-reach, reach))
+        row, key = np.arange(len(x)), np.zeros(len(x), dtype=np.int64)
+        for a, b in zip(low.T, high.T):
+            both = a[row] != b[row]
+            key = np.concatenate([key * span + a[row], key[both] * span + b[row[both]]])
+            row = np.concatenate([row, row[both]])
+        order = np.argsort(row, kind="stable")
+        return pd.Series(np.split(key[order], np.searchsorted(row[order], np.arange(1, len(x)))))
 
-    return sign
+    return keys
 
 
 def _cosine(a: Column, b: Column) -> Column:
@@ -144,76 +186,51 @@ def _cosine(a: Column, b: Column) -> Column:
     return F.try_divide(_dot(a, b), _norm(a) * _norm(b))
 
 
-def _nearest_cells(centers: np.ndarray, m: int):
-    """A pandas UDF: embedding -> ids of the ``m`` closest cell centroids by cosine."""
-    unit = centers / np.linalg.norm(centers, axis=1, keepdims=True)
-
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def cells(embs: pd.Series) -> pd.Series:
-        if len(embs) == 0:
-            return pd.Series([], dtype=object)
-        x = np.stack(embs.to_numpy()).astype(np.float64)
-        x = x / np.linalg.norm(x, axis=1, keepdims=True)
-        order = np.argsort(-(x @ unit.T), axis=1, kind="stable")[:, :m]
-        return pd.Series([row.astype(np.int32) for row in order])
-
-    return cells
-
-
-def nearest_approx(vectors: DataFrame, probes: DataFrame, k: int = 10, cells: int = 32, probe_cells: int = 6,
-                   seed: int = 17) -> DataFrame:
+def nearest_approx(vectors: DataFrame, probes: DataFrame, k: int = 10, seed: int = 17,
+                   sampled_per_cell: int = 64) -> DataFrame:
     """Approximate top ``k`` per probe from an inverted-file index (k-means cells).
 
-    Every vector is filed under its closest cell centroid; a probe is compared only with the
-    vectors of its ``probe_cells`` closest cells, found by an equi-join on the cell id, and
-    the candidates are ranked by their true cosine.  The centroids come from Spark ML k-means
-    on the unit vectors; only the ``cells`` centroids pass through the driver.
+    The number of cells grows with the root of the collection, and a probe is compared only
+    with the vectors of its closest cells, about twice the root of their number: a share that
+    shrinks as the collection grows.  Candidates are ranked by their true cosine.  The
+    centroids come from Spark ML k-means on a sample of about ``sampled_per_cell`` vectors for
+    each cell; every vector is filed.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    unit = vectors.select("vec_id", "embedding", F.transform(
-        "embedding", lambda x: _safe_scale(x, _norm(F.col("embedding")))).alias("_u"))
-    # A small collection gets fewer cells (about 20 vectors each); below two cells there is one
-    # cell holding every vector, which makes the search exact.
-    cells = min(cells, vectors.count() // 20)
-    if cells >= 2:
-        model = KMeans(k=cells, seed=seed, maxIter=30, featuresCol="_f").fit(
-            unit.select(array_to_vector("_u").alias("_f")))
-        centers = np.array(model.clusterCenters(), dtype=np.float64)
-    else:
-        centers = np.ones((1, DIM), dtype=np.float64)
-    filed = unit.select("vec_id", "embedding", F.element_at(_nearest_cells(centers, 1)("embedding"), 1).alias("_cell"))
-    probe_cells_df = probes.select("probe_id", F.col("embedding").alias("_p"),
-                                   F.explode(_nearest_cells(centers, probe_cells)("embedding")).alias("_cell"))
-    cand = filed.join(probe_cells_df, "_cell")
-    scored = cand.select("probe_id", "vec_id", _cosine(F.col("embedding"), F.col("_p")).alias("cosine"))
-    w = Window.partitionBy("probe_id").orderBy(F.col("cosine").desc(), F.col("vec_id"))
-    return (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select("probe_id", F.col("rank").cast("int"), "vec_id", "cosine"))
-
-
-def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.999, bits: int = 32, tables: int = 16,
-                           seed: int = 23) -> DataFrame:
-    """Pairs vec_a < vec_b with exact cosine >= ``min_cosine``.
-
-    At cosine 0.999 two vectors agree on a random hyperplane with probability above 0.985, so
-    they share one of 16 signatures of 32 bits with probability above 1 - 1e-7; vectors merely
-    on the same topic (cosine near 0.8) share a 32-bit signature with probability below 1e-3,
-    which keeps buckets small.
+    n = vectors.count()
+    cells = round(math.sqrt(n) / 2)
+    if cells < 2:
+        return nearest_exact(vectors, probes, k)
+    unit = F.transform("embedding", lambda x: _safe_scale(x, _norm(F.col("embedding"))))
+    model = KMeans(k=cells, seed=seed, maxIter=20, featuresCol="_f").fit(
+        vectors.sample(min(1.0, sampled_per_cell * cells / n), seed).select(array_to_vector(unit).alias("_f")))
+    centers = np.array(model.clusterCenters(), dtype=np.float64)
+    centers /= np.linalg.norm(centers, axis=1, keepdims=True)
+    return _search(vectors, probes, k, PROBE_BLOCK, centers, min(len(centers), math.ceil(2 * math.sqrt(cells))))
+
+
+def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.999, seed: int = 23) -> DataFrame:
+    """All pairs vec_a < vec_b with exact cosine >= ``min_cosine``, with both doc_ids.
+
+    Unit vectors that near lie within a small distance of each other, and so do their
+    projections on any direction.  One side of the join stands in the box of its projections
+    and the other in every box within that distance, so no pair is missed and each is found
+    once.  The number of directions grows with the logarithm of the collection: it balances
+    the boxes that a vector visits against the vectors that it meets there.
     """
-    sign = signatures(hyperplanes(bits, tables, seed), bits, tables)
-    keyed = vectors.select("vec_id", "doc_id", "embedding", F.posexplode(sign("embedding")).alias("_table", "_sig"))
-    pairs = (keyed.alias("a").join(keyed.alias("b"), ["_table", "_sig"])
-             .where(F.col("a.vec_id") < F.col("b.vec_id"))
-             .select(F.col("a.vec_id").alias("vec_a"), F.col("b.vec_id").alias("vec_b"),
-                     F.col("a.doc_id").alias("doc_a"), F.col("b.doc_id").alias("doc_b"),
-                     F.col("a.embedding").alias("ea"), F.col("b.embedding").alias("eb"))
-             .dropDuplicates(["vec_a", "vec_b"]))
-    return (pairs.select("vec_a", "vec_b", _cosine(F.col("ea"), F.col("eb")).alias("cosine"),
-                         (F.col("doc_a").isNotNull() & (F.col("doc_a") == F.col("doc_b"))).alias("same_doc"))
-            .where(F.col("cosine") >= min_cosine)
-            .select("vec_a", "vec_b", "cosine", F.coalesce("same_doc", F.lit(False)).alias("same_doc")))
+    # The last term covers rounding.
+    reach = math.sqrt(2 - 2 * min_cosine) + 1e-6
+    count = max(1, min(DIM, round(math.log2(vectors.count() + 1) / 2.1)))
+    directions = np.linalg.qr(np.random.default_rng(seed).standard_normal((DIM, count)))[0].T
+    a, b = (vectors.select(F.col("vec_id").alias(f"vec_{s}"), F.col("doc_id").alias(f"doc_{s}"),
+                           F.col("embedding").alias(f"_{s}"),
+                           F.explode(boxes(directions, 4 * reach, r)("embedding")).alias("_box"))
+            for s, r in (("a", 0.0), ("b", reach)))
+    return (a.join(b, "_box").where(F.col("vec_a") < F.col("vec_b"))
+            .select("vec_a", "vec_b", "doc_a", "doc_b", _cosine(F.col("_a"), F.col("_b")).alias("cosine"))
+            .where(F.col("cosine") >= min_cosine))
 
 
 def mean_vector(df: DataFrame, by: str, emb: str = "embedding", dim: int = DIM) -> DataFrame:

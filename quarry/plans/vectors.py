@@ -72,7 +72,9 @@ WHERE list_dot_product(a.embedding::DOUBLE[], b.embedding::DOUBLE[]) / (a.norm *
 
 
 def vector_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    return vx.near_duplicate_vectors(_raw_good(spark, root))
+    """All pairs of nearly identical vectors, and whether both belong to one document."""
+    return vx.near_duplicate_vectors(_raw_good(spark, root)).select(
+        "vec_a", "vec_b", "cosine", F.coalesce(F.col("doc_a") == F.col("doc_b"), F.lit(False)).alias("same_doc"))
 
 
 LABEL_CENTROIDS_SQL = f"""
