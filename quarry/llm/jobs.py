@@ -31,7 +31,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     docs = load(spark, root, "documents").select("doc_id", "text")
     held_out = remainder(F.col("doc_id"), 3) == 1
     labels = load(spark, root, "labels").select("doc_id", "toxic").where(~held_out)
-    model = toxicity.fit_toxicity(docs.join(labels, "doc_id"))
+    model = toxicity.fit_toxicity(toxicity.labelled_sample(docs, labels))
     return toxicity.score_toxicity(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
 
 

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.common import balanced_sample, letter_codes, ngram_slots, slot_counts, text_of
+from quarry.llm.common import balanced_sample, letter_codes, ngram_slots, slot_counts, text_of, written
 
 LENGTHS = (3, 4, 5)
 
@@ -46,6 +46,17 @@ def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -35, 35)))
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int = 4000) -> DataFrame:
+    """(doc_id, text, toxic) of about ``per_label`` documents of each label, written once.
+
+    Ids are chosen from (doc_id, toxic) labels before they meet the texts.  Their number is
+    bounded, so they are broadcast and no text is shuffled; labels that are null are ignored.
+    """
+    known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic").distinct()
+    chosen = balanced_sample(known, "toxic", per_label)
+    return written(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "toxicity-sample")
+
+
 def fit_toxicity(labelled: DataFrame, per_label: int = 4000, features: int = 4096, bits: int = 20,
                  smoothing: float = 1.0, ridge: float = 1e-3, rounds: int = 300) -> ToxicityModel:
     """Learn from (doc_id, text, toxic) rows; rows whose label is null are ignored.
