@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions import html
@@ -61,3 +62,20 @@ def test_membership_join_can_be_split(spark):
     plan = events.membership(ev, users)._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate" not in plan
     assert events.membership(ev, users).where(F.col("has_profile")).count() == 1
+
+
+def test_host_links_count_only_current_pages(spark):
+    at = dt.datetime(2026, 3, 1)
+    rows = [(1, "http://a.example/p", at, 200, "text/html", '<a href="http://old.example/">o</a>'),
+            (2, "http://a.example/p", at + dt.timedelta(1), 200, "text/html",
+             '<a href="http://b.example/1">1</a><a href="http://b.example/2">2</a><a href="/q">q</a>'),
+            (3, "http://a.example/q", at, 200, "text/html", '<a href="http://b.example/1">1</a>')]
+    df = spark.createDataFrame(rows, "fetch_id bigint, url string, fetched_at timestamp, status int, content_type string, html string")
+    got = {tuple(r) for r in web.host_link_graph(df, web.current_pages(df)).collect()}
+    assert got == {("a.example", "b.example", 3, 2), ("a.example", "a.example", 1, 1)}
+
+
+def test_unsettled_ranks_fail(spark):
+    edges = spark.createDataFrame([("a", "b", 1), ("b", "c", 1), ("a", "c", 1)], "src string, dst string, weight bigint")
+    with pytest.raises(web.NotConverged):
+        web.pagerank(edges, max_iter=1)
