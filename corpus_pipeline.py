@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import exact, language, mixing, pieces, simhash
-from quarry.llm.common import load, written
+from quarry.llm.common import load, with_position, written
 from quarry.llm.jobs import tokenizer_file
 
 
@@ -37,10 +37,13 @@ def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def encoded(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token ids of each document, and whether decoding them gives the text again."""
+    """Token ids of each document, whether decoding them gives the text again, and its place in the mix.
+
+    ``docs`` must be read from the mix's files, whose order is the mix's; ``position`` keeps it.
+    """
     found = pieces.encode_checked_column(tokenizer_file("piece_bpe_32k.model"), F.col("text"))
-    return (docs.select("doc_id", "source", found.alias("found"))
-            .select("doc_id", "source", "found.ids", F.size("found.ids").alias("n_tokens"), "found.lossless"))
+    return (with_position(docs).select("doc_id", "source", "position", found.alias("found"))
+            .select("doc_id", "source", "position", "found.ids", F.size("found.ids").alias("n_tokens"), "found.lossless"))
 
 
 STAGES = [

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -37,6 +38,24 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_position(stored: DataFrame) -> DataFrame:
+    """``stored``, read from files that Spark wrote, with each row's ``position`` (from 0) in the written order.
+
+    Spark may read files in any order.  They are put in order by the numbers of the task and
+    of the file within it, which their names hold.
+    """
+    name = F.col("_metadata.file_name")
+    rows = {r[0]: r[1] for r in stored.groupBy(name).count().collect()}
+    starts, start = [], 0
+    for file in sorted(rows, key=lambda f: [int(n) for n in re.search(r"^part-(\d+).*?(?:-c(\d+))?\.", f).groups("0")]):
+        starts.append((file, start))
+        start += rows[file]
+    files = stored.sparkSession.createDataFrame(starts, "_file string, _start bigint")
+    return (stored.withColumns({"_name": name, "_row": F.col("_metadata.row_index")})
+            .join(F.broadcast(files), F.col("_name") == F.col("_file"))
+            .select(*stored.columns, (F.col("_start") + F.col("_row")).alias("position")))
+
+
 def text_of(column: str | Column = "text") -> Column:
     """The text, with null as the empty text."""
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit(""))

@@ -263,3 +263,17 @@ def test_pipeline_keeps_columns(spark, odd, tmp_path):
         if name != "token_ids":
             assert now.columns == odd.columns
     assert now.count() > 40 and now.where("NOT lossless").count() <= 1
+
+
+def test_pipeline_returns_the_mixed_order(spark, tmp_path):
+    """The later files of the mix are the larger ones, which Spark reads first."""
+    import corpus_pipeline
+
+    mix = spark.range(600).selectExpr("id * 7 % 600 AS doc_id", "id AS place", "'a' AS source",
+                                      "repeat(concat('word', id, ' '), 1 + cast(id / 20 AS int)) AS text")
+    ordered = mix.repartitionByRange(4, "place").sortWithinPartitions("place").drop("place")
+    ordered.write.option("maxRecordsPerFile", 100).parquet(str(tmp_path / "mix"))
+    stored = spark.read.parquet(str(tmp_path / "mix"))
+    assert len(stored.inputFiles()) > 4 and [r.doc_id for r in stored.collect()] != [i * 7 % 600 for i in range(600)]
+    got = corpus_pipeline.encoded(spark, stored, "").select("position", "doc_id").collect()
+    assert sorted(map(tuple, got)) == [(i, i * 7 % 600) for i in range(600)]
