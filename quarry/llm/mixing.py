@@ -5,98 +5,85 @@ Each source is cut into blocks of documents.  With target weight w, a source's i
 released one with the earliest deadline.  Every prefix of the mix then differs from the target
 by less than one block for each source.
 
-Weights are rounded to whole shares of a frame, after which the schedule repeats itself, so
-only one frame is scheduled for each set of sources that still have blocks: the plan's size
-depends on the number of sources, not of documents.  When a source runs out, the others go on
-with their weights in proportion, until every document has its place.
+Weights are taken exactly, as ratios of whole numbers, so the bound holds however long the mix is.
+The schedule is one pass over all blocks, written in pieces of bounded size as it is made: its
+time grows with the number of blocks, its memory only with the number of sources.  When a source
+runs out, the others start anew with their weights in proportion, until every document has its
+place; the bound then counts from that start.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+import math
+from collections.abc import Iterator, Mapping
+from fractions import Fraction
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.common import written
 from quarry.llm.sharding import numbered
+from quarry.session import work_dir
+
+#: Blocks whose places one row of the plan holds, and rows that are written at a time.
+RUN, RUNS_AT_ONCE = 1024, 1024
+
+_PLAN = "_source string, _run bigint, _places array<bigint>"
+
+
+def whole_weights(weights: Mapping[str, float]) -> dict[str, int]:
+    """Whole numbers in exactly the proportion of the weights."""
+    exact = {s: Fraction(w) for s, w in weights.items()}
+    unit = math.lcm(*(w.denominator for w in exact.values()))
+    whole = {s: int(w * unit) for s, w in exact.items()}
+    common = math.gcd(*whole.values())
+    return {s: w // common for s, w in whole.items()}
+
+
+def schedule(blocks: Mapping[str, int], weights: Mapping[str, float]) -> Iterator[str]:
+    """Source of each block of the mix: the earliest deadline among the released blocks.
 
-FRAME = 1000
-
-_PLAN = "_source string, _first bigint, _last bigint, _share int, _start bigint, _length int, _slots array<int>"
-
-
-def shares_of(weights: Mapping[str, float], frame: int) -> dict[str, int]:
-    """Whole shares of a frame in proportion to the weights, at least one each (largest remainders)."""
-    frame = max(frame, len(weights))
-    total = sum(weights.values())
-    exact = {s: w / total * frame for s, w in weights.items()}
-    share = {s: max(1, int(x)) for s, x in exact.items()}
-    order = sorted(exact, key=lambda s: (share[s] - exact[s], s))
-    while sum(share.values()) < frame:
-        for s in order[:frame - sum(share.values())]:
-            share[s] += 1
-    while sum(share.values()) > frame:
-        share[max(share, key=lambda s: (share[s] - exact[s] if share[s] > 1 else -frame, s))] -= 1
-    return share
-
-
-def frame_schedule(share: Mapping[str, int]) -> list[str]:
-    """Source of each slot of one frame: the earliest deadline among the released blocks."""
-    frame = sum(share.values())
-    releases: list[list[str]] = [[] for _ in range(frame)]
-    deadlines: dict[str, list[int]] = {}
-    for source, k in share.items():
-        deadlines[source] = [-(-(j + 1) * frame // k) for j in range(k)][::-1]
-        for j in range(k):
-            releases[j * frame // k].append(source)
-    ready: list[tuple[int, str]] = []
-    slots = []
-    for released in releases:
-        for source in released:
-            heapq.heappush(ready, (deadlines[source].pop(), source))
-        slots.append(heapq.heappop(ready)[1])
-    return slots
-
-
-def plan_mix(blocks: Mapping[str, int], weights: Mapping[str, float], frame: int = FRAME) -> list[tuple]:
-    """Runs of equal frames as (source, first block, last block + 1, share, start, length, slots).
-
-    Block b of a source, in the run with first <= b < last, is placed at
-    start + (b - first) // share * length + slots[(b - first) % share].
     Sources without a positive weight follow when all others are placed, in proportion to their size.
     """
-    left, done, start, plan = {s: n for s, n in blocks.items() if n}, dict.fromkeys(blocks, 0), 0, []
+    left = {s: n for s, n in blocks.items() if n}
     while left:
-        active = {s: weights[s] for s in left if weights.get(s, 0) > 0} or dict(left)
-        share = shares_of(active, frame)
-        slots = frame_schedule(share)
-        frames = min(left[s] // share[s] for s in share)
-        if frames == 0:
-            # One partial frame, up to the first slot whose source has no block left.
-            used = dict.fromkeys(share, 0)
-            for at, source in enumerate(slots):
-                if used[source] == left[source]:
-                    slots = slots[:at]
-                    break
-                used[source] += 1
-            frames, share = 1, {s: n for s, n in used.items() if n}
-        places: dict[str, list[int]] = {s: [] for s in share}
-        for at, source in enumerate(slots):
-            places[source].append(at)
-        for s, k in share.items():
-            plan.append((s, done[s], done[s] + frames * k, k, start, len(slots), places[s]))
-            done[s] += frames * k
-            left[s] -= frames * k
-            if not left[s]:
-                del left[s]
-        start += frames * len(slots)
-    return plan
+        weight = whole_weights({s: weights[s] for s in left if weights.get(s, 0) > 0} or left)
+        total = sum(weight.values())
+        # Block i is released at slot i * total // w and due at the end of slot ceil((i + 1) * total / w) - 1.
+        ready = [(-(-total // w), s, 0) for s, w in weight.items()]
+        heapq.heapify(ready)
+        waiting: list[tuple[int, str, int]] = []
+        slot = 0
+        while True:
+            while waiting and waiting[0][0] <= slot:
+                _, source, i = heapq.heappop(waiting)
+                heapq.heappush(ready, (-(-(i + 1) * total // weight[source]), source, i))
+            _, source, i = heapq.heappop(ready)
+            if not left[source]:
+                del left[source]
+                break
+            yield source
+            left[source] -= 1
+            slot += 1
+            heapq.heappush(waiting, ((i + 1) * total // weight[source], source, i + 1))
+
+
+def plan_mix(blocks: Mapping[str, int], weights: Mapping[str, float]) -> Iterator[tuple[str, int, list[int]]]:
+    """(source, run, places): block b of a source is placed at places[b % RUN] of its run b // RUN."""
+    run, places = dict.fromkeys(blocks, 0), {s: [] for s in blocks}
+    for at, source in enumerate(schedule(blocks, weights)):
+        places[source].append(at)
+        if len(places[source]) == RUN:
+            yield source, run[source], places[source]
+            run[source] += 1
+            places[source] = []
+    yield from ((s, run[s], p) for s, p in places.items() if p)
 
 
 def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, block_rows: int = 8,
-        size_power: float = 0.5, frame: int = FRAME) -> DataFrame:
+        size_power: float = 0.5) -> DataFrame:
     """(doc_id, source, block, block_place, position): the place of every row in the mix.
 
     ``weights`` are target shares of documents; left out, a source weighs its number of
@@ -107,16 +94,17 @@ def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, block_rows:
     rows = written(docs.select("doc_id", F.coalesce("source", F.lit("")).alias("source")), "mix-rows")
     sizes = {r[0]: r[1] for r in rows.groupBy("source").count().collect()}
     weights = weights or {s: n ** size_power for s, n in sizes.items()}
-    plan = plan_mix({s: -(-n // block_rows) for s, n in sizes.items()}, weights, frame)
-    runs = docs.sparkSession.createDataFrame(plan, _PLAN)
+    spark, path = docs.sparkSession, work_dir(docs.sparkSession, "mix-plan")
+    spark.createDataFrame([], _PLAN).write.parquet(path)
+    for part in batched(plan_mix({s: -(-n // block_rows) for s, n in sizes.items()}, weights), RUNS_AT_ONCE):
+        spark.createDataFrame(part, _PLAN, verifySchema=False).write.mode("append").parquet(path)
+    runs = spark.read.schema(_PLAN).parquet(path)
     order = [F.xxhash64(F.lit("order"), "doc_id"), F.col("doc_id")]
     placed = (numbered(rows, "source", order, sum(sizes.values()), "_number")
               .withColumn("block", F.floor(F.col("_number") / block_rows)))
-    inside = (F.col("source") == F.col("_source")) & (F.col("block") >= F.col("_first")) & (F.col("block") < F.col("_last"))
-    since = F.col("block") - F.col("_first")
-    place = (F.col("_start") + F.floor(since / F.col("_share")) * F.col("_length")
-             + F.element_at("_slots", (since % F.col("_share") + 1).cast("int")))
-    return (placed.join(runs, inside).withColumn("block_place", place)
+    own = (F.col("source") == F.col("_source")) & (F.floor(F.col("block") / RUN) == F.col("_run"))
+    place = F.element_at("_places", (F.col("block") % RUN + 1).cast("int"))
+    return (placed.join(runs, own).withColumn("block_place", place)
             .select("doc_id", "source", "block", "block_place",
                     (F.col("block_place") * block_rows + F.col("_number") % block_rows).alias("position")))
 

@@ -172,24 +172,38 @@ def test_packing_respects_capacity():
     assert sorted(Counter(sharding.even_shards([1] * 350 + [1000] + [1] * 350, 8)).values()) == [1] + [100] * 7
 
 
+def mixed_sources(blocks: dict[str, int], weights: dict[str, float]) -> list[str]:
+    place = {at: source for source, _, places in mixing.plan_mix(blocks, weights) for at in places}
+    return [place[i] for i in range(sum(blocks.values()))]
+
+
 def test_mix_keeps_within_one_block_and_places_all():
     blocks, weights = {"a": 700, "b": 90, "c": 41, "d": 5}, {"a": 5.0, "b": 3.0, "c": 1.7}
-    place = {}
-    for source, first, last, share, start, length, slots in mixing.plan_mix(blocks, weights, 100):
-        for b in range(first, last):
-            place[start + (b - first) // share * length + slots[(b - first) % share]] = source
-    order = [place[i] for i in range(sum(blocks.values()))]
+    order = mixed_sources(blocks, weights)
     assert Counter(order) == blocks and order[-5:] == ["d"] * 5
-    target, so_far = mixing.shares_of(weights, 100), Counter()
-    for n, source in enumerate(order, 1):
+
+
+@pytest.mark.parametrize("blocks, weights", [
+    ({"a": 700, "b": 90, "c": 41}, {"a": 5.0, "b": 3.0, "c": 1.7}),
+    # A third of all rows in one source, the rest in equal ones; weights are roots of sizes.
+    ({"big": 20000, **{f"s{i}": 2000 for i in range(20)}}, {"big": 20000 ** 0.5, **{f"s{i}": 2000 ** 0.5 for i in range(20)}}),
+    # A target far below a thousandth.
+    ({"big": 50000, "tiny": 20}, {"big": 1.0, "tiny": 0.0001}),
+])
+def test_mix_stays_within_one_block_of_the_given_weights(blocks, weights):
+    """Until the first source runs out, however many blocks that takes."""
+    total, so_far = sum(weights.values()), Counter()
+    for n, source in enumerate(mixed_sources(blocks, weights), 1):
         so_far[source] += 1
-        assert all(abs(so_far[s] - n * k / 100) < 1 for s, k in target.items())
+        assert all(abs(so_far[s] - n * w / total) < 1 + 1e-6 for s, w in weights.items())
         if so_far[source] == blocks[source]:
             break
 
 
 def test_mixed_rows(odd, nothing):
-    assert mixing.mix(odd).count() == odd.count()
+    got = mixing.mix(odd).collect()
+    assert len(got) == odd.count()
+    assert {r.block_place for r in got} == set(range(len({(r.source, r.block) for r in got})))
     ordered = mixing.in_mixed_order(odd)
     assert ordered.columns == odd.columns and ordered.count() == odd.count()
     assert mixing.in_mixed_order(nothing).count() == 0
