@@ -6,6 +6,10 @@ cut where its windows' anchor changes, and only segments with the same anchor ne
 Segments equal from end to end are settled by their digest.  The first of each of the others
 goes to a shard by its anchor.
 
+An anchor with very many different segments, such as that of a passage that stands in a large
+share of the corpus in ever other surroundings, would overfill its shard.  Its segments are cut
+into single windows instead, whose first places are a grouped minimum that any number of tasks share.
+
 A shard's segments, in corpus order, form the text of an FM-index: the Burrows-Wheeler
 transform in a wavelet matrix of packed bits.  Backward search extends the match that ends at
 each word to the left, and stops where the match is unique, which gives the matching statistics
@@ -30,6 +34,10 @@ WINDOW = 20
 #: Words whose joint hash can be an anchor; a window has a power of two of them.
 ANCHOR = 5
 SEGMENTS_PER_SHARD = 2000
+#: Different segments from which on an anchor is common, and how many of them a sample should show.
+COMMON, SEEN = 8000, 500
+
+SEGMENT = "doc_id bigint, start int, n int, anchor bigint, content bigint, again boolean"
 
 _WORD = re.compile(WORD)
 
@@ -59,7 +67,13 @@ def cut(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return first, least[first], np.isin(least[first], in_order[1:][in_order[1:] == in_order[:-1]])
 
 
-def _segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are in ``known``, which is sorted and not empty."""
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+def _segments(batches: Iterator[pd.DataFrame], common: np.ndarray) -> Iterator[pd.DataFrame]:
+    """The segments of every text but those with a common anchor."""
     for batch in batches:
         for lo in range(0, len(batch), 500):
             found = []
@@ -69,6 +83,9 @@ def _segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     continue
                 first, anchor, again = cut(words)
                 size = np.diff(first, append=len(words) - WINDOW + 1)
+                if len(common):
+                    rare = ~among(anchor, common)
+                    first, anchor, again, size = first[rare], anchor[rare], again[rare], size[rare]
                 whole = words.tobytes()
                 content = np.fromiter(
                     (xxhash.xxh64_intdigest(whole[8 * a:8 * (a + s + WINDOW - 1)])
@@ -79,6 +96,27 @@ def _segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                             map(np.concatenate, zip(*found)))))
 
 
+def _common_windows(batches: Iterator[pd.DataFrame], common: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Every single window with a common anchor, and its digest."""
+    for batch in batches:
+        for lo in range(0, len(batch), 500):
+            found = []
+            for doc_id, text in zip(batch["doc_id"][lo:lo + 500], batch["text"][lo:lo + 500]):
+                words = word_hashes(text)
+                if len(words) < WINDOW:
+                    continue
+                first, anchor, _ = cut(words)
+                size = np.diff(first, append=len(words) - WINDOW + 1)
+                asked = np.repeat(among(anchor, common), size)
+                start, whole = np.flatnonzero(asked), words.tobytes()
+                content = np.fromiter((xxhash.xxh64_intdigest(whole[8 * a:8 * (a + WINDOW)]) for a in start.tolist()),
+                                      dtype=np.uint64, count=len(start))
+                found.append((np.full(len(start), doc_id), start, np.repeat(anchor, size)[asked].view(np.int64),
+                              content.view(np.int64)))
+            if found:
+                yield pd.DataFrame(dict(zip(("doc_id", "start", "anchor", "content"), map(np.concatenate, zip(*found)))))
+
+
 def _cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The word hashes of the segments asked for."""
     for batch in batches:
@@ -183,10 +221,37 @@ def _compare(group: pd.DataFrame) -> pd.DataFrame:
                          "n": np.diff(head, append=len(found))})
 
 
-def repeated_intervals(docs: DataFrame) -> DataFrame:
-    """(doc_id, start, n): runs of n windows, from word ``start`` on, that also start earlier."""
+def common_anchors(texts: DataFrame, common: int) -> np.ndarray:
+    """Sorted anchors with about ``common`` different segments or more, judged by a sample of the documents.
+
+    The choice decides only how segments are compared, not what is found.
+    """
+    every = max(1, common // SEEN)
+    sample = texts.where(F.pmod(F.xxhash64(F.lit("anchors"), "doc_id"), F.lit(every)) == 0)
+    none = np.zeros(0, dtype=np.uint64)
+    found = (sample.mapInPandas(lambda batches: _segments(batches, none), SEGMENT).select("anchor", "content").distinct()
+             .groupBy("anchor").count().where(F.col("count") >= common // every).select("anchor").collect())
+    return np.sort(np.array([r[0] for r in found], dtype=np.int64).view(np.uint64))
+
+
+def repeated_common_windows(texts: DataFrame, common: np.ndarray) -> DataFrame:
+    """(doc_id, start, n = 1): windows with a common anchor that also start earlier."""
+    windows = written(texts.mapInPandas(lambda batches: _common_windows(batches, common),
+                                        "doc_id bigint, start int, anchor bigint, content bigint"), "common-windows")
+    place = F.struct("doc_id", "start")
+    firsts = (windows.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+              .where("first < last").drop("last"))
+    return windows.join(firsts, ["anchor", "content"]).where(place > F.col("first")).select("doc_id", "start", F.lit(1).alias("n"))
+
+
+def repeated_intervals(docs: DataFrame, common: int = COMMON) -> DataFrame:
+    """(doc_id, start, n): runs of n windows, from word ``start`` on, that also start earlier.
+
+    ``common`` is the number of different segments from which on an anchor's windows are compared singly.
+    """
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", text_of().alias("text"))
-    cuts = texts.mapInPandas(_segments, "doc_id bigint, start int, n int, anchor bigint, content bigint, again boolean")
+    anchors = common_anchors(texts, common)
+    cuts = texts.mapInPandas(lambda batches: _segments(batches, anchors), SEGMENT)
     anchor, same = Window.partitionBy("anchor"), Window.partitionBy("anchor", "content")
     place = F.struct("doc_id", "start")
     marked = (cuts.withColumn("several", F.min("content").over(anchor) != F.max("content").over(anchor))
@@ -200,7 +265,8 @@ def repeated_intervals(docs: DataFrame) -> DataFrame:
                 .mapInPandas(_cut_out, "anchor bigint, doc_id bigint, start int, words array<bigint>")
                 .groupBy(F.pmod(F.hash("anchor"), F.lit(shards)).alias("shard"))
                 .applyInPandas(_compare, "doc_id bigint, start int, n int"))
-    return marked.where("later").select("doc_id", "start", "n").unionByName(compared)
+    found = marked.where("later").select("doc_id", "start", "n").unionByName(compared)
+    return found.unionByName(repeated_common_windows(texts, anchors)) if len(anchors) else found
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

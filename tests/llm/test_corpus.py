@@ -145,6 +145,30 @@ def test_repeated_passages(docs, odd, nothing, rows):
     assert passages.remove_repeats(nothing).count() == 0
 
 
+def test_common_passage_is_not_gathered(spark, odd, monkeypatch):
+    """One passage in ever other surroundings: no shard holds all segments of its anchor, and the same words are found."""
+    rng = random.Random(8)
+    passage = " ".join(f"p{i}" for i in range(60))
+    made_up = [(i, " ".join([*(f"w{rng.random()}" for _ in range(25)), passage, *(f"w{rng.random()}" for _ in range(25))]))
+               for i in range(300)]
+    docs = odd.select("doc_id", "text").unionByName(
+        spark.createDataFrame([(1000 + i, t) for i, t in made_up], "doc_id bigint, text string"))
+
+    def covered(found):
+        return {(r.doc_id, w) for r in found.collect() for w in range(r.start, r.start + r.n)}
+
+    expected = covered(passages.repeated_intervals(docs))
+    assert {(1000 + i, w) for i in range(1, 300) for w in range(25, 66)} <= expected
+    compare = passages._compare
+
+    def bounded(group):
+        assert group["anchor"].value_counts().max() < 50
+        return compare(group)
+
+    monkeypatch.setattr(passages, "_compare", bounded)
+    assert covered(passages.repeated_intervals(docs, common=50)) == expected
+
+
 def test_shards_hold_whole_groups_evenly(odd, nothing):
     got = sharding.pack(odd, shards=8).collect()
     text = {r.doc_id: r.text or "" for r in odd.collect()}
