@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import re
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -56,6 +57,26 @@ def with_position(stored: DataFrame) -> DataFrame:
             .select(*stored.columns, (F.col("_start") + F.col("_row")).alias("position")))
 
 
+def in_key_order(rows: DataFrame, key: str, rows_per_part: int = 2000, max_parts: int = 1 << 16) -> DataFrame:
+    """``rows`` dealt over parts that follow each other in the order of ``key``, which may not be null.
+
+    Adds ``part`` (from 0) and ``guest``.  The first rows of every part are also guests, at the end
+    of the part before, so that each row meets the one that follows it within its own part.
+    Parts begin at a hashed sample of the keys, which is all that reaches the driver.
+    """
+    every = max(rows_per_part, rows.count() // max_parts)
+    sample = rows.select(key).where(F.pmod(F.xxhash64(key), F.lit(every)) == 0).distinct()
+    begins = sorted(r[0] for r in sample.collect())
+
+    @F.pandas_udf("array<int>")
+    def places(keys: pd.Series) -> pd.Series:
+        at = [bisect_right(begins, k) for k in keys]
+        return pd.Series([[p, p - 1] if p and begins[p - 1] == k else [p] for k, p in zip(keys, at)])
+
+    return (rows.withColumn("_places", places(key)).select("*", F.posexplode("_places").alias("_guest", "part"))
+            .select(*rows.columns, "part", (F.col("_guest") == 1).alias("guest")))
+
+
 def text_of(column: str | Column = "text") -> Column:
     """The text, with null as the empty text."""
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit(""))

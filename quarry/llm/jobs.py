@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import (exact, language, mixing, neighbours, passages, pieces, sharding, simhash, tokens,
+from quarry.llm import (divergence, exact, language, mixing, neighbours, passages, pieces, sharding, simhash, tokens,
                         toxicity)
 from quarry.llm.common import load, remainder
 from quarry.session import work_dir
@@ -81,3 +81,8 @@ def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without passages that stand earlier in the corpus."""
     left = passages.remove_repeats(load(spark, root, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How the words of each source differ from its language's other sources, and which words do most."""
+    return divergence.source_divergence(load(spark, root, "documents"))
