@@ -61,12 +61,23 @@ def token_counter(kind: str, vocabulary: bytes) -> Callable[[str], int]:
     if kind == ".model":
         pieces = sentencepiece.SentencePieceProcessor(model_proto=vocabulary)
         return lambda text: len(pieces.encode(text))
-    if fast := _byte_level(json.loads(vocabulary)):
-        return lambda text: len(fast.encode(text, allowed_special="all"))
     whole = tokenizers.Tokenizer.from_str(vocabulary.decode())
     whole.no_truncation()
     whole.no_padding()
-    return lambda text: len(whole.encode(text, add_special_tokens=False).ids)
+
+    def count(text: str) -> int:
+        return len(whole.encode(text, add_special_tokens=False).ids)
+
+    if not (fast := _byte_level(json.loads(vocabulary))):
+        return count
+
+    def count_fast(text: str) -> int:
+        try:
+            return len(fast.encode(text, allowed_special="all"))
+        except ValueError:  # Its pattern gives up on very long runs of white space.
+            return count(text)
+
+    return count_fast
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, cache: str) -> DataFrame:
