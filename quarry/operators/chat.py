@@ -150,3 +150,15 @@ def language_mix(prompts_and_replies: DataFrame, languages: DataFrame, names: tu
     return rows.groupBy("model", "language").agg(
         F.sum("_n").alias("n_pairs"), count(asked).alias("n_prompts"), count(answered).alias("n_replies"),
         count(asked & ~answered).alias("n_differ"))
+
+
+def reply_reuse(prompts_and_replies: DataFrame) -> DataFrame:
+    """Per model: replies, and how many of them it also gave to another prompt.
+
+    Texts are compared normalized and in lower case, by digest; a reply's pairs are only counted, never gathered.
+    """
+    digest = lambda side: F.sha2(F.lower(T.normalize_text(side)), 256)
+    replies = (prompts_and_replies.select("model", digest("prompt").alias("prompt"), digest("reply").alias("reply"))
+               .groupBy("model", "reply").agg(F.count(F.lit(1)).alias("n"), (F.min("prompt") != F.max("prompt")).alias("reused")))
+    return replies.groupBy("model").agg(F.sum("n").alias("n_replies"), F.sum(F.when(F.col("reused"), F.col("n")).otherwise(0)).alias("n_reused")) \
+        .withColumn("reused_share", F.col("n_reused") / F.col("n_replies"))

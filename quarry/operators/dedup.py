@@ -1,10 +1,11 @@
 """Near-duplicate detection (MinHash LSH, Broder 1997) and duplicate clusters (connected components).
 
 Documents with the same shingle set are first collapsed to one representative, so a text
-copied many times never enters the banding join more than once.  Representatives are
+copied many times never enters a join more than once.  For near-duplicate pairs, representatives are
 signed with ``rows * bands`` min-hashes of their shingle hashes, grouped by band, and every
 candidate pair is confirmed with the exact Jaccard of the shingle sets; false candidates are
-dropped, so precision is exact and recall is governed by the banding.
+dropped, so precision is exact and recall is governed by the banding.  Clusters and
+:func:`all_near_duplicates` may miss nothing and use the exact join of :mod:`quarry.operators.similarity`.
 
 Components are labelled by iterated min-label propagation over an edge list that links each
 copy to its representative and each confirmed pair; every round is checkpointed to the
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions import text as T
+from quarry.operators.similarity import pairs_by_key, similar_set_links, similar_sets
 from quarry.operators.text import normalized, text_key
 from quarry.session import checkpoint_root
 
@@ -83,33 +85,51 @@ def near_duplicate_pairs(docs: DataFrame, n: int = 5, threshold: float = 0.8,
     members = _members(sh, "_set").withColumnRenamed("src", "rep").withColumnRenamed("dst", "doc_id")
     reps = sh.join(members.where(F.col("rep") == F.col("doc_id")).select("doc_id"), "doc_id", "left_semi") \
         .select("doc_id", "shingles")
-    confirmed = _confirmed_pairs(reps, threshold, bands, rows)
-    within = (members.alias("m1").join(members.alias("m2"), "rep")
-              .where(F.col("m1.doc_id") < F.col("m2.doc_id"))
-              .select(F.col("m1.doc_id").alias("doc_a"), F.col("m2.doc_id").alias("doc_b"),
+    return _expanded(_confirmed_pairs(reps, threshold, bands, rows), members)
+
+
+def _expanded(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """All pairs of documents from the (a, b, jaccard) pairs of sets and the (rep, doc_id) members of each set."""
+    within = (pairs_by_key(members, "rep", "doc_id")
+              .select(F.least("a.doc_id", "b.doc_id").alias("doc_a"), F.greatest("a.doc_id", "b.doc_id").alias("doc_b"),
                       F.lit(1.0).alias("jaccard")))
-    across = (confirmed.join(members.withColumnRenamed("rep", "a").withColumnRenamed("doc_id", "da"), "a")
+    across = (pairs.join(members.withColumnRenamed("rep", "a").withColumnRenamed("doc_id", "da"), "a")
               .join(members.withColumnRenamed("rep", "b").withColumnRenamed("doc_id", "db"), "b")
               .select(F.least("da", "db").alias("doc_a"), F.greatest("da", "db").alias("doc_b"), "jaccard"))
     return within.unionByName(across)
 
 
-def duplicate_edges(docs: DataFrame, n: int = 5, threshold: float = 0.8, bands: int = 32, rows: int = 5) -> DataFrame:
+def _representatives(keyed: DataFrame, members: DataFrame) -> DataFrame:
+    """(doc_id, members): the hashed shingles of the first document with each shingle set."""
+    first = members.where(F.col("src") == F.col("dst")).select(F.col("src").alias("doc_id"))
+    hashes = F.transform("shingles", lambda s: F.xxhash64(s))
+    return keyed.join(first, "doc_id", "left_semi").select("doc_id", F.array_distinct(hashes).alias("members")).checkpoint()
+
+
+def duplicate_edges(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
     """Edges (src, dst) whose components equal the near-duplicate graph's, without all-pairs blow-up.
 
     Identical texts and identical shingle sets become stars around their smallest doc_id;
-    near-duplicate representatives are linked by their confirmed pairs.
+    representatives of different sets are linked by the exact similarity join.
     """
     d = docs.where(F.col("text").isNotNull() & (F.col("text") != ""))
     exact_edges = _members(d.select("doc_id", text_key("text").alias("_k")), "_k") \
         .where(F.col("src") != F.col("dst"))
     sh = _keyed_shingles(d, n)
-    members = _members(sh, "_set")
+    members = _members(sh, "_set").checkpoint()
     set_edges = members.where(F.col("src") != F.col("dst"))
-    reps = sh.join(members.where(F.col("src") == F.col("dst")).select(F.col("src").alias("doc_id")),
-                   "doc_id", "left_semi")
-    near = _confirmed_pairs(reps, threshold, bands, rows).select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    return exact_edges.unionByName(set_edges).unionByName(near)
+    near = similar_set_links(_representatives(sh, members), threshold, connected_components)
+    return exact_edges.unionByName(set_edges).unionByName(near.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+
+
+def all_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> tuple[DataFrame, DataFrame]:
+    """(doc_a, doc_b, jaccard) for all pairs doc_a < doc_b that reach ``threshold``, copies included, and the
+    (doc_id, rep, members) shingle sets that they were found in: ``rep`` is the first document with the same set."""
+    sh = _keyed_shingles(docs, n)
+    members = _members(sh, "_set").checkpoint()
+    sets = _representatives(sh, members)
+    copies = members.select(F.col("src").alias("rep"), F.col("dst").alias("doc_id"))
+    return _expanded(similar_sets(sets, threshold), copies), copies.join(sets.withColumnRenamed("doc_id", "rep"), "rep")
 
 
 def _keyed_shingles(docs: DataFrame, n: int) -> DataFrame:
@@ -143,9 +163,8 @@ def _confirmed_pairs(reps: DataFrame, threshold: float, bands: int, rows: int) -
     banded = sig.select("doc_id", F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda j: F.xxhash64(j, F.slice("_mh", j * rows + 1, rows)))).alias("_band")).distinct()
-    cand = (banded.alias("x").join(banded.alias("y"), "_band")
-            .where(F.col("x.doc_id") < F.col("y.doc_id"))
-            .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
+    cand = (pairs_by_key(banded.checkpoint(), "_band", "doc_id")
+            .select(F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")).distinct())
     s = reps.select("doc_id", "shingles")
     return (cand.join(s.withColumnRenamed("doc_id", "a").withColumnRenamed("shingles", "sa"), "a")
             .join(s.withColumnRenamed("doc_id", "b").withColumnRenamed("shingles", "sb"), "b")

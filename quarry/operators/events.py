@@ -15,6 +15,7 @@ from quarry.functions.events import KNOWN_EVENT_TYPES, clean_text_key, props_col
 from quarry.functions.time import (MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_SECOND, bucket, micros,
                                    monday_of, seconds_between, utc_date, utc_hour)
 from quarry.operators import ordered
+from quarry.session import checkpoint_root
 
 EVENT_COLUMNS = ["event_id", "ts", "received_at", "user_id", "event_type", "page", "value", "props"]
 
@@ -354,24 +355,20 @@ def wide_to_long(wide: DataFrame) -> DataFrame:
 def exact_quantiles(df: DataFrame, by: str, value: str, probs: list[float]) -> DataFrame:
     """Exact percentiles (linear interpolation between closest ranks) per group.
 
-    Values are first counted per (group, distinct value) with a partial aggregation; the
-    cumulative counts then locate each rank, so no task ever holds a group's raw rows.
+    Values are first counted per (group, distinct value) with a partial aggregation.  Counts of
+    range partitions then tell which of them hold each rank, and only those are sorted, so no
+    task ever holds a group's values.
     """
     counts = df.where(F.col(value).isNotNull()).groupBy(by, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(by).orderBy(value)
-    cum = (counts.withColumn("_hi", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-           .withColumn("_n", F.sum("_c").over(Window.partitionBy(by)))
-           .withColumn("_lo", F.col("_hi") - F.col("_c")))
-    # value v occupies 0-based ranks [_lo, _hi); rank r picks the v with _lo <= r < _hi.
+    near = ordered.running_counts(counts, [by], value, "_c", probs)
+    # A value occupies the 0-based ranks from _below on; rank r picks the value that holds it.
     aggs = []
     for i, p in enumerate(probs):
-        pos = F.lit(p) * (F.col("_n") - 1)
-        lo_r, hi_r = F.floor(pos), F.ceil(pos)
-        at_lo = F.max(F.when((F.col("_lo") <= lo_r) & (lo_r < F.col("_hi")), F.col(value)))
-        at_hi = F.max(F.when((F.col("_lo") <= hi_r) & (hi_r < F.col("_hi")), F.col(value)))
-        frac = F.max(pos - lo_r)
-        aggs.append((at_lo + (at_hi - at_lo) * frac).alias(f"q{i}"))
-    return cum.groupBy(by).agg(*aggs)
+        pos = F.lit(p) * (F.col("_total") - 1)
+        at_lo, at_hi = (F.max(F.when((F.col("_below") <= r) & (r < F.col("_below") + F.col("_c")), F.col(value)))
+                        for r in (F.floor(pos), F.ceil(pos)))
+        aggs.append((at_lo + (at_hi - at_lo) * F.max(pos - F.floor(pos))).alias(f"q{i}"))
+    return near.groupBy(by).agg(*aggs)
 
 
 def profile_values(events: DataFrame) -> DataFrame:
@@ -470,3 +467,46 @@ def heavy_skus(events: DataFrame, k: int = 20) -> DataFrame:
     top = counts.orderBy(F.col("est_count").desc(), F.col("sku")).limit(k)
     w = Window.orderBy(F.col("est_count").desc(), F.col("sku"))
     return top.withColumn("rank", F.row_number().over(w)).select("sku", "est_count", "rank")
+
+
+def revenue_by_page(events: DataFrame, days: int = 7) -> DataFrame:
+    """(page, n_purchases, revenue): every purchase shared evenly among its buyer's views in the ``days`` before.
+
+    Purchases without such a view make up the row with page null.  A user's rows are cut into slots of
+    ``days``; a purchase meets the views of its own slot and the one before, in linear windows over time, so
+    neither pairs of views and purchases are built nor does a user's whole history meet in one task.
+    """
+    span = days * MICROS_PER_DAY
+    ev = clean_events(events, with_user=True).where(
+        ((F.col("event_type") == "purchase") & F.col("value").isNotNull()) | ((F.col("event_type") == "view") & F.col("page").isNotNull()))
+    ev = ev.select("user_id", "event_id", micros("ts").alias("t"), "page", "value", (F.col("event_type") == "view").alias("viewed"))
+    slot = F.floor(F.col("t") / span)
+
+    def dealt(rows: DataFrame, copied: Column, to: Column) -> DataFrame:
+        """Each row in its own slot; the ``copied`` ones also, not counted again, in the slot ``to``."""
+        slots = F.when(copied, F.array(slot, to)).otherwise(F.array(slot))
+        return rows.select("*", F.posexplode(slots).alias("_copy", "_slot"))
+
+    user = Window.partitionBy("user_id", "_slot").orderBy("t")
+    bought = dealt(ev, F.col("viewed"), slot + 1).withColumn("n_views", F.count_if("viewed").over(user.rangeBetween(-span, 0)))
+    bought = bought.where("NOT viewed AND _copy = 0").select("user_id", "event_id", "t", "value", "n_views")
+    checkpoint_root(events.sparkSession)
+    bought = bought.checkpoint()
+    credited = bought.where("n_views > 0").select(
+        "user_id", "event_id", "t", F.lit(None).cast("string").alias("page"), (F.col("value") / F.col("n_views")).alias("value"),
+        F.lit(False).alias("viewed"))
+    views = ev.where("viewed").withColumn("value", F.lit(0.0))
+    # Views of the next slot are needed too: a purchase counts once for a page, at its last view before it.
+    rows = dealt(views.unionByName(credited), F.lit(True), slot - 1)
+    sold = F.count_if(~F.col("viewed"))
+    rows = (rows.withColumn("part", F.sum("value").over(user.rangeBetween(0, span)))
+            .withColumn("before", sold.over(user.rangeBetween(Window.unboundedPreceding, -1)))
+            .withColumn("until", sold.over(user.rangeBetween(Window.unboundedPreceding, span))))
+    again = F.lead("before").over(Window.partitionBy("user_id", "_slot", "page").orderBy("t", "event_id"))
+    own = rows.where("viewed").withColumn("again", again).where("_copy = 0").select(
+        "page", "part", (F.col("until") - F.col("before") - F.greatest(F.lit(0), F.col("until") - F.coalesce("again", "until"))).alias("n"))
+    pages = (own.groupBy("page").agg(F.sum("n").alias("n_purchases"), F.sum("part").alias("revenue"))
+             .where("n_purchases > 0"))
+    rest = (bought.where("n_views = 0").groupBy(F.lit(None).cast("string").alias("page"))
+            .agg(F.count(F.lit(1)).alias("n_purchases"), F.sum("value").alias("revenue")))
+    return pages.unionByName(rest)

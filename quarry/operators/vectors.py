@@ -3,15 +3,16 @@
 Validation and normalization are array expressions.  Exact search against a small probe set
 runs as a map-side top-k: every task scores its own vectors against the probe matrix with
 NumPy and keeps only its local best ``k`` per probe, so no probe-vector pair table is built.
-Approximate search does the same, but files vectors under k-means cells (an inverted file) and
-scores only those in a probe's nearest cells.  The near-duplicate self-join meets in boxes of a
+Approximate search reads a stored inverted file: vectors are written once by k-means cell, and
+probes read and score only the cells nearest to them.  The near-duplicate self-join meets in boxes of a
 few projections, which miss no pair, and confirms candidates with the exact cosine.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -62,54 +63,43 @@ def validate_vectors(vectors: DataFrame, dim: int = DIM) -> tuple[DataFrame, Dat
     return good, bad
 
 
+_FILED = "vec_id bigint, embedding array<float>, cell int"
 TOPK_SCHEMA = T.StructType([T.StructField("probe_id", T.LongType()), T.StructField("vec_id", T.LongType()),
                             T.StructField("cosine", T.DoubleType())])
 
 
-def _closest(unit: np.ndarray, centers: np.ndarray, m: int) -> np.ndarray:
-    """The ``m`` closest centroids of each unit vector, for a bounded number of vectors at a time."""
-    return np.concatenate([np.argpartition(-(unit[lo:lo + PROBES_AT_ONCE] @ centers.T), m - 1, axis=1)[:, :m]
-                           for lo in range(0, max(1, len(unit)), PROBES_AT_ONCE)])
+def _unit(rows: np.ndarray) -> np.ndarray:
+    norms = np.linalg.norm(rows, axis=1, keepdims=True)
+    return rows / np.where(norms == 0, 1, norms)
 
 
-def _local_top(probes: list, k: int, centers: np.ndarray | None, visits: int):
+def _local_top(probes: list, k: int, guests: dict[int, np.ndarray] | None = None):
     """For mapInPandas: the best ``k`` vectors of a partition for each of a block of probes.
 
-    With ``centers``, the unit centroids of cells, a probe meets only the vectors of its
-    ``visits`` closest cells.
+    ``guests`` names the probes (by position) that the vectors of each cell are compared with.
     """
     ids = np.array([r["probe_id"] for r in probes], dtype=np.int64)
-    mat = np.array([r["embedding"] for r in probes], dtype=np.float64).reshape(-1, DIM)
-    norms = np.linalg.norm(mat, axis=1, keepdims=True)
-    mat = mat / np.where(norms == 0, 1, norms)
-    if centers is not None:
-        # Probes in the order of the cells that they visit, and where each cell's probes begin.
-        visited = _closest(mat, centers, visits).ravel()
-        by_cell = np.argsort(visited, kind="stable")
-        begins = np.searchsorted(visited[by_cell], np.arange(len(centers) + 1))
-        guests = by_cell // visits
-
-    def meetings(emb: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    mat = _unit(np.array([r["embedding"] for r in probes], dtype=np.float64).reshape(-1, DIM))
+
+    def meetings(pdf: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(rows of the batch, probes) that are to be compared."""
-        if centers is None:
-            yield np.arange(len(emb)), np.arange(len(ids))
+        if guests is None:
+            yield np.arange(len(pdf)), np.arange(len(ids))
             return
-        cell = _closest(emb, centers, 1)[:, 0]
+        cell = pdf["cell"].to_numpy()
         order = np.argsort(cell, kind="stable")
         for rows in np.split(order, np.flatnonzero(np.diff(cell[order])) + 1):
-            c = cell[rows[0]]
-            yield rows, guests[begins[c]:begins[c + 1]]
+            yield rows, guests[cell[rows[0]]]
 
     def local_top(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         best: pd.DataFrame | None = None
         for pdf in batches:
             if pdf.empty:
                 continue
-            emb = np.stack(pdf["embedding"].to_numpy()).astype(np.float64)
-            emb = emb / np.linalg.norm(emb, axis=1, keepdims=True)
+            emb = _unit(np.stack(pdf["embedding"].to_numpy()).astype(np.float64))
             vid = pdf["vec_id"].to_numpy()
             parts = [] if best is None else [best]
-            for rows, guest in meetings(emb):
+            for rows, guest in meetings(pdf):
                 # A bounded number of probes at a time keeps the score matrix small.
                 for lo in range(0, len(guest), PROBES_AT_ONCE):
                     some = guest[lo:lo + PROBES_AT_ONCE]
@@ -127,32 +117,108 @@ def _local_top(probes: list, k: int, centers: np.ndarray | None, visits: int):
     return local_top
 
 
-def nearest_exact(vectors: DataFrame, probes: DataFrame, k: int = 10, block: int = PROBE_BLOCK) -> DataFrame:
-    """For each probe, the ``k`` good vectors of highest cosine (ties: smaller vec_id)."""
-    return _search(vectors, probes, k, block)
+def _best(local: DataFrame, k: int) -> DataFrame:
+    w = Window.partitionBy("probe_id").orderBy(F.col("cosine").desc(), F.col("vec_id"))
+    return (local.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+            .select("probe_id", "rank", "vec_id", "cosine"))
 
 
-def _search(vectors: DataFrame, probes: DataFrame, k: int, block: int, centers: np.ndarray | None = None,
-            visits: int = 1) -> DataFrame:
-    """Top ``k`` of all vectors for each probe, or of those in its closest cells (:func:`_local_top`).
+def _in_blocks(probes: DataFrame, block: int, search: Callable[[list], DataFrame]) -> DataFrame:
+    """The local results of ``search`` for all probes, taken in blocks of about ``block`` rows.
 
-    Probes are taken in blocks of about ``block`` rows, each of which passes over the vectors
-    once; with more than one block the local results are written as they are found.
+    With more than one block the results are written as they are found.
     """
-    spark, cand = vectors.sparkSession, vectors.select("vec_id", "embedding")
+    spark, rows = probes.sparkSession, probes.select("probe_id", "embedding")
     blocks = max(1, -(-probes.count() // block))
-    rows = probes.select("probe_id", "embedding")
     if blocks == 1:
-        local = cand.mapInPandas(_local_top(rows.collect(), k, centers, visits), TOPK_SCHEMA)
-    else:
-        out = work_dir(spark, "nearest_exact")
-        for b in range(blocks):
-            own = rows.where(F.pmod(F.xxhash64("probe_id"), F.lit(blocks)) == b).collect()
-            cand.mapInPandas(_local_top(own, k, centers, visits), TOPK_SCHEMA).write.parquet(f"{out}/block={b}")
-        local = spark.read.schema(TOPK_SCHEMA).parquet(*(f"{out}/block={b}" for b in range(blocks)))
-    w = Window.partitionBy("probe_id").orderBy(F.col("cosine").desc(), F.col("vec_id"))
-    return (local.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select("probe_id", "rank", "vec_id", "cosine"))
+        return search(rows.collect())
+    out = work_dir(spark, "nearest")
+    for b in range(blocks):
+        own = rows.where(F.pmod(F.xxhash64("probe_id"), F.lit(blocks)) == b).collect()
+        search(own).write.parquet(f"{out}/block={b}")
+    return spark.read.schema(TOPK_SCHEMA).parquet(*(f"{out}/block={b}" for b in range(blocks)))
+
+
+def nearest_exact(vectors: DataFrame, probes: DataFrame, k: int = 10, block: int = PROBE_BLOCK) -> DataFrame:
+    """For each probe, the ``k`` good vectors of highest cosine (ties: smaller vec_id).
+
+    Every block of probes passes over the vectors once.
+    """
+    cand = vectors.select("vec_id", "embedding")
+    return _best(_in_blocks(probes, block, lambda own: cand.mapInPandas(_local_top(own, k), TOPK_SCHEMA)), k)
+
+
+@dataclass(frozen=True)
+class InvertedFile:
+    """Vectors stored by the k-means cell that they lie in, to be searched any number of times."""
+
+    path: str
+    #: Unit centroid and number of vectors of each cell.
+    centers: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def build(cls, vectors: DataFrame, path: str, seed: int = 17, sampled_per_cell: int = 64) -> InvertedFile:
+        """Write all good ``vectors`` (vec_id, embedding) under ``path``.
+
+        There are about sqrt(n)/2 cells.  Their centroids come from Spark ML k-means on a sample of about
+        ``sampled_per_cell`` vectors for each; every vector is filed.
+        """
+        from pyspark.ml.clustering import KMeans
+        from pyspark.ml.functions import array_to_vector
+
+        n = vectors.count()
+        cells, centers = round(math.sqrt(n) / 2), np.ones((1, DIM)) / math.sqrt(DIM)
+        if cells > 1:
+            unit = F.transform("embedding", lambda x: _safe_scale(x, _norm(F.col("embedding"))))
+            sample = vectors.sample(min(1.0, sampled_per_cell * cells / n), seed).select(array_to_vector(unit).alias("_f"))
+            model = KMeans(k=cells, seed=seed, maxIter=20, featuresCol="_f").fit(sample)
+            centers = _unit(np.array(model.clusterCenters(), dtype=np.float64))
+
+        @F.pandas_udf("int")
+        def nearest_cell(embs: pd.Series) -> pd.Series:
+            found = [np.zeros(0, dtype=np.int32)]
+            for lo in range(0, len(embs), PROBES_AT_ONCE):
+                emb = np.stack(embs.iloc[lo:lo + PROBES_AT_ONCE].to_numpy()).astype(np.float64)
+                found.append((emb @ centers.T).argmax(axis=1).astype(np.int32))
+            return pd.Series(np.concatenate(found))
+
+        # Small cells share a task and large ones are split, so no file holds too much.
+        (vectors.select("vec_id", "embedding", nearest_cell("embedding").alias("cell")).hint("rebalance", "cell")
+         .write.partitionBy("cell").parquet(path))
+        sizes = np.zeros(len(centers), dtype=np.int64)
+        for cell, held in vectors.sparkSession.read.schema(_FILED).parquet(path).groupBy("cell").count().collect():
+            sizes[cell] = held
+        return cls(path, centers, sizes)
+
+    def cells_for(self, probes: np.ndarray, k: int, visits: int) -> list[np.ndarray]:
+        """The closest cells of each unit vector: ``visits`` that hold vectors, and more until they hold ``k``."""
+        held = np.flatnonzero(self.sizes)
+        found = []
+        for lo in range(0, len(probes), PROBES_AT_ONCE):
+            order = held[np.argsort(-(probes[lo:lo + PROBES_AT_ONCE] @ self.centers[held].T), axis=1, kind="stable")]
+            enough = (np.cumsum(self.sizes[order], axis=1) < k).sum(axis=1) + 1
+            found += [cells[:max(n, visits)] for cells, n in zip(order, enough.tolist())]
+        return found
+
+    def search(self, probes: DataFrame, k: int = 10, block: int = PROBE_BLOCK, visits: int | None = None) -> DataFrame:
+        """Approximate top ``k`` of all vectors for each probe, ranked by their true cosine.
+
+        A block of probes reads only the cells that one of them visits: by default about twice the root of
+        the number of cells each, a share that shrinks as the collection grows.
+        """
+        spark, visits = probes.sparkSession, visits or math.ceil(2 * math.sqrt(len(self.centers)))
+
+        def visit(own: list) -> DataFrame:
+            unit = _unit(np.array([r["embedding"] for r in own], dtype=np.float64).reshape(-1, DIM))
+            cells = self.cells_for(unit, k, visits)
+            at = np.repeat(np.arange(len(cells)), [len(c) for c in cells])
+            all_cells = np.concatenate([np.zeros(0, dtype=np.int64), *cells])
+            guests = {int(c): at[all_cells == c] for c in np.unique(all_cells)}
+            read = spark.read.schema(_FILED).parquet(self.path).where(F.col("cell").isin(list(guests)))
+            return read.mapInPandas(_local_top(own, k, guests), TOPK_SCHEMA)
+
+        return _best(_in_blocks(probes, block, visit), k)
 
 
 def boxes(directions: np.ndarray, width: float, reach: float):
@@ -181,34 +247,17 @@ def boxes(directions: np.ndarray, width: float, reach: float):
     return keys
 
 
-def _cosine(a: Column, b: Column) -> Column:
+def cosine(a: Column | str, b: Column | str) -> Column:
+    """Cosine of two vector columns; null if one is zero."""
+    a, b = (F.col(c) if isinstance(c, str) else c for c in (a, b))
     # try_divide: predicates may be evaluated before the filter that removes zero vectors.
     return F.try_divide(_dot(a, b), _norm(a) * _norm(b))
 
 
-def nearest_approx(vectors: DataFrame, probes: DataFrame, k: int = 10, seed: int = 17,
-                   sampled_per_cell: int = 64) -> DataFrame:
-    """Approximate top ``k`` per probe from an inverted-file index (k-means cells).
-
-    The number of cells grows with the root of the collection, and a probe is compared only
-    with the vectors of its closest cells, about twice the root of their number: a share that
-    shrinks as the collection grows.  Candidates are ranked by their true cosine.  The
-    centroids come from Spark ML k-means on a sample of about ``sampled_per_cell`` vectors for
-    each cell; every vector is filed.
-    """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
-
-    n = vectors.count()
-    cells = round(math.sqrt(n) / 2)
-    if cells < 2:
-        return nearest_exact(vectors, probes, k)
-    unit = F.transform("embedding", lambda x: _safe_scale(x, _norm(F.col("embedding"))))
-    model = KMeans(k=cells, seed=seed, maxIter=20, featuresCol="_f").fit(
-        vectors.sample(min(1.0, sampled_per_cell * cells / n), seed).select(array_to_vector(unit).alias("_f")))
-    centers = np.array(model.clusterCenters(), dtype=np.float64)
-    centers /= np.linalg.norm(centers, axis=1, keepdims=True)
-    return _search(vectors, probes, k, PROBE_BLOCK, centers, min(len(centers), math.ceil(2 * math.sqrt(cells))))
+def nearest_approx(vectors: DataFrame, probes: DataFrame, k: int = 10) -> DataFrame:
+    """Approximate top ``k`` per probe from an :class:`InvertedFile` made for this search."""
+    path = f"{work_dir(vectors.sparkSession, 'inverted-file')}/cells"
+    return InvertedFile.build(vectors, path).search(probes, k)
 
 
 def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.999, seed: int = 23) -> DataFrame:
@@ -229,7 +278,7 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.999, seed:
                            F.explode(boxes(directions, 4 * reach, r)("embedding")).alias("_box"))
             for s, r in (("a", 0.0), ("b", reach)))
     return (a.join(b, "_box").where(F.col("vec_a") < F.col("vec_b"))
-            .select("vec_a", "vec_b", "doc_a", "doc_b", _cosine(F.col("_a"), F.col("_b")).alias("cosine"))
+            .select("vec_a", "vec_b", "doc_a", "doc_b", cosine(F.col("_a"), F.col("_b")).alias("cosine"))
             .where(F.col("cosine") >= min_cosine))
 
 
@@ -246,7 +295,7 @@ def label_centroids(good: DataFrame) -> DataFrame:
     means = mean_vector(lv, "label")
     cent = means.select("label", F.col("_n").alias("n_vectors"),
                         F.transform("_mean", lambda x: F.try_divide(x, _norm(F.col("_mean")))).alias("_c"))
-    cos = lv.join(cent.select("label", "_c"), "label").select("label", _cosine(F.col("embedding"), F.col("_c")).alias("c"))
+    cos = lv.join(cent.select("label", "_c"), "label").select("label", cosine(F.col("embedding"), F.col("_c")).alias("c"))
     stats = cos.groupBy("label").agg(F.avg("c").alias("mean_cosine"), F.min("c").alias("min_cosine"))
     return cent.join(stats, "label").select(
         "label", "n_vectors", F.transform("_c", lambda x: x.cast("float")).alias("centroid"), "mean_cosine", "min_cosine")

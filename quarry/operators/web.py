@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,6 +13,7 @@ from quarry.functions import html as H
 from quarry.functions.time import MICROS_PER_DAY
 from quarry.functions.urls import canonical_url, url_host
 from quarry.operators import ordered
+from quarry.operators.dedup import all_near_duplicates
 from quarry.session import checkpoint_root
 
 
@@ -179,3 +180,43 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
         if stats["delta"] < tol:
             return ranks.select(F.col("node").alias("host"), "rank")
     raise NotConverged(f"PageRank change still above {tol} after {max_iter} iterations")
+
+
+def _latest_good(fetches: DataFrame) -> DataFrame:
+    """(url, fetch_id): the latest successful fetch with HTML of each canonical URL."""
+    return (_successful(fetches).groupBy(canonical_url("url").alias("url")).agg(F.max(F.struct("fetched_at", "fetch_id")).alias("f"))
+            .where(F.col("url").isNotNull()).select("url", F.col("f.fetch_id").alias("fetch_id")))
+
+
+def mirrored_pages(fetches: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """(url_a, url_b, host_a, host_b, jaccard): current pages on different hosts with nearly the same article."""
+    checkpoint_root(fetches.sparkSession)
+    pages = _latest_good(fetches).withColumn("host", url_host("url")).checkpoint()
+    articles = page_text(fetches.join(pages, "fetch_id", "left_semi"))
+    near, _ = all_near_duplicates(articles.select(F.col("fetch_id").alias("doc_id"), F.col("body_text").alias("text")),
+                                  threshold=threshold)
+    sides = [pages.select(F.col("fetch_id").alias(f"doc_{s}"), F.struct("url", "host").alias(s)) for s in ("a", "b")]
+    pairs = near.join(sides[0], "doc_a").join(sides[1], "doc_b").where("a.host != b.host")
+    first, second = F.least("a", "b"), F.greatest("a", "b")
+    return pairs.select(first["url"].alias("url_a"), second["url"].alias("url_b"), first["host"].alias("host_a"),
+                        second["host"].alias("host_b"), "jaccard")
+
+
+def next_crawl(fetches: DataFrame) -> DataFrame:
+    """What to fetch next: linked pages never fetched (``new``) and pages whose last fetch gave no HTML (``retry``).
+
+    Within a host, pages that more current pages link to come first, then URLs in byte order.
+    """
+    ok = (F.col("status") == 200) & F.col("html").isNotNull()
+    latest = (fetches.groupBy(canonical_url("url").alias("url")).agg(F.max(F.struct("fetched_at", "fetch_id", ok.alias("ok"))).alias("f"))
+              .where(F.col("url").isNotNull()).select("url", F.col("f.fetched_at").alias("last_fetched_at"), F.col("f.ok").alias("ok")))
+    pages = _latest_good(fetches)
+    linked = (links(fetches.join(pages, "fetch_id", "left_semi")).select("fetch_id", F.col("target_url").alias("url")).distinct()
+              .join(pages.select("fetch_id", F.col("url").alias("_page")), "fetch_id").where("url != _page")
+              .groupBy("url").agg(F.count(F.lit(1)).alias("n")))
+    due = (latest.join(linked, "url", "full").where("ok IS NULL OR NOT ok").withColumn("host", url_host("url"))
+           .where(F.col("host").isNotNull()).select(
+               "url", "host", F.when(F.col("ok").isNull(), "new").otherwise("retry").alias("reason"),
+               F.coalesce("n", F.lit(0)).alias("n_linking_pages"), "last_fetched_at"))
+    order = Window.partitionBy("host").orderBy(F.desc("n_linking_pages"), "url")
+    return due.withColumn("position", F.row_number().over(order).cast("bigint"))

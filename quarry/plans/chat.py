@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import chat
 from quarry.plans.tables import load
+from quarry.plans.text import NORMALIZED
 from quarry.session import work_dir
 
 _TURNS = "SELECT DISTINCT * FROM chat_turns"
@@ -101,3 +102,18 @@ FROM c JOIN f USING (conv_id) LEFT JOIN m USING (conv_id) GROUP BY m.model
 
 def chat_stats_by_model(spark: SparkSession, root: str) -> DataFrame:
     return chat.stats_by_model(load(spark, root, "chat_turns"))
+
+
+REPLY_REUSE_SQL = f"""
+WITH p AS ({PROMPT_REPLY_PAIRS_SQL.replace("chat_turns", "help_chats")}),
+t AS (SELECT model, lower({NORMALIZED.replace("text", "prompt")}) AS prompt, lower({NORMALIZED.replace("text", "reply")}) AS reply FROM p),
+r AS (SELECT model, reply, count(*) AS n, count(DISTINCT prompt) > 1 AS reused FROM t GROUP BY 1, 2)
+SELECT model, sum(n)::BIGINT AS n_replies, coalesce(sum(n) FILTER (WHERE reused), 0)::BIGINT AS n_reused,
+       coalesce(sum(n) FILTER (WHERE reused), 0) / sum(n) AS reused_share
+FROM r GROUP BY model
+"""
+
+
+def reply_reuse_by_model(spark: SparkSession, root: str) -> DataFrame:
+    """Per model, the share of replies that it also gave to another prompt."""
+    return chat.reply_reuse(chat.pairs(load(spark, root, "help_chats")))

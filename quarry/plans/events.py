@@ -360,3 +360,18 @@ def refresh_daily_totals(spark: SparkSession, root: str, store: str | None = Non
         own = (F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(start + dt.timedelta(days=1)))
         daily.take_in(spark, store, arrivals.where(own), day)
     return daily.current_totals(spark, store)
+
+
+PAGE_REVENUE_SQL = f"""
+WITH e AS (SELECT * FROM ({_ONE_COPY}) WHERE user_id IS NOT NULL),
+p AS (SELECT p.event_id, p.value, v.page, count(v.page) OVER (PARTITION BY p.event_id) AS n
+      FROM (SELECT * FROM e WHERE event_type = 'purchase' AND value IS NOT NULL) p
+      LEFT JOIN (SELECT * FROM e WHERE event_type = 'view' AND page IS NOT NULL) v
+      ON p.user_id = v.user_id AND v.ts BETWEEN p.ts - INTERVAL 7 DAY AND p.ts)
+SELECT page, count(DISTINCT event_id) AS n_purchases, sum(value / greatest(n, 1)) AS revenue FROM p GROUP BY page
+"""
+
+
+def attribute_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue credited to the pages that buyers viewed in the week before."""
+    return ev.revenue_by_page(load(spark, root, "app_events"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators import customers
 from quarry.plans.tables import load
 from quarry.session import work_dir
 
@@ -97,3 +98,19 @@ def load_sales_mart(spark: SparkSession, root: str, out: str | None = None) -> D
     return written.where("status = 'sales'").select(
         "l_orderkey", "l_linenumber", "order_date", "customer_nation", "supplier_nation", "p_brand", "l_quantity",
         "net_amount")
+
+
+CUSTOMER_SCORES_SQL = """
+WITH c AS (SELECT c_custkey, max(o_orderdate)::DATE AS last_order_date, count(*) AS n_orders,
+                  round(coalesce(sum(o_totalprice::DECIMAL(20, 4)), 0), 2)::DOUBLE AS spent
+           FROM customer JOIN orders ON o_custkey = c_custkey GROUP BY 1)
+SELECT *, 1 + (5 * (rank() OVER (ORDER BY last_order_date NULLS FIRST) - 1) // count(*) OVER ())::INT AS recency_score,
+       1 + (5 * (rank() OVER (ORDER BY n_orders) - 1) // count(*) OVER ())::INT AS frequency_score,
+       1 + (5 * (rank() OVER (ORDER BY spent) - 1) // count(*) OVER ())::INT AS spending_score
+FROM c
+"""
+
+
+def score_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customers scored 1 to 5 by how recently, how often and for how much they ordered."""
+    return customers.scores(load(spark, root, "customer"), load(spark, root, "orders"))

@@ -10,7 +10,7 @@ from quarry.sources.tables import read_table
 # Tables whose rows are whole documents or pages.  A Parquet file of them can hold many
 # megabytes in a single row group, which the scan cannot split, so a small table may arrive
 # as one task while every row needs seconds of text work.
-WIDE_ROW_TABLES = frozenset({"corpus_docs", "crawl_pages", "page_visits"})
+WIDE_ROW_TABLES = frozenset({"corpus_docs", "crawl_pages", "page_visits", "site_crawl"})
 
 
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -11,7 +11,7 @@ from quarry.plans.tables import load
 from quarry.session import work_dir
 
 # DuckDB spelling of the text normalization, in the same order of steps.
-_NORMALIZED = r"""
+NORMALIZED = r"""
 regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(nfc_normalize(
   regexp_replace(regexp_replace(regexp_replace(regexp_replace(text,
     '\r\n?', chr(10), 'g'), '[\x{200B}\x{200C}\x{200D}\x{FEFF}]', '', 'g'), '\t', ' ', 'g'), '[^\P{Cc}\n]', '', 'g')),
@@ -21,7 +21,7 @@ regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(nfc_n
 
 NORMALIZED_TEXT_SQL = f"""
 SELECT doc_id, t AS text, length(t)::INT AS n_chars
-FROM (SELECT doc_id, {_NORMALIZED} AS t FROM corpus_docs WHERE text IS NOT NULL)
+FROM (SELECT doc_id, {NORMALIZED} AS t FROM corpus_docs WHERE text IS NOT NULL)
 """
 
 
@@ -32,7 +32,7 @@ def normalize_text(spark: SparkSession, root: str) -> DataFrame:
 QUALITY_SIGNALS_SQL = f"""
 WITH d AS (SELECT doc_id, lower(trim(lang)) AS lang, t,
                   list_filter(regexp_split_to_array(t, '\\s+'), lambda x: x <> '') AS w
-           FROM (SELECT doc_id, lang, {_NORMALIZED} AS t FROM corpus_docs WHERE text IS NOT NULL)),
+           FROM (SELECT doc_id, lang, {NORMALIZED} AS t FROM corpus_docs WHERE text IS NOT NULL)),
 s AS (SELECT doc_id, lang, len(w)::INT AS n_words,
              CASE WHEN len(w) > 0 THEN list_sum(list_transform(w, lambda x: length(x))) / len(w) END AS mean_word_len,
              CASE WHEN len(w) > 0 THEN (length(t) - length(replace(t, '#', ''))
@@ -60,7 +60,7 @@ def quality_signals(spark: SparkSession, root: str) -> DataFrame:
 REPETITION_SIGNALS_SQL = f"""
 WITH d AS (SELECT doc_id, list_filter(string_split(t, chr(10)), lambda x: x <> '') AS l,
                   list_filter(regexp_split_to_array(t, '\\s+'), lambda x: x <> '') AS w
-           FROM (SELECT doc_id, {_NORMALIZED} AS t FROM corpus_docs WHERE text IS NOT NULL)),
+           FROM (SELECT doc_id, {NORMALIZED} AS t FROM corpus_docs WHERE text IS NOT NULL)),
 g AS (SELECT doc_id, l, CASE WHEN len(w) >= 5 THEN list_transform(range(1, len(w) - 3),
              lambda i: array_to_string(w[i:i + 4], ' ')) ELSE [] END AS g FROM d)
 SELECT doc_id, len(l)::INT AS n_lines,
@@ -88,7 +88,7 @@ def dedup_exact(spark: SparkSession, root: str) -> DataFrame:
 
 
 COMMON_LINES_REMOVED_SQL = f"""
-WITH d AS (SELECT doc_id, {_NORMALIZED} AS t FROM corpus_docs WHERE text IS NOT NULL),
+WITH d AS (SELECT doc_id, {NORMALIZED} AS t FROM corpus_docs WHERE text IS NOT NULL),
 c AS (SELECT line FROM (SELECT DISTINCT t, unnest(string_split(t, chr(10))) AS line FROM (SELECT DISTINCT t FROM d))
       WHERE line <> '' GROUP BY line HAVING count(*) >= 5),
 l AS (SELECT doc_id, unnest(string_split(t, chr(10))) AS line, unnest(range(len(string_split(t, chr(10))))) AS pos FROM d)
@@ -214,15 +214,15 @@ def rank_within(spark: SparkSession, root: str) -> DataFrame:
     return tx.rank_within(load(spark, root, "corpus_docs"))
 
 
-_SHINGLES = f"""
+SHINGLES = f"""
 WITH d AS (SELECT doc_id, list_filter(regexp_split_to_array(lower(t), '\\s+'), lambda x: x <> '') AS w
-           FROM (SELECT doc_id, {_NORMALIZED} AS t FROM corpus_docs WHERE text IS NOT NULL))
+           FROM (SELECT doc_id, {NORMALIZED} AS t FROM corpus_docs WHERE text IS NOT NULL))
 SELECT DISTINCT doc_id, unnest(list_transform(range(1, len(w) - 3), lambda i: array_to_string(w[i:i + 4], ' '))) AS sh
 FROM d WHERE len(w) >= 5
 """
 
 NEAR_DUPLICATES_SQL = f"""
-WITH s AS ({_SHINGLES}),
+WITH s AS ({SHINGLES}),
 n AS (SELECT doc_id, count(*) AS c FROM s GROUP BY 1),
 i AS (SELECT a.doc_id AS da, b.doc_id AS db, count(*) AS inter FROM s a JOIN s b ON a.sh = b.sh AND a.doc_id < b.doc_id
       GROUP BY 1, 2)

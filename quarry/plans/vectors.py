@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import learn
+from quarry.operators import agreement, learn
 from quarry.operators import vectors as vx
 from quarry.plans.tables import load
+from quarry.plans.text import SHINGLES
 from quarry.session import work_dir
 
 _GOOD = """(SELECT *, sqrt(list_sum(list_transform(embedding, lambda x: x::DOUBLE * x::DOUBLE))) AS norm
@@ -102,3 +103,27 @@ def classify_vectors(spark: SparkSession, root: str) -> DataFrame:
     spark.createDataFrame([("held_out_accuracy", float(acc))], "metric string, value double") \
         .write.parquet(f"{work_dir(spark, 'topic_model')}/metrics")
     return pred
+
+
+NEAR_IN_ONE_WAY_SQL = f"""
+WITH s AS ({SHINGLES}),
+g AS {_GOOD_VECTORS.replace("doc_vectors", "text_vectors")},
+v AS (SELECT * FROM g WHERE doc_id IN (SELECT doc_id FROM s)),
+n AS (SELECT doc_id, count(*) AS c FROM s GROUP BY 1),
+i AS (SELECT a.doc_id AS da, b.doc_id AS db, count(*) AS inter FROM s a JOIN s b ON a.sh = b.sh AND a.doc_id < b.doc_id
+      GROUP BY 1, 2),
+c AS (SELECT a.doc_id AS da, b.doc_id AS db,
+             max(list_dot_product(a.embedding::DOUBLE[], b.embedding::DOUBLE[]) / (a.norm * b.norm)) AS cosine
+      FROM v a JOIN v b ON a.doc_id < b.doc_id GROUP BY 1, 2),
+j AS (SELECT da, db, coalesce(inter / (na.c + nb.c - inter), 0) AS jaccard, cosine
+      FROM c JOIN n na ON na.doc_id = da JOIN n nb ON nb.doc_id = db LEFT JOIN i USING (da, db))
+SELECT da AS doc_a, db AS doc_b, CASE WHEN jaccard >= 0.8 THEN 'text' ELSE 'vectors' END AS near_by, jaccard, cosine
+FROM j WHERE (jaccard >= 0.8) <> (cosine >= 0.999)
+"""
+
+
+def near_duplicate_vectors_by_document(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of documents that their texts call near duplicates and their vectors do not, or the reverse."""
+    vectors = load(spark, root, "text_vectors")
+    good = vectors.where(vx.vector_problem(F.col("embedding")).isNull() & F.col("doc_id").isNotNull())
+    return agreement.near_in_one_way(load(spark, root, "corpus_docs"), good)

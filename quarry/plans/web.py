@@ -89,3 +89,13 @@ def crawl_content_changes(spark: SparkSession, root: str) -> DataFrame:
     texts = web.article_texts(load(spark, root, "page_visits"))
     texts.write.parquet(out)
     return web.content_changes(spark.read.schema(texts.schema).parquet(out))
+
+
+def near_duplicate_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Mirrors: pairs of current pages on different hosts whose articles are nearly the same."""
+    return web.mirrored_pages(load(spark, root, "site_crawl"))
+
+
+def plan_next_crawl(spark: SparkSession, root: str) -> DataFrame:
+    """New and failed pages to fetch next, in order for each host."""
+    return web.next_crawl(load(spark, root, "crawl_pages"))

@@ -59,6 +59,15 @@ SCHEMAS: dict[str, T.StructType] = {
         "conv_id bigint, turn int, role string, text string, created_at timestamp, model string"),
     "support_chats": _schema(
         "conv_id bigint, turn int, role string, text string, created_at timestamp, model string"),
+    "help_chats": _schema(
+        "conv_id bigint, turn int, role string, text string, created_at timestamp, model string"),
+    # Vectors made from the documents' texts.
+    "text_vectors": _schema(
+        "vec_id bigint, doc_id bigint, model string, label int, embedding array<float>"),
+    # Fetches of articles that several sites may carry.
+    "site_crawl": _schema(
+        "fetch_id bigint, url string, fetched_at timestamp, status int, content_type string, "
+        "crawl_batch string, html string"),
     "eval_items": _schema("item_id bigint, suite string, text string"),
     "text_queries": _schema("query_id bigint, text string"),
     "probe_vectors": _schema("probe_id bigint, embedding array<float>"),

@@ -49,12 +49,12 @@ def append_first_arrivals(spark: SparkSession, path: str, copy_days: int = 2) ->
     plus one day for a batch that straddles midnight.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        first = first_arrivals(batch.select(*EVENT_COLUMNS)).withColumn("arrival_date", utc_date("received_at"))
-        first = first.persist()
+        cached = first_arrivals(batch.select(*EVENT_COLUMNS)).withColumn("arrival_date", utc_date("received_at")).persist()
         try:
-            low = first.agg(F.min("arrival_date")).first()[0]
+            low = cached.agg(F.min("arrival_date")).first()[0]
             if low is None:
                 return
+            first = cached
             if path_exists(spark, path):
                 since = low - dt.timedelta(days=copy_days)
                 stored = (spark.read.schema(ARRIVALS_SCHEMA).parquet(path)
@@ -62,7 +62,7 @@ def append_first_arrivals(spark: SparkSession, path: str, copy_days: int = 2) ->
                 first = first.join(stored, "event_id", "left_anti")
             first.write.mode("append").partitionBy("arrival_date").parquet(path)
         finally:
-            first.unpersist()
+            cached.unpersist()
     return write
 
 

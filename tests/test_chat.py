@@ -15,6 +15,7 @@ CASES = {
     "validate_conversations": (chat.validate_conversations, chat.CONVERSATION_FLAGS_SQL),
     "conversation_pairs": (chat.conversation_pairs, chat.PROMPT_REPLY_PAIRS_SQL),
     "build_chat_dataset": (chat.build_chat_dataset, chat.CHAT_DATASET_SQL),
+    "reply_reuse_by_model": (chat.reply_reuse_by_model, chat.REPLY_REUSE_SQL),
     "chat_stats_by_model": (chat.chat_stats_by_model, chat.MODEL_STATS_SQL),
 }
 

@@ -1,7 +1,11 @@
 """Event jobs against their reference SQL, on regular and on odd (nulls, copies) tables."""
 
+import datetime as dt
+
 import pytest
 
+from quarry.operators import events as ops
+from quarry.operators import ordered
 from quarry.plans import events, star
 from quarry.session import work_dir
 from tests.oracle import compare, data_dir, duck
@@ -28,6 +32,8 @@ CASES = {
     "running_metrics": (events.running_metrics, events.RUNNING_PURCHASE_METRICS_SQL),
     "check_constraints": (events.check_constraints, events.CONSTRAINT_VIOLATIONS_SQL),
     "items_bought_together": (events.items_bought_together, events.BOUGHT_TOGETHER_SQL),
+    "attribute_revenue": (events.attribute_revenue, events.PAGE_REVENUE_SQL),
+    "score_customers": (star.score_customers, star.CUSTOMER_SCORES_SQL),
     "load_sales_mart": (star.load_sales_mart, star.SALES_MART_SQL),
     "approx_heavy_skus": (events.approx_heavy_skus, events.HEAVY_SKUS_SQL),
 }
@@ -90,3 +96,28 @@ def test_set_aside_lines_name_what_they_lack(spark):
     got = star.sales_lines(lines, orders, customer, supplier, part, nation).orderBy("l_orderkey").collect()
     assert [r["missing"] for r in got] == [[], ["customer", "supplier"], ["order", "part"]]
     assert (got[0]["net_amount"], got[0]["customer_nation"], got[0]["supplier_nation"]) == (5.0, "N", None)
+
+
+def test_quantiles_of_one_hot_type_use_many_tasks(spark):
+    """Values of one type are dealt over range partitions; only those with a wanted rank are sorted."""
+    small = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(small, "false")
+    counts = spark.range(10_000).selectExpr("'view' AS kind", "cast(id * 7 % 10000 AS double) AS v", "1 AS n")
+    rows = ordered.running_counts(counts, ["kind"], "v", "n")
+    assert {(r.v, r._below, r._total) for r in rows.collect()} == {(float(i), i, 10_000) for i in range(10_000)}
+    near = ordered.running_counts(counts, ["kind"], "v", "n", ranks=[0.5])
+    assert 1 < near.count() < 6_000
+    spark.conf.unset(small)
+
+
+def test_credit_of_a_page_seen_twice(spark, tmp_path):
+    """Made-up events: a purchase with views on both edges of the week, one without any, and a refund."""
+    at = dt.datetime(2026, 3, 20, 12)
+    rows = [(1, at, "purchase", None, 90.0), (2, at - dt.timedelta(7), "view", "/a", None), (3, at, "view", "/a", None),
+            (4, at - dt.timedelta(3), "view", "/b", None), (5, at - dt.timedelta(7, 0, 1), "view", "/c", None),
+            (6, at - dt.timedelta(20), "purchase", None, 5.0), (7, at + dt.timedelta(1), " Purchase", None, -20.0)]
+    df = spark.createDataFrame([(i, t, t, 9, kind, page, value, None) for i, t, kind, page, value in rows],
+                               "event_id bigint, ts timestamp, received_at timestamp, user_id bigint, event_type string, "
+                               "page string, value double, props string")
+    got = {r.page: (r.n_purchases, r.revenue) for r in ops.revenue_by_page(df).collect()}
+    assert got == {"/a": (2, 50.0), "/b": (2, 20.0), None: (1, 5.0)}

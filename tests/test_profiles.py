@@ -55,3 +55,21 @@ def test_erasure_leaves_all_other_rows_and_nothing_to_erase(spark):
         before = read_table(spark, root, name)
         kept = before.where(F.col("user_id").isNull() | ~F.col("user_id").isin(gone))
         assert rows_of_spark(read_table(spark, out, name)) == rows_of_spark(kept)
+
+
+def test_a_batch_rewrites_only_the_buckets_of_its_users(spark, tmp_path):
+    """Made-up profiles: ten users change, one of them is deleted and was alone in its bucket."""
+    root = data_dir("odd")
+    base = read_table(spark, root, "user_profiles").dropDuplicates(["user_id"])
+    table = str(tmp_path / "profiles")
+    profile_store.create(spark, table, base, rows_per_bucket=1)
+    before = profile_store.current_versions(spark, table)
+    users = [r.user_id for r in base.orderBy("user_id").limit(10).collect()]
+    rows = [(i, u, "delete" if i == 0 else "update", "US", "pro") for i, u in enumerate(users)]
+    changes = spark.createDataFrame(rows, "change_id bigint, user_id bigint, op string, country string, plan string").selectExpr(
+        "change_id", "user_id", "op", "timestamp'2030-01-01' AS changed_at", "country", "plan", "cast(null AS string) AS email")
+    assert profile_store.merge(spark, table, changes) == 10
+    after = profile_store.current_versions(spark, table)
+    assert 0 < sum(after[b] != before.get(b) for b in after) <= 10 < len(after)
+    got = {r.user_id: r.plan for r in profile_store.current(spark, table).collect()}
+    assert got == {r.user_id: "pro" if r.user_id in users else r.plan for r in base.collect() if r.user_id != users[0]}

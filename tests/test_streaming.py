@@ -155,3 +155,9 @@ def test_distinct_users_estimate_holds_on_a_full_scale_table(spark):
     exact = dict(c.execute(f"SELECT hour_start::TIMESTAMP, n_users FROM ({st.EXACT_HOURLY_USERS_SQL})").fetchall())
     assert set(est) == set(exact)
     assert all(abs(est[h] - n) <= 0.05 * n for h, n in exact.items())
+
+
+def test_no_cached_rows_are_left_after_batches(spark, split_root):
+    spark.catalog.clearCache()
+    st.stream_dedup(spark, split_root, files_per_batch=1).count()
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == 0

@@ -16,6 +16,7 @@ CASES = {
     "ingest_vectors": (vectors.ingest_vectors, vectors.CLEAN_VECTORS_SQL),
     "nearest_exact": (vectors.nearest_exact, vectors.NEAREST_TOP10_SQL),
     "vector_near_duplicates": (vectors.vector_near_duplicates, vectors.VECTOR_NEAR_DUPLICATES_SQL),
+    "near_duplicate_vectors_by_document": (vectors.near_duplicate_vectors_by_document, vectors.NEAR_IN_ONE_WAY_SQL),
     "label_centroids": (vectors.label_centroids, vectors.LABEL_CENTROIDS_SQL),
     "label_consensus": (learn.label_consensus, learn.LABEL_CONSENSUS_SQL),
 }
@@ -51,6 +52,26 @@ def test_approximate_search_recall(spark, scale):
     assert approx.groupBy("probe_id", "vec_id").count().where("count > 1").count() == 0
 
 
+def test_every_probe_gets_all_its_rows(spark, tmp_path):
+    """Made-up vectors: most in one direction and a few outliers, whose cells hold less than a probe asks for."""
+    rng = np.random.default_rng(1)
+    rows = rng.normal(size=(300, 64)) * 0.02 + np.eye(64)[0]
+    rows[:8] = -np.eye(64)[1:9]
+    table = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id bigint, embedding array<float>")
+    probes = spark.createDataFrame([(i, (-np.eye(64)[i]).tolist()) for i in range(1, 30)], "probe_id bigint, embedding array<float>")
+    index = V.InvertedFile.build(table, str(tmp_path / "cells"))
+    assert len(index.sizes) > 5 and index.sizes.sum() == 300
+    found = index.search(probes, 10, visits=1)
+    assert found.count() == 290 and found.select("probe_id", "vec_id").distinct().count() == 290
+    assert index.search(probes, 500).count() == 29 * 300
+    # Blocks of probes search the same files, and read only cells that they visit.
+    assert {tuple(r) for r in index.search(probes, 10, block=10, visits=1).collect()} == {tuple(r) for r in found.collect()}
+    read = index.search(spark.createDataFrame([(1, np.eye(64)[0].tolist())], probes.schema), 10, visits=1)
+    assert "PartitionFilters: [isnotnull(cell" in read._jdf.queryExecution().executedPlan().toString()
+    nothing = V.InvertedFile.build(table.limit(0), str(tmp_path / "empty"))
+    assert nothing.search(probes).count() == 0
+
+
 def test_probes_in_blocks_give_the_same_neighbours(spark):
     root = data_dir("odd")
     good, probes = V.validate_vectors(read_table(spark, root, "doc_vectors"))[0], read_table(spark, root, "probe_vectors")

@@ -107,3 +107,32 @@ def test_pagerank_matches_power_iteration(spark):
     assert set(got) == set(hosts)
     assert abs(sum(got.values()) - 1) < 1e-9
     assert max(abs(got[h] - rank[idx[h]]) for h in hosts) < 1e-8
+
+
+FETCH = "fetch_id bigint, url string, fetched_at timestamp, status int, content_type string, crawl_batch string, html string"
+
+
+def fetch(i, url, day, html, status=200):
+    return i, url, dt.datetime(2026, 3, day), status, None, "b", html
+
+
+def test_mirrors_are_current_pages_of_different_hosts(spark):
+    """Made-up pages: a mirror with one changed word, an equal page of the same host, a replaced article, a short one."""
+    words = [f"w{i}" for i in range(100)]
+    article, changed = (f"<p>menu</p><article><p>{' '.join(w)}</p></article>" for w in (words, [*words[:-1], "X"]))
+    rows = [fetch(1, "http://b.example/1", 1, article), fetch(2, "http://a.example/2?utm_x=1", 1, changed.upper().replace("MENU", "other")),
+            fetch(3, "http://b.example/3", 1, article), fetch(4, "http://c.example/4", 1, article),
+            fetch(5, "http://c.example/4#top", 2, "<article>all new words in this one</article>"),
+            fetch(6, "http://c.example/4", 3, None, 500), fetch(7, "http://d.example/", 1, "<article>four words are few</article>")]
+    got = {tuple(r) for r in ops.mirrored_pages(spark.createDataFrame(rows, FETCH)).collect()}
+    assert got == {("http://a.example/2", f"http://b.example/{i}", "a.example", "b.example", 95 / 97) for i in (1, 3)}
+
+
+def test_next_crawl_of_made_up_pages(spark):
+    links = '<a href="/new">1</a><a href="HTTP://A.example/new#x">2</a><a href="http://b.example/gone">3</a><a href="/p">self</a>'
+    rows = [fetch(1, "http://a.example/p", 1, links), fetch(2, "http://a.example/q", 1, '<a href="/new">1</a><a href="/r">r</a>'),
+            fetch(3, "http://b.example/gone", 1, "was here"), fetch(4, "http://b.example/gone/", 2, None, 404),
+            fetch(5, "http://a.example/old", 1, '<a href="/stale">1</a>'), fetch(6, "http://a.example/old", 2, "no links now")]
+    got = {tuple(r) for r in ops.next_crawl(spark.createDataFrame(rows, FETCH)).collect()}
+    assert got == {("http://a.example/new", "a.example", "new", 2, None, 1), ("http://a.example/r", "a.example", "new", 1, None, 2),
+                   ("http://b.example/gone", "b.example", "retry", 1, dt.datetime(2026, 3, 2), 1)}
