@@ -11,8 +11,11 @@ others have the same two weights each, so their part is one product.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,9 +23,13 @@ from pyspark.sql import functions as F
 from quarry.llm.common import text_of, written
 from quarry.session import work_dir
 
-#: Runs of ASCII letters and of all characters beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: What separates terms: terms are runs of ASCII letters and of all characters beyond ASCII.
+BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 MIN_DOCS = 10
+#: Terms of all sources that a task sums up at once (about 50 MB).
+HELD = 1 << 22
+#: Weights, of some terms in all sources, that are compared at once (8 MB).
+WEIGHTS = 1 << 20
 #: A term that no text holds.  It keeps a vocabulary from being empty, which CountVectorizer refuses.
 MARK = "\0"
 _VECTOR = "type: tinyint, size: int, indices: array<int>, values: array<double>"
@@ -55,6 +62,25 @@ SELECT * FROM ranked WHERE part = 'pair' OR rank <= 10
 """
 
 
+def _summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Sums of a task's sparse vectors for each source, handed on before they outgrow ``HELD`` terms."""
+    held: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+    for batch in batches:
+        for source, rows in batch.groupby("source"):
+            index, values = held.get(source, (np.zeros(0, np.int32), np.zeros(0)))
+            index, at = np.unique(np.concatenate([index, *rows["indices"]]), return_inverse=True)
+            held[source] = index, np.bincount(at, np.concatenate([values, *rows["values"]]))
+        if sum(len(index) for index, _ in held.values()) > HELD:
+            yield from _rows(held)
+            held = {}
+    yield from _rows(held)
+
+
+def _rows(held: dict[str, tuple[np.ndarray, np.ndarray]]) -> Iterator[pd.DataFrame]:
+    for source, (index, values) in held.items():
+        yield pd.DataFrame({"source": source, "index": index, "n": values.astype(np.int64)})
+
+
 def term_counts(docs: DataFrame, min_docs: int = MIN_DOCS) -> tuple[DataFrame, DataFrame]:
     """(lang, source, term, n) for the terms in at least ``min_docs`` documents of their language, and
     (lang, n_terms): how many those are.  Null languages and sources are empty strings."""
@@ -65,15 +91,15 @@ def term_counts(docs: DataFrame, min_docs: int = MIN_DOCS) -> tuple[DataFrame, D
     counts, sizes = [], []
     for (lang,) in rows.select("lang").distinct().collect():
         terms = (rows.where(F.col("lang") == lang)
-                 .select("source", F.regexp_extract_all("text", F.lit(f"({TERM})")).alias("terms")))
+                 .select("source", F.array_remove(F.split("text", BETWEEN_TERMS), "").alias("terms")))
         counter = CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(min_docs), vocabSize=(1 << 31) - 1)
         model = counter.fit(terms.select("terms").unionByName(marks))
         out = work_dir(spark, "term-vectors")
         model.transform(terms).select("source", "vector").write.parquet(out)
-        # Read as the plain struct that a vector is stored as, its terms can be counted without Python.
+        # Read as the plain struct that a vector is stored as.
         vectors = spark.read.schema(f"source string, vector struct<{_VECTOR}>").parquet(out)
-        sums = (vectors.select("source", F.explode(F.arrays_zip("vector.indices", "vector.values")).alias("t"))
-                .groupBy("source", F.col("t.indices").alias("index")).agg(F.sum(F.col("t.values").cast("bigint")).alias("n")))
+        sums = (vectors.select("source", "vector.indices", "vector.values").mapInPandas(_summed, "source string, index int, n bigint")
+                .groupBy("source", "index").agg(F.sum("n").alias("n")))
         vocabulary = spark.createDataFrame(list(enumerate(model.vocabulary)), "index int, term string")
         counts.append(sums.join(vocabulary, "index").select(F.lit(lang).alias("lang"), "source", "term", "n"))
         sizes.append((lang, len(model.vocabulary) - 1))
@@ -90,18 +116,44 @@ def _difference(p: str, q: str) -> Column:
     return F.expr(f"(({p} - {q}) * ({p} - {q})) div ({p} + {q})")
 
 
+def _met(lang: str, rest: dict[str, int], sources: pd.Series, weights: pd.Series) -> Iterator[pd.DataFrame]:
+    """What some terms add to each source's difference from all others, by the terms that it has."""
+    place = {source: i for i, source in enumerate(rest)}
+    p = np.tile(np.array(list(rest.values()), dtype=np.int64), (len(sources), 1))
+    has = np.zeros(p.shape, dtype=bool)
+    row = np.repeat(np.arange(len(sources)), sources.map(len))
+    column = np.array([place[s] for of_term in sources for s in of_term], dtype=np.int64)
+    p[row, column], has[row, column] = np.concatenate(weights.to_list()), True
+    for source, i in place.items():
+        own, common = p[has[:, i]], has[has[:, i]]
+        apart = (own - own[:, i:i + 1]) ** 2 // (own + own[:, i:i + 1])
+        yield pd.DataFrame({"lang": lang, "source": source, "item": list(place), "value": apart.sum(axis=0),
+                            "twice": (apart * common).sum(axis=0), "both": common.sum(axis=0)})
+
+
 def _between_sources(weights: DataFrame, groups: DataFrame) -> DataFrame:
     """(lang, source, item, value) for every two sources of a language, both ways.
 
     ``weights`` has the terms that a source has, ``groups`` the weight ``rest`` of those that it lacks.
     """
-    held = weights.groupBy("lang", "term").agg(F.map_from_entries(F.collect_list(F.struct("source", "p"))).alias("held"))
+    rest = {}
+    for lang, source, weight in groups.where("n_terms > 0").select("lang", "source", "rest").orderBy("source").collect():
+        rest.setdefault(lang, {})[source] = weight
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for lang, terms in batch.groupby("lang"):
+                step = max(1, WEIGHTS // len(rest[lang]))
+                for lo in range(0, len(terms), step):
+                    yield from _met(lang, rest[lang], terms["sources"].iloc[lo:lo + step], terms["weights"].iloc[lo:lo + step])
+
+    held = F.collect_list(F.struct("source", "p"))
+    terms = weights.groupBy("lang", "term").agg(held.alias("h")).select("lang", F.col("h.source").alias("sources"), F.col("h.p").alias("weights"))
+    one_way = (terms.mapInPandas(compare, "lang string, source string, item string, value bigint, twice bigint, both bigint")
+               .where("source != item").groupBy("lang", "source", "item")
+               .agg(F.sum("value").alias("value"), F.sum("twice").alias("twice"), F.sum("both").alias("both")))
+    one_way = written(one_way, "compared-sources")
     others = groups.select("lang", F.col("source").alias("item"), F.col("rest").alias("item_rest"), F.col("own").alias("item_own"))
-    met = (held.join(others.drop("item_own"), "lang")
-           .select("lang", "item", "item_rest", F.try_element_at("held", "item").alias("q"), F.explode("held").alias("source", "p"))
-           .where("source != item").withColumn("value", _difference("p", "coalesce(q, item_rest)")))
-    one_way = met.groupBy("lang", "source", "item").agg(
-        F.sum("value").alias("value"), F.sum(F.when(F.col("q").isNotNull(), F.col("value"))).alias("twice"), F.count("q").alias("both"))
     # What the other source alone has comes from the opposite direction; common terms are in both.
     back = one_way.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), "value",
                           F.lit(0).alias("twice"), F.lit(0).alias("both"))
