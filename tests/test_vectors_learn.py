@@ -137,3 +137,14 @@ def test_language_mix_adds_up(spark):
         own = [r for r in rows if r["model"] == model]
         assert {sum(r["n_prompts"] for r in own), sum(r["n_replies"] for r in own)} == {own[0]["n_pairs"]}
         assert all(r["n_differ"] <= r["n_prompts"] for r in own)
+
+
+def test_short_texts_get_their_language(spark):
+    """Excerpts as short as chat turns, by the model that the language mix of conversations uses."""
+    docs = read_table(spark, data_dir("sf0.01"), "corpus_docs")
+    model, _, _ = L.identify_language(docs, learn.LANGUAGES)
+    short = docs.where(F.lower("lang").isin(*learn.LANGUAGES) & F.col("text").rlike(r"^\p{L}[\p{L} ,.]{99}")).select(
+        F.substring("text", 1, 100).alias("text"), F.lower("lang").alias("lang")).dropDuplicates(["text"])
+    found = L.languages_of(model, short.select("text")).join(short, "text")
+    right = found.groupBy("lang").agg(F.avg((F.col("lang") == F.col("language")).cast("int")).alias("share")).collect()
+    assert len(right) == 4 and min(r.share for r in right) >= 0.85
