@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from quarry.functions import text as T
 from quarry.operators.similarity import pairs_by_key, similar_set_links, similar_sets
 from quarry.operators.text import normalized, text_key
-from quarry.session import checkpoint_root
+from quarry.session import stored
 
 
 def shingles(docs: DataFrame, n: int = 5) -> DataFrame:
@@ -103,7 +103,7 @@ def _representatives(keyed: DataFrame, members: DataFrame) -> DataFrame:
     """(doc_id, members): the hashed shingles of the first document with each shingle set."""
     first = members.where(F.col("src") == F.col("dst")).select(F.col("src").alias("doc_id"))
     hashes = F.transform("shingles", lambda s: F.xxhash64(s))
-    return keyed.join(first, "doc_id", "left_semi").select("doc_id", F.array_distinct(hashes).alias("members")).checkpoint()
+    return keyed.join(first, "doc_id", "left_semi").select("doc_id", F.array_distinct(hashes).alias("members")).transform(stored)
 
 
 def duplicate_edges(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -116,7 +116,7 @@ def duplicate_edges(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> Data
     exact_edges = _members(d.select("doc_id", text_key("text").alias("_k")), "_k") \
         .where(F.col("src") != F.col("dst"))
     sh = _keyed_shingles(d, n)
-    members = _members(sh, "_set").checkpoint()
+    members = _members(sh, "_set").transform(stored)
     set_edges = members.where(F.col("src") != F.col("dst"))
     near = similar_set_links(_representatives(sh, members), threshold, connected_components)
     return exact_edges.unionByName(set_edges).unionByName(near.select(F.col("a").alias("src"), F.col("b").alias("dst")))
@@ -126,7 +126,7 @@ def all_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) ->
     """(doc_a, doc_b, jaccard) for all pairs doc_a < doc_b that reach ``threshold``, copies included, and the
     (doc_id, rep, members) shingle sets that they were found in: ``rep`` is the first document with the same set."""
     sh = _keyed_shingles(docs, n)
-    members = _members(sh, "_set").checkpoint()
+    members = _members(sh, "_set").transform(stored)
     sets = _representatives(sh, members)
     copies = members.select(F.col("src").alias("rep"), F.col("dst").alias("doc_id"))
     return _expanded(similar_sets(sets, threshold), copies), copies.join(sets.withColumnRenamed("doc_id", "rep"), "rep")
@@ -138,9 +138,8 @@ def _keyed_shingles(docs: DataFrame, n: int) -> DataFrame:
     Grouping, representative selection and signing each read these rows; the checkpoint in
     the shared folder keeps normalization and shingling to one pass over the corpus.
     """
-    checkpoint_root(docs.sparkSession)
     return (shingles(docs, n).select("doc_id", "shingles")
-            .withColumn("_set", F.sha2(F.array_join(F.array_sort("shingles"), "\u0001"), 256)).checkpoint())
+            .withColumn("_set", F.sha2(F.array_join(F.array_sort("shingles"), "\u0001"), 256)).transform(stored))
 
 
 def _members(rows: DataFrame, key: str) -> DataFrame:
@@ -151,8 +150,7 @@ def _members(rows: DataFrame, key: str) -> DataFrame:
     minima are checkpointed: adaptive execution splits a hot key only where both sides of the
     join are plain shuffles, not where one is an aggregate by the same key.
     """
-    checkpoint_root(rows.sparkSession)
-    rep = rows.groupBy(key).agg(F.min("doc_id").alias("src")).checkpoint()
+    rep = rows.groupBy(key).agg(F.min("doc_id").alias("src")).transform(stored)
     return rows.select(key, "doc_id").join(rep, key).select("src", F.col("doc_id").alias("dst"))
 
 
@@ -163,7 +161,7 @@ def _confirmed_pairs(reps: DataFrame, threshold: float, bands: int, rows: int) -
     banded = sig.select("doc_id", F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda j: F.xxhash64(j, F.slice("_mh", j * rows + 1, rows)))).alias("_band")).distinct()
-    cand = (pairs_by_key(banded.checkpoint(), "_band", "doc_id")
+    cand = (pairs_by_key(banded.transform(stored), "_band", "doc_id")
             .select(F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")).distinct())
     s = reps.select("doc_id", "shingles")
     return (cand.join(s.withColumnRenamed("doc_id", "a").withColumnRenamed("shingles", "sa"), "a")
@@ -184,11 +182,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
     long chains quickly.  Rounds are checkpointed so lineage stays short.
     """
     spark = edges.sparkSession
-    checkpoint_root(spark)
     e = edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")) \
-        .where(F.col("src") != F.col("dst")).distinct().checkpoint()
+        .where(F.col("src") != F.col("dst")).distinct().transform(stored)
     nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    labels = nodes.select("node", F.col("node").alias("label")).transform(stored)
     for _ in range(max_rounds):
         both = e.select(F.col("src").alias("a"), F.col("dst").alias("b")).union(
             e.select(F.col("dst").alias("a"), F.col("src").alias("b")))
@@ -201,7 +198,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
         jumped = (new.alias("n").join(new.alias("l"), F.col("n.label") == F.col("l.node"), "left")
                   .select(F.col("n.node").alias("node"),
                           F.least(F.col("n.label"), F.coalesce(F.col("l.label"), F.col("n.label"))).alias("label")))
-        jumped = jumped.checkpoint()
+        jumped = jumped.transform(stored)
         changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").where(
             F.col("label") != F.col("_old")).limit(1).count()
         labels = jumped

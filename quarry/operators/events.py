@@ -15,7 +15,7 @@ from quarry.functions.events import KNOWN_EVENT_TYPES, clean_text_key, props_col
 from quarry.functions.time import (MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_SECOND, bucket, micros,
                                    monday_of, seconds_between, utc_date, utc_hour)
 from quarry.operators import ordered
-from quarry.session import checkpoint_root
+from quarry.session import stored
 
 EVENT_COLUMNS = ["event_id", "ts", "received_at", "user_id", "event_type", "page", "value", "props"]
 
@@ -490,8 +490,7 @@ def revenue_by_page(events: DataFrame, days: int = 7) -> DataFrame:
     user = Window.partitionBy("user_id", "_slot").orderBy("t")
     bought = dealt(ev, F.col("viewed"), slot + 1).withColumn("n_views", F.count_if("viewed").over(user.rangeBetween(-span, 0)))
     bought = bought.where("NOT viewed AND _copy = 0").select("user_id", "event_id", "t", "value", "n_views")
-    checkpoint_root(events.sparkSession)
-    bought = bought.checkpoint()
+    bought = bought.transform(stored)
     credited = bought.where("n_views > 0").select(
         "user_id", "event_id", "t", F.lit(None).cast("string").alias("page"), (F.col("value") / F.col("n_views")).alias("value"),
         F.lit(False).alias("viewed"))

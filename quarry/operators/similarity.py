@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import checkpoint_root
+from quarry.session import stored
 
 #: Rows of one key that are compared in one place.
 BLOCK = 1000
@@ -121,14 +121,13 @@ def similar_set_links(sets: DataFrame, threshold: float, components) -> DataFram
     the (src, dst) links found into (node, label) rows, and then only pairs between different components
     are sought: a group of a million near copies costs about as much as its members, not as its pairs.
     """
-    checkpoint_root(sets.sparkSession)
-    rows = prefixes(sets, threshold).checkpoint()
-    leaders = rows.groupBy("member").agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
+    rows = prefixes(sets, threshold).transform(stored)
+    leaders = rows.groupBy("member").agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1").transform(stored)
     with_leader = rows.join(leaders, "member").where("doc_id > a").select("a", F.col("doc_id").alias("b")).distinct()
-    near = _confirmed(with_leader, sets, threshold).select("a", "b").checkpoint()
+    near = _confirmed(with_leader, sets, threshold).select("a", "b").transform(stored)
     groups = components(near.select(F.col("a").alias("src"), F.col("b").alias("dst")))
     apart = (rows.join(leaders.select("member"), "member", "left_semi").join(groups, F.col("doc_id") == F.col("node"), "left")
-             .select(*rows.columns, F.coalesce("label", "doc_id").alias("label")).checkpoint())
+             .select(*rows.columns, F.coalesce("label", "doc_id").alias("label")).transform(stored))
     mixed = apart.groupBy("member").agg(F.min("label").alias("l"), F.max("label").alias("m")).where("l < m").select("member")
     met = pairs_by_key(apart.join(mixed, "member", "left_semi"), "member", "doc_id")
     between = met.where((F.col("a.label") != F.col("b.label")) & _may_be_similar(threshold))

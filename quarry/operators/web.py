@@ -14,7 +14,7 @@ from quarry.functions.time import MICROS_PER_DAY
 from quarry.functions.urls import canonical_url, url_host
 from quarry.operators import ordered
 from quarry.operators.dedup import all_near_duplicates
-from quarry.session import checkpoint_root
+from quarry.session import checkpoint_root, stored
 
 
 def canonicalize(fetches: DataFrame) -> DataFrame:
@@ -190,8 +190,7 @@ def _latest_good(fetches: DataFrame) -> DataFrame:
 
 def mirrored_pages(fetches: DataFrame, threshold: float = 0.8) -> DataFrame:
     """(url_a, url_b, host_a, host_b, jaccard): current pages on different hosts with nearly the same article."""
-    checkpoint_root(fetches.sparkSession)
-    pages = _latest_good(fetches).withColumn("host", url_host("url")).checkpoint()
+    pages = _latest_good(fetches).withColumn("host", url_host("url")).transform(stored)
     articles = page_text(fetches.join(pages, "fetch_id", "left_semi"))
     near, _ = all_near_duplicates(articles.select(F.col("fetch_id").alias("doc_id"), F.col("body_text").alias("text")),
                                   threshold=threshold)

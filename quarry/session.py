@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every quarry job relies on: UTC wall clock so that dates and hours are UTC,
 # JSON objects with a repeated key accepted, adaptive execution so that shuffle partition counts and skewed joins are fixed at run time.
@@ -63,3 +63,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/quarry/{job}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once under the shared checkpoint folder and read back.
+
+    Like ``checkpoint()``, this cuts the lineage, but it computes the rows once instead of twice.
+    """
+    path = work_dir(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.profiles import OPS, PROFILE_COLUMNS, distinct_changes, fold_changes
-from quarry.session import checkpoint_root
+from quarry.session import stored
 from quarry.sources.tables import SCHEMAS
 
 ROWS_PER_BUCKET = 100_000
@@ -105,18 +105,17 @@ def current(spark: SparkSession, table_dir: str, buckets: Iterable[int] | None =
 
 def merge(spark: SparkSession, table_dir: str, changes: DataFrame) -> int:
     """Merge a batch of raw change rows; returns how many new changes were applied."""
-    checkpoint_root(spark)
-    batch = distinct_changes(changes).withColumn("bucket", _bucket(spark, table_dir)).checkpoint()
+    batch = distinct_changes(changes).withColumn("bucket", _bucket(spark, table_dir)).transform(stored)
     touched = [r[0] for r in batch.select("bucket").distinct().collect()]
     has_log = _exists(spark, f"{table_dir}/applied")
     if has_log:
         log = _read(spark, f"{table_dir}/applied", "profile_changes").where(F.col("bucket").isin(touched))
         # The batch is appended to the log it is filtered against, so cut its lineage first.
-        batch = batch.join(log.select("change_id"), "change_id", "left_anti").checkpoint()
+        batch = batch.join(log.select("change_id"), "change_id", "left_anti").transform(stored)
     n_new = batch.count()
     if n_new == 0:
         return 0
-    users = batch.where(F.col("op").isin(OPS)).select("user_id", "bucket").distinct().checkpoint()
+    users = batch.where(F.col("op").isin(OPS)).select("user_id", "bucket").distinct().transform(stored)
     touched = [r[0] for r in users.select("bucket").distinct().collect()]
     if touched:
         user_log = (batch.unionByName(log) if has_log else batch).drop("bucket").join(users, "user_id", "left_semi")
