@@ -15,6 +15,7 @@ from quarry.functions.events import KNOWN_EVENT_TYPES, clean_text_key, props_col
 from quarry.functions.time import (MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_SECOND, bucket, micros,
                                    monday_of, seconds_between, utc_date, utc_hour)
 from quarry.operators import ordered
+from quarry.operators.similarity import pairs_by_key
 from quarry.session import stored
 
 EVENT_COLUMNS = ["event_id", "ts", "received_at", "user_id", "event_type", "page", "value", "props"]
@@ -202,14 +203,13 @@ def bought_together(events: DataFrame, k: int = 5) -> DataFrame:
     """For each item the ``k`` other items that most of its buyers also bought (ties: smaller sku).
 
     A user counts once for an item.  Pairs are made in one direction and counted before they
-    are mirrored.
+    are mirrored.  The items of a user who bought very many are paired in blocks, by many tasks.
     """
     buys = (purchases(events).select("user_id", props_columns("props")["sku"].alias("sku"))
-            .where(F.col("sku").isNotNull()).distinct())
+            .where(F.col("sku").isNotNull()).distinct().transform(stored))
     buyers = buys.groupBy("sku").agg(F.count(F.lit(1)).alias("_buyers"))
-    other = buys.select("user_id", F.col("sku").alias("other_sku"))
-    both = (buys.join(other, "user_id").where(F.col("sku") < F.col("other_sku"))
-            .groupBy("sku", "other_sku").agg(F.count(F.lit(1)).alias("n_users")))
+    both = (pairs_by_key(buys, "user_id", "sku")
+            .groupBy(F.least("a.sku", "b.sku").alias("sku"), F.greatest("a.sku", "b.sku").alias("other_sku")).agg(F.count(F.lit(1)).alias("n_users")))
     sides = F.explode(F.array(F.struct(F.col("sku").alias("a"), F.col("other_sku").alias("b")),
                               F.struct(F.col("other_sku").alias("a"), F.col("sku").alias("b"))))
     pairs = both.select(sides.alias("p"), "n_users").select(

@@ -43,7 +43,9 @@ def write_partitioned(spark: SparkSession, root: str, dates: tuple[dt.date, ...]
     events = load(spark, root, "app_events").withColumn("event_date", utc_date("ts"))
     path = f"{work_dir(spark, 'events_by_date')}/events"
     formats.write_partitions(events, path, "event_date")
-    correction = (events.where(F.col("event_date").isin(list(dates)))
+    # The range of ts reaches the scan, which then skips what lies outside the corrected days.
+    since, until = (F.lit(day).cast("timestamp") for day in (min(dates), max(dates) + dt.timedelta(days=1)))
+    correction = (events.where((F.col("ts") >= since) & (F.col("ts") < until) & F.col("event_date").isin(list(dates)))
                   .withColumn("event_type", clean_text_key("event_type")))
     formats.write_partitions(correction, path, "event_date", replace=True)
     schema = T.StructType(SCHEMAS["app_events"].fields + [T.StructField("event_date", T.DateType())])
