@@ -247,6 +247,18 @@ def boxes(directions: np.ndarray, width: float, reach: float):
     return keys
 
 
+def projected(directions: np.ndarray):
+    """A pandas UDF: embedding -> its unit vector's coordinates along the ``directions``."""
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def coordinates(embs: pd.Series) -> pd.Series:
+        if len(embs) == 0:
+            return pd.Series([], dtype=object)
+        return pd.Series(list(_unit(np.stack(embs.to_numpy()).astype(np.float64)) @ directions.T))
+
+    return coordinates
+
+
 def cosine(a: Column | str, b: Column | str) -> Column:
     """Cosine of two vector columns; null if one is zero."""
     a, b = (F.col(c) if isinstance(c, str) else c for c in (a, b))
@@ -273,12 +285,18 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.999, seed:
     reach = math.sqrt(2 - 2 * min_cosine) + 1e-6
     count = max(1, min(DIM, round(math.log2(vectors.count() + 1) / 2.1)))
     directions = np.linalg.qr(np.random.default_rng(seed).standard_normal((DIM, count)))[0].T
-    a, b = (vectors.select(F.col("vec_id").alias(f"vec_{s}"), F.col("doc_id").alias(f"doc_{s}"),
-                           F.col("embedding").alias(f"_{s}"),
+    near = projected(directions)("embedding")
+    a, b = (vectors.select(F.struct("vec_id", near.alias("near")).alias(s),
                            F.explode(boxes(directions, 4 * reach, r)("embedding")).alias("_box"))
             for s, r in (("a", 0.0), ("b", reach)))
-    return (a.join(b, "_box").where(F.col("vec_a") < F.col("vec_b"))
-            .select("vec_a", "vec_b", "doc_a", "doc_b", cosine(F.col("_a"), F.col("_b")).alias("cosine"))
+    apart = F.aggregate(F.zip_with("a.near", "b.near", lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, x: acc + x)
+    # Only projections travel with the boxes; the vectors are fetched for pairs that these leave possible.
+    pairs = (a.join(b, "_box").where((F.col("a.vec_id") < F.col("b.vec_id")) & (apart <= reach * reach))
+             .select(F.col("a.vec_id").alias("vec_a"), F.col("b.vec_id").alias("vec_b")))
+    for side in ("a", "b"):
+        pairs = pairs.join(vectors.select(F.col("vec_id").alias(f"vec_{side}"), F.col("doc_id").alias(f"doc_{side}"),
+                                          F.col("embedding").alias(f"_{side}")), f"vec_{side}")
+    return (pairs.select("vec_a", "vec_b", "doc_a", "doc_b", cosine("_a", "_b").alias("cosine"))
             .where(F.col("cosine") >= min_cosine))
 
 
