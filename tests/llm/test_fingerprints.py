@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from quarry.llm import fingerprints as fp
 
 
@@ -22,7 +24,7 @@ def test_sketches_merge_and_estimate_containment():
     assert abs(len(sketch(long)) / 8 - 40_000 / fp.SCALE) < 300
     # The sketch of two texts together needs only their sketches, also if both are short.
     for a, b in ((short, other), ("a b c d e f", "g h"), ("", "g h"), ("a b", "a b")):
-        both = fp.keep(fp.np.concatenate([fp.shingle_hashes(a), fp.shingle_hashes(b)]))
+        both = fp.keep(np.concatenate([fp.shingle_hashes(a), fp.shingle_hashes(b)]))
         assert fp.merge(sketch(a), sketch(b)) == both.astype(">u8").tobytes()
 
 
