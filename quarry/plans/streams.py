@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.functions.time import utc_hour
+from quarry.functions.time import MICROS_PER_MINUTE, utc_hour
 from quarry.plans.events import _KNOWN, _OBJ, _ONE_COPY, _str_key
 from quarry.plans.profiles import APPLIED_PROFILES_SQL
 from quarry.plans.tables import load
@@ -21,7 +21,7 @@ from quarry.session import prepare, work_dir
 from quarry.sources import profile_store
 from quarry.sources.tables import SCHEMAS
 from quarry.streaming import events as se
-from quarry.streaming import carts, sinks, tables
+from quarry.streaming import carts, sessions, sinks, tables
 from quarry.streaming.sources import table_stream
 
 
@@ -175,19 +175,16 @@ SELECT user_id, min(ts) AS session_start, max(ts) AS last_event_at, count(*) AS
 FROM s GROUP BY user_id, sid
 """
 
-SESSION_VERSIONS = T.StructType([
-    T.StructField("user_id", T.LongType()), T.StructField("session_start", T.TimestampType()),
-    T.StructField("last_event_at", T.TimestampType()), T.StructField("n_events", T.LongType()),
-    T.StructField("live", T.BooleanType())])
-
 
 def stream_sessions(spark: SparkSession, root: str, out: str | None = None,
                     files_per_batch: int | None = None, gap_minutes: int = 30) -> DataFrame:
-    """User sessions closed by more than ``gap_minutes`` without an event, kept in state."""
+    """User sessions closed by more than ``gap_minutes`` without an event."""
     out = _folder(spark, "stream_sessions", out)
-    _run_versioned(spark, se.session_updates(_events(spark, root, files_per_batch), gap_minutes), out, "sessions")
-    latest = sinks.latest_versions(spark, f"{out}/sessions", SESSION_VERSIONS, ["user_id", "session_start"])
-    return latest.where("live").drop("live")
+    events = se.counted(_events(spark, root, files_per_batch), with_user=True).select("user_id", "ts")
+    writer = events.writeStream.foreachBatch(
+        sessions.keep_sessions(spark, f"{out}/sessions", gap_minutes * MICROS_PER_MINUTE))
+    sinks.run_available(writer, f"{out}/_checkpoints/sessions")
+    return sessions.read_sessions(spark, f"{out}/sessions")
 
 
 STREAM_ENRICH_SQL = f"""

@@ -12,30 +12,24 @@ arrives after the state of its event expired is more than two hours late and doe
 Jobs without a lateness bound deduplicate on arrival time instead, with a watermark of one
 day, the promised maximum distance between copies.
 
-Results that keep changing while the input grows (window counts, running totals, open
-sessions) are written in update mode to a versioned log (:mod:`quarry.streaming.sinks`);
-results that never change once emitted (deduplicated rows, joined pairs, enriched rows) go to
-append-only sinks.
+Results that keep changing while the input grows (window counts, running totals) are written
+in update mode to a versioned log (:mod:`quarry.streaming.sinks`); results that never change once
+emitted (deduplicated rows, joined pairs, enriched rows) go to append-only sinks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quarry.functions.events import clean_text_key, props_columns
-from quarry.functions.time import MICROS_PER_HOUR, MICROS_PER_MINUTE, micros
+from quarry.functions.time import MICROS_PER_HOUR, micros
 
 # Counted rows arrive at most this long after their event time.
 LATENESS_MICROS = MICROS_PER_HOUR
 # Event-time watermark delay: the lateness bound plus one hour for clocks ahead of arrival.
-EVENT_WATERMARK = "2 hours"
+EVENT_WATERMARK_HOURS = 2
+EVENT_WATERMARK = f"{EVENT_WATERMARK_HOURS} hours"
 # Arrival-time watermark for deduplication without a lateness bound: copies arrive within a day.
 
 
@@ -172,86 +166,3 @@ def running_user_totals(arrivals: DataFrame) -> DataFrame:
     return rows.groupBy("user_id").agg(
         F.count("*").alias("n_events"), F.count_if(is_purchase).alias("n_purchases"),
         F.sum(F.when(is_purchase, F.col("value"))).alias("revenue"), F.max("ts").alias("last_ts"))
-
-
-# --------------------------------------------------------------------------- sessions
-
-SESSION_STATE = T.StructType([
-    T.StructField("starts", T.ArrayType(T.LongType())),
-    T.StructField("lasts", T.ArrayType(T.LongType())),
-    T.StructField("counts", T.ArrayType(T.LongType())),
-])
-SESSION_UPDATES = T.StructType([
-    T.StructField("user_id", T.LongType()),
-    T.StructField("start_us", T.LongType()),
-    T.StructField("last_us", T.LongType()),
-    T.StructField("n_events", T.LongType()),
-    T.StructField("live", T.BooleanType()),
-])
-
-
-def merge_sessions(starts: np.ndarray, lasts: np.ndarray, counts: np.ndarray,
-                   gap_micros: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Merge session intervals (single events are intervals of length zero).
-
-    Sorted by start, an interval opens a new session when it begins more than ``gap_micros``
-    after the latest end seen so far; exactly ``gap_micros`` continues the session.
-    """
-    order = np.lexsort((lasts, starts))
-    s, e, n = starts[order], lasts[order], counts[order]
-    reach = np.maximum.accumulate(e)
-    new = np.ones(len(s), dtype=bool)
-    new[1:] = s[1:] - reach[:-1] > gap_micros
-    heads = np.flatnonzero(new)
-    return s[heads], np.maximum.reduceat(e, heads), np.add.reduceat(n, heads)
-
-
-def _session_handler(gap_micros: int):
-    def handle(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            # Every open session is final and was emitted when it last changed.
-            state.remove()
-            return
-        times = [b["t"].to_numpy(dtype=np.int64) for b in batches]
-        new = np.concatenate(times) if times else np.empty(0, dtype=np.int64)
-        if state.exists:
-            old_s, old_e, old_n = (np.asarray(x, dtype=np.int64) for x in state.get)
-        else:
-            old_s = old_e = old_n = np.empty(0, dtype=np.int64)
-        s, e, n = merge_sessions(np.concatenate([old_s, new]), np.concatenate([old_e, new]),
-                                 np.concatenate([old_n, np.ones(len(new), dtype=np.int64)]), gap_micros)
-        gone = np.setdiff1d(old_s, s)
-        user = key[0]
-        yield pd.DataFrame({
-            "user_id": np.full(len(s) + len(gone), user, dtype=np.int64),
-            "start_us": np.concatenate([s, gone]),
-            "last_us": np.concatenate([e, np.zeros(len(gone), dtype=np.int64)]),
-            "n_events": np.concatenate([n, np.zeros(len(gone), dtype=np.int64)]),
-            "live": np.concatenate([np.ones(len(s), dtype=bool), np.zeros(len(gone), dtype=bool)]),
-        })
-        # Sessions that no on-time event can reach any more leave the state.
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        keep = e + gap_micros >= watermark_us
-        if not keep.any():
-            state.remove()
-            return
-        state.update((s[keep].tolist(), e[keep].tolist(), n[keep].tolist()))
-        state.setTimeoutTimestamp(int((e[keep].max() + gap_micros) // 1000) + 1)
-    return handle
-
-
-def session_updates(stream: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Versions of each user's sessions as events arrive: live rows and tombstones.
-
-    A session is keyed by (user_id, session start).  When a late event merges two sessions or
-    moves a start earlier, the old key gets a tombstone (``live`` false).  Per user the state
-    holds only sessions that an on-time event could still extend; an event-time timeout drops
-    the rest once the watermark passes their end.
-    """
-    rows = counted(stream, with_user=True).select("user_id", "ts", micros("ts").alias("t"))
-    updates = rows.groupBy("user_id").applyInPandasWithState(
-        _session_handler(gap_minutes * MICROS_PER_MINUTE), SESSION_UPDATES, SESSION_STATE,
-        "update", GroupStateTimeout.EventTimeTimeout)
-    return updates.select(
-        "user_id", F.timestamp_micros("start_us").alias("session_start"),
-        F.timestamp_micros("last_us").alias("last_event_at"), "n_events", "live")

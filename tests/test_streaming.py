@@ -17,6 +17,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quarry.plans import streams as st
+from quarry.streaming import sessions
 from tests.oracle import compare, data_dir
 
 N_FILES = 4
@@ -161,3 +162,13 @@ def test_no_cached_rows_are_left_after_batches(spark, split_root):
     spark.catalog.clearCache()
     st.stream_dedup(spark, split_root, files_per_batch=1).count()
     assert spark.sparkContext._jsc.getPersistentRDDs().size() == 0
+
+
+def test_sessions_merge_at_exactly_the_gap_and_across_slots(spark):
+    minute = 60_000_000
+    # One user pauses for exactly 30 minutes and then a microsecond longer; another has copies of one time.
+    times = [(1, 0), (1, 29 * minute), (1, 59 * minute), (1, 89 * minute + 1), (2, 30 * minute), (2, 30 * minute)]
+    events = spark.createDataFrame(times, "user_id bigint, t bigint").selectExpr("user_id", "timestamp_micros(t) AS ts")
+    found = sessions.merge_intervals(sessions.intervals(events, 30 * minute), 30 * minute)
+    assert {tuple(r) for r in found.select("user_id", "start", "last", "n").collect()} == {
+        (1, 0, 59 * minute, 3), (1, 89 * minute + 1, 89 * minute + 1, 1), (2, 30 * minute, 30 * minute, 2)}
