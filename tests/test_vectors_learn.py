@@ -87,6 +87,19 @@ def test_too_few_different_vectors_for_the_clusters(spark):
         L.consistent_kmeans(df, k=3)
 
 
+def test_settled_vectors_are_not_compared_again(spark):
+    rng = np.random.default_rng(3)
+    # Made-up vectors: two tight groups and a few between them.
+    points = np.concatenate([rng.normal(0, 0.1, (200, 4)), rng.normal(3, 0.1, (200, 4)), rng.normal(1.5, 0.1, (10, 4))])
+    df = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id bigint, embedding array<double>")
+    first, then = np.array([[0.0] * 4, [3.0] * 4]), np.array([[0.2] * 4, [2.9] * 4])
+    sums, counts, moved, compared = L._Placed(df, first).totals(first, then)
+    near = [np.argmin(((points[:, None] - c) ** 2).sum(axis=2), axis=1) for c in (first, then)]
+    assert compared <= 10 and moved == (near[0] != near[1]).sum() > 0
+    assert counts.tolist() == np.bincount(near[1]).tolist()
+    assert np.allclose(sums, [points[near[1] == c].sum(axis=0) for c in (0, 1)])
+
+
 def test_clusters_are_consistent_and_pure(spark):
     root = data_dir("sf0.01")
     clusters = vectors.cluster_vectors(spark, root)
