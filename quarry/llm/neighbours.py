@@ -1,7 +1,8 @@
 """Approximate nearest neighbours over balanced posting lists (after SPANN, Chen et al. 2021).
 
 A bounded sample is split into balanced clusters; their centroids, at most ``MAX_LISTS``, go to
-every task with a neighbour graph that a beam search walks.  Every vector is filed under its
+every task with a neighbour graph.  A beam search walks it from the nearest of its top layer, centroids
+far from each other, as the graph alone does not lead from one group of vectors to the next.  Every vector is filed under its
 nearest centroid and, if it lies near a boundary, under others almost as near.  A query reads
 the lists whose centroids are at most a certain ratio farther than its nearest one; that ratio
 is measured on the sample so that the wanted share of true neighbours is in reach.  Clustered
@@ -27,14 +28,17 @@ from quarry.llm.common import written
 #: Sampled vectors that fit the index, and centroids that every task holds.
 SAMPLE, MAX_LISTS = 40_000, 8192
 LIST_SIZE, PART_SIZE = 1000, 4000
+#: The top layer has a third of the centroids, and at least this many.
+TOP = 1024
 
 
 @dataclass
 class ListIndex:
-    """Centroids, their neighbour graph, the vectors' longest length and the ratio for pruning."""
+    """Centroids, their neighbour graph and top layer, the vectors' longest length and the ratio for pruning."""
 
     centroids: np.ndarray
     graph: np.ndarray
+    top: np.ndarray
     longest: float
     ratio: float = 1.0
     filing_ratio: float = 1.02
@@ -79,9 +83,10 @@ class ListIndex:
             return best, np.sqrt(np.take_along_axis(square, best, axis=1))
         rows = np.arange(len(points))[:, None]
         seen = np.zeros((len(points), n), dtype=bool)
-        best = np.tile(np.linspace(0, n - 1, beam).astype(np.int64), (len(points), 1))
-        seen[rows, best] = True
-        square = np.maximum(own + norms[best] - 2 * np.einsum("pd,pbd->pb", points, self.centroids[best]), 0)
+        square = np.maximum(own + norms[self.top] - 2 * points @ self.centroids[self.top].T, 0)
+        near = np.argpartition(square, beam - 1, axis=1)[:, :beam]
+        best, square = self.top[near], np.take_along_axis(square, near, axis=1)
+        seen[:, self.top] = True
         expanded = np.zeros(best.shape, dtype=bool)
         while not expanded.all():
             at = np.argmin(np.where(expanded, np.inf, square), axis=1)[:, None]
@@ -100,7 +105,7 @@ class ListIndex:
 
     def file(self, points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """For each lifted vector its lists: the nearest, and at a boundary up to three more."""
-        for at, lists in self.search(points, self.filing_ratio, 8):
+        for at, lists in self.search(points, self.filing_ratio, 16):
             yield at, lists[:4]
 
 
@@ -122,6 +127,21 @@ def _balanced_clusters(points: np.ndarray, lists: int, rng: np.random.Generator)
     return np.stack(centroids).astype(np.float32)
 
 
+def link(centroids: np.ndarray, longest: float) -> ListIndex:
+    """An index of centroids: each linked to its 24 nearest, and a top layer chosen farthest first."""
+    lists, norms = len(centroids), (centroids ** 2).sum(axis=1)
+    degree = min(lists, 24)
+    graph = np.concatenate([
+        np.argpartition(norms - 2 * centroids[lo:lo + 512] @ centroids.T, degree - 1, axis=1)[:, :degree]
+        for lo in range(0, lists, 512)])
+    top, gap = [], np.full(lists, np.inf)
+    while len(top) < min(lists, max(TOP, lists // 3)):
+        top.append(int(np.argmax(gap)))
+        gap = np.minimum(gap, ((centroids - centroids[top[-1]]) ** 2).sum(axis=1))
+        gap[top[-1]] = -1
+    return ListIndex(centroids, graph, np.array(top), longest)
+
+
 def fit_index(vectors: DataFrame, k: int, recall: float = 0.97, seed: int = 7) -> ListIndex | None:
     """Fit centroids, graph and pruning ratio on at most about ``SAMPLE`` of the valid vectors.
 
@@ -136,14 +156,9 @@ def fit_index(vectors: DataFrame, k: int, recall: float = 0.97, seed: int = 7) -
     sample = np.array([r[0] for r in vectors.where(chance < SAMPLE / n).select("vector").toLocalIterator()] or
                       [vectors.select("vector").head()[0]], dtype=np.float32)
     lists = min(MAX_LISTS, max(1, n // LIST_SIZE), len(sample))
-    index = ListIndex(np.zeros((1, 1)), np.zeros((1, 1)), longest)
-    points, rng = index.lifted(sample), np.random.default_rng(seed)
-    index.centroids = _balanced_clusters(points, lists, rng)
-    norms = (index.centroids ** 2).sum(axis=1)
-    degree = min(lists, 24)
-    index.graph = np.concatenate([
-        np.argpartition(norms - 2 * index.centroids[lo:lo + 512] @ index.centroids.T, degree - 1, axis=1)[:, :degree]
-        for lo in range(0, lists, 512)])
+    rng = np.random.default_rng(seed)
+    points = ListIndex(*[np.zeros((1, 1))] * 3, longest).lifted(sample)
+    index = link(_balanced_clusters(points, lists, rng), longest)
     if lists > 1:
         filed = [set(l.tolist()) for _, l in sorted(index.file(points), key=lambda x: x[0])]
         needed = []

@@ -272,6 +272,19 @@ def test_nearest_vectors_against_brute_force(spark):
     assert neighbours.nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("groups,lists", [(30, 400), (300, 1500), (30, 4000), (2000, 4000)])
+def test_vectors_are_filed_under_their_nearest_centroid(groups, lists):
+    """Made-up vectors in groups: the graph of centroids must lead from any group to any other."""
+    rng = np.random.default_rng(1)
+    points = rng.normal(0, 1, (groups, 64))[rng.integers(0, groups, 20_000)] + rng.normal(0, 0.25, (20_000, 64))
+    points = points.astype(np.float32)
+    index = neighbours.link(neighbours._balanced_clusters(points, lists, rng), 1.0)
+    some = points[:1000]
+    nearest = np.argmin((index.centroids ** 2).sum(axis=1) - 2 * some @ index.centroids.T, axis=1)
+    assert 16 * index.graph.shape[1] < lists
+    assert np.mean([lists[0] == nearest[at] for at, lists in index.file(some)]) >= 0.95
+
+
 def test_models_on_held_out_documents(spark, nothing):
     found = jobs.document_languages(spark, data_dir("sf0.01"))
     truth = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").select("doc_id", "lang")
