@@ -39,9 +39,12 @@ def normalize_text(text: Column | str) -> Column:
     t = nfc(t)
     t = F.regexp_replace(t, "\\p{Zs}", " ")
     t = F.regexp_replace(t, " {2,}", " ")
-    t = F.regexp_replace(t, "(?md)^ +| +$", "")
-    t = F.regexp_replace(t, "(?d)^\n+|\n+$", "")
-    return F.regexp_replace(t, "\n{3,}", "\n\n")
+    return tidy_blank_lines(F.regexp_replace(t, "(?md)^ +| +$", ""))
+
+
+def tidy_blank_lines(text: Column) -> Column:
+    """No blank lines at either end, and at most one between others."""
+    return F.regexp_replace(F.regexp_replace(text, "(?d)^\n+|\n+$", ""), "\n{3,}", "\n\n")
 
 
 def words(text: Column | str) -> Column:

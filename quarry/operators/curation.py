@@ -50,27 +50,21 @@ def step_report(flags: DataFrame, steps: Sequence[str]) -> DataFrame:
             .withColumn("n_dropped", F.col("n_in") - F.col("n_out")))
 
 
-def cleaned_text_column(text: F.Column) -> F.Column:
-    """normalize -> mask personal data -> mask secrets, as one expression."""
-    t = T.normalize_text(text)
-    t, _ = T.redact(t, [(p, r) for _, p, r in T.PII_PATTERNS])
+def masked(text: F.Column) -> F.Column:
+    """Normalized text with personal data, then secrets masked."""
+    t, _ = T.redact(text, [(p, r) for _, p, r in T.PII_PATTERNS])
     t, _ = T.redact(t, T.SECRET_PATTERNS)
     return t
 
 
-def cleaned_text(docs: DataFrame) -> DataFrame:
-    """normalize -> mask personal data -> mask secrets, for (doc_id, text)."""
-    return docs.where(F.col("text").isNotNull()).select("doc_id", cleaned_text_column(F.col("text")).alias("text"))
-
-
 CLEAN_STEPS = ["exact_dedup", "quality", "decontaminate"]
 CURATE_STEPS = ["exact_dedup", "near_dedup", "quality", "repetition", "decontaminate"]
 
 
 def clean_corpus_flags(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """One row per document with a verdict column per step of :data:`CLEAN_STEPS`."""
-    d = docs.select("doc_id", "source", "lang", "text")
-    flags = _flag(d, _passing(tx.dedup_exact(d), "exact_dedup"), "exact_dedup")
+    """Verdicts for :data:`CLEAN_STEPS`, one row per document; ``text`` is normalized."""
+    d = tx.staged(docs.select("doc_id", "source", "lang", "text"))
+    flags = _flag(d.withColumn("text", F.col(tx.NORMAL_TEXT)).drop(tx.NORMAL_TEXT), _passing(tx.dedup_exact(d), "exact_dedup"), "exact_dedup")
     flags = _flag(flags, tx.quality_signals(d).withColumnRenamed("keep", "quality"), "quality")
     flags = _flag(flags, tx.decontaminate(d, items).withColumn("decontaminate", ~F.col("contaminated")),
                   "decontaminate")
@@ -79,20 +73,20 @@ def clean_corpus_flags(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def curate_corpus_flags(docs: DataFrame, items: DataFrame, max_dup_line_frac: float = 0.3,
                         max_dup_5gram_frac: float = 0.3) -> DataFrame:
-    """Verdicts for :data:`CURATE_STEPS`; ``text`` is the document without boilerplate lines."""
-    d = docs.select("doc_id", "source", "lang", "text")
+    """Verdicts for :data:`CURATE_STEPS`; ``text`` is the normalized document without boilerplate lines."""
+    d = tx.staged(docs.select("doc_id", "source", "lang", "text"))
     clusters = dd.duplicate_clusters(d)
     near_keep = d.join(clusters.where(F.col("cluster_id") != F.col("doc_id")), "doc_id", "left_anti")
     rep = tx.repetition_signals(d).withColumn(
         "repetition", (F.coalesce("dup_line_frac", F.lit(0.0)) <= max_dup_line_frac)
         & (F.coalesce("dup_5gram_frac", F.lit(0.0)) <= max_dup_5gram_frac))
-    flags = _flag(d.drop("text"), _passing(tx.dedup_exact(d), "exact_dedup"), "exact_dedup")
+    flags = _flag(d.select("doc_id", "source", "lang"), _passing(tx.dedup_exact(d), "exact_dedup"), "exact_dedup")
     flags = _flag(flags, _passing(near_keep, "near_dedup"), "near_dedup")
     flags = _flag(flags, tx.quality_signals(d).withColumnRenamed("keep", "quality"), "quality")
     flags = _flag(flags, rep, "repetition")
     flags = _flag(flags, tx.decontaminate(d, items).withColumn("decontaminate", ~F.col("contaminated")),
                   "decontaminate")
-    return flags.join(tx.dedup_lines(d).select("doc_id", "text"), "doc_id", "left")
+    return flags.join(tx.dedup_lines(d).select("doc_id", T.tidy_blank_lines(F.col("text")).alias("text")), "doc_id", "left")
 
 
 def kept_corpus(flags: DataFrame, steps: Sequence[str]) -> DataFrame:
@@ -101,4 +95,4 @@ def kept_corpus(flags: DataFrame, steps: Sequence[str]) -> DataFrame:
     for s in steps:
         alive = alive & F.col(s)
     return flags.where(alive & F.col("text").isNotNull()).select(
-        "doc_id", "source", clean_text_key("lang").alias("lang"), cleaned_text_column(F.col("text")).alias("text"))
+        "doc_id", "source", clean_text_key("lang").alias("lang"), masked(F.col("text")).alias("text"))

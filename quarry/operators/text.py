@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import text as T
 from quarry.functions.events import clean_text_key
-from quarry.session import checkpoint_root
+from quarry.session import checkpoint_root, stored
 
 STOP_WORDS = ["the", "be", "to", "of", "and", "that", "have", "with"]
 
@@ -25,9 +25,19 @@ def text_key(text: Column | str) -> Column:
 
 # --------------------------------------------------------------------------- per document
 
+#: Holds the normalized text beside the original in a corpus stored by :func:`staged`.
+NORMAL_TEXT = "_normal_text"
+
+
+def staged(docs: DataFrame) -> DataFrame:
+    """The documents written once with their normalized text, for jobs of several steps that need it."""
+    return stored(docs.withColumn(NORMAL_TEXT, T.normalize_text("text")))
+
+
 def normalized(docs: DataFrame) -> DataFrame:
-    """Documents with non-null text, text normalized, other columns kept."""
-    return docs.where(F.col("text").isNotNull()).withColumn("text", T.normalize_text("text"))
+    """Documents with non-null text, text normalized (or taken from a staged corpus), other columns kept."""
+    text = F.col(NORMAL_TEXT) if NORMAL_TEXT in docs.columns else T.normalize_text("text")
+    return docs.where(F.col("text").isNotNull()).withColumn("text", text).drop(NORMAL_TEXT)
 
 
 def normalize_documents(docs: DataFrame) -> DataFrame:

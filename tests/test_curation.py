@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from quarry.operators import curation, dedup
+from quarry.operators import curation, dedup, text
 
 
 def words(tag: str, n: int = 60) -> str:
@@ -51,3 +51,12 @@ def test_unsettled_components_fail(spark):
     with pytest.raises(dedup.NotConverged):
         dedup.connected_components(chain, max_rounds=2)
     assert {r.label for r in dedup.connected_components(chain).collect()} == {0}
+
+
+def test_staged_corpus_normalizes_once(spark):
+    docs, _ = tables(spark, [(1, "en", " a\t b\r\n\r\n\r\n\r\nc "), (2, "en", None), (3, "en", "")])
+    stage = text.staged(docs)
+    assert text.normalized(stage).collect() == text.normalized(docs).collect()
+    assert text.normalized(stage).columns == docs.columns
+    plan = text.normalized(stage)._jdf.queryExecution().toString()
+    assert "nfc" not in plan and "regexp_replace" not in plan
