@@ -212,8 +212,9 @@ def bm25_search(docs: DataFrame, queries: DataFrame, k: int = 10, k1: float = 1.
                 max_broadcast_rows: int = 2_000_000) -> DataFrame:
     """Top ``k`` documents per query by BM25 over letter-or-digit tokens.
 
-    Only occurrences of query terms are counted per document; corpus size and mean length are
-    two scalars of one aggregate.  Ties rank the smaller doc_id first.
+    Occurrences of query terms are counted and weighted once per document, whatever the number of
+    queries.  Only documents that can reach a query's top ``k`` are then scored for it.  Ties
+    rank the smaller doc_id first.
     """
     d = docs.where(F.col("text").isNotNull()).select("doc_id", T.tokens("text").alias("_t"))
     stats = d.agg(F.count(F.lit(1)).alias("n"), F.avg(F.size("_t")).alias("avgdl")).first()
@@ -224,16 +225,18 @@ def bm25_search(docs: DataFrame, queries: DataFrame, k: int = 10, k1: float = 1.
     vocab = _bounded_broadcast(q_terms.select("term").distinct(), max_broadcast_rows)
     tf = (d.select("doc_id", F.size("_t").alias("dl"), F.explode("_t").alias("term"))
           .join(vocab, "term", "left_semi")
-          .groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("tf"), F.first("dl").alias("dl")))
+          .groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("tf"), F.first("dl").alias("dl"))).transform(stored)
     df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     idf = F.log(F.lit(1.0) + (F.lit(float(n_docs)) - F.col("df") + 0.5) / (F.col("df") + 0.5))
     norm = F.lit(k1) * (F.lit(1 - b) + F.lit(b) * F.col("dl") / F.lit(float(avgdl)))
     part = F.col("_idf") * F.col("tf") * F.lit(k1 + 1) / (F.col("tf") + norm)
-    scored = (tf.join(df.select("term", idf.alias("_idf")), "term")
-              .join(_bounded_broadcast(q_terms, max_broadcast_rows), "term")
+    weights = tf.join(df.select("term", idf.alias("_idf")), "term").select("doc_id", "term", part.alias("p")).transform(stored)
+    needed = _bounded_broadcast(needed_terms(weights, q_terms, k), max_broadcast_rows)
+    scored = (weights.join(needed, "term").select("query_id", "doc_id").distinct()
+              .join(_bounded_broadcast(q_terms, max_broadcast_rows), "query_id").join(weights, ["doc_id", "term"])
               .groupBy("query_id", "doc_id")
               # Summing in term order makes equal inputs give bit-identical scores, so ties are exact.
-              .agg(F.aggregate(F.array_sort(F.collect_list(F.struct(F.col("term"), part.alias("p")))),
+              .agg(F.aggregate(F.array_sort(F.collect_list(F.struct("term", "p"))),
                                F.lit(0.0), lambda acc, x: acc + x["p"]).alias("score"))
               .where(F.col("score") > 0))
     w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("doc_id"))
@@ -241,6 +244,24 @@ def bm25_search(docs: DataFrame, queries: DataFrame, k: int = 10, k1: float = 1.
             .select("query_id", "rank", "doc_id", "score"))
 
 
+def needed_terms(weights: DataFrame, q_terms: DataFrame, k: int) -> DataFrame:
+    """(query_id, term): the terms of which every top ``k`` document of a query has at least one.
+
+    ``weights`` has the score ``p`` of each term in each document.  If ``k`` documents reach a score by
+    one term alone, others need as much.  A query's weakest terms are left out for as long as
+    their best scores together stay below that (the MaxScore rule, Turtle and Flood 1995).
+    """
+    best = Window.partitionBy("term").orderBy(F.col("p").desc())
+    bounds = (weights.select("term", "p").withColumn("_r", F.row_number().over(best)).where(F.col("_r") <= k)
+              .groupBy("term").agg(F.max("p").alias("most"), F.max(F.when(F.col("_r") == k, F.col("p"))).alias("kth")))
+    query = Window.partitionBy("query_id")
+    weakest_first = query.orderBy("most", "term").rowsBetween(Window.unboundedPreceding, 0)
+    return (q_terms.join(bounds, "term")
+            .withColumn("_least", F.coalesce(F.max("kth").over(query), F.lit(0.0)))
+            .withColumn("_together", F.sum("most").over(weakest_first))
+            .where(F.col("_together") >= F.col("_least") * (1 - 1e-9)).select("query_id", "term"))
+
+
 def unit_hash(seed: int, key: Column | str) -> Column:
     """A repeatable number in [0, 1): the first 15 hex digits of MD5("seed:key") over 16^15."""
     digest = F.md5(F.concat(F.lit(f"{seed}:"), (F.col(key) if isinstance(key, str) else key).cast("string")))
