@@ -161,3 +161,12 @@ def test_short_texts_get_their_language(spark):
     found = L.languages_of(model, short.select("text")).join(short, "text")
     right = found.groupBy("lang").agg(F.avg((F.col("lang") == F.col("language")).cast("int")).alias("share")).collect()
     assert len(right) == 4 and min(r.share for r in right) >= 0.85
+
+
+def test_character_ngrams_stay_out_of_python(spark, capsys):
+    # Made-up texts; the last ones are shorter than an n-gram or hold characters of two UTF-16 units.
+    texts = [" one line\r\nanother ", "\U0001F600a\U0001F600\U0001F600 b", "a\n", "\U0001F600"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", L.character_ngrams("text", 3).alias("grams"))
+    assert {r.text: r.grams for r in rows.collect()} == {t: [t[i:i + 3] for i in range(max(1, len(t) - 2))] for t in texts}
+    rows.explain()
+    assert "EvalPython" not in capsys.readouterr().out
