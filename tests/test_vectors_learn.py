@@ -170,3 +170,14 @@ def test_character_ngrams_stay_out_of_python(spark, capsys):
     assert {r.text: r.grams for r in rows.collect()} == {t: [t[i:i + 3] for i in range(max(1, len(t) - 2))] for t in texts}
     rows.explain()
     assert "EvalPython" not in capsys.readouterr().out
+
+
+def test_languages_of_texts_stay_out_of_python(spark, capsys):
+    # Made-up texts in two languages.
+    docs = spark.createDataFrame([(i, *((f"the house number {i}", "en") if i % 2 else (f"das Haus Nummer {i}", "de"))) for i in range(40)],
+                                 "doc_id long, text string, lang string")
+    model, _, _ = L.identify_language(docs)
+    found = L.languages_of(model, spark.createDataFrame([("the house",), ("das Haus",)], "text string"))
+    assert {r.text: r.language for r in found.collect()} == {"the house": "en", "das Haus": "de"}
+    found.explain()
+    assert "EvalPython" not in capsys.readouterr().out
