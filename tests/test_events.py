@@ -1,6 +1,7 @@
 """Event jobs against their reference SQL, on regular and on odd (nulls, copies) tables."""
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -121,3 +122,18 @@ def test_credit_of_a_page_seen_twice(spark, tmp_path):
                                "page string, value double, props string")
     got = {r.page: (r.n_purchases, r.revenue) for r in ops.revenue_by_page(df).collect()}
     assert got == {"/a": (2, 50.0), "/b": (2, 20.0), None: (1, 5.0)}
+
+
+def test_page_revenue_has_no_window_that_moves_at_both_ends(spark, capsys):
+    # Made-up views and purchases of one user, a week apart at most or just over it.
+    day = 86_400
+    rows = [(1, 0, "view", "a", None), (2, 3 * day, "view", "b", None), (3, 7 * day, "purchase", None, 10.0),
+            (4, 8 * day, "purchase", None, 4.0), (5, 30 * day, "purchase", None, 1.0)]
+    events = spark.createDataFrame(rows, "event_id long, s long, event_type string, page string, value double").selectExpr(
+        "event_id", "timestamp_seconds(s) AS ts", "timestamp_seconds(s) AS received_at", "7L AS user_id", "event_type", "page",
+        "value", "CAST(null AS string) AS props")
+    pages = ops.revenue_by_page(events)
+    assert {(r.page, r.n_purchases, r.revenue) for r in pages.collect()} == {("a", 1, 5.0), ("b", 2, 9.0), (None, 1, 1.0)}
+    pages.explain()
+    frames = re.findall(r"RangeFrame, ([^,]+),", capsys.readouterr().out)
+    assert frames and {f.strip("$()") for f in frames} == {"unboundedpreceding"}
