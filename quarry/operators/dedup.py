@@ -102,8 +102,7 @@ def _expanded(pairs: DataFrame, members: DataFrame) -> DataFrame:
 def _representatives(keyed: DataFrame, members: DataFrame) -> DataFrame:
     """(doc_id, members): the hashed shingles of the first document with each shingle set."""
     first = members.where(F.col("src") == F.col("dst")).select(F.col("src").alias("doc_id"))
-    hashes = F.transform("shingles", lambda s: F.xxhash64(s))
-    return keyed.join(first, "doc_id", "left_semi").select("doc_id", F.array_distinct(hashes).alias("members")).transform(stored)
+    return keyed.join(first, "doc_id", "left_semi").select("doc_id", "members").transform(stored)
 
 
 def duplicate_edges(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -115,7 +114,7 @@ def duplicate_edges(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> Data
     d = docs.where(F.col("text").isNotNull() & (F.col("text") != ""))
     exact_edges = _members(d.select("doc_id", text_key("text").alias("_k")), "_k") \
         .where(F.col("src") != F.col("dst"))
-    sh = _keyed_shingles(d, n)
+    sh = _keyed_shingles(d, n, hashed=True)
     members = _members(sh, "_set").transform(stored)
     set_edges = members.where(F.col("src") != F.col("dst"))
     near = similar_set_links(_representatives(sh, members), threshold, connected_components)
@@ -125,21 +124,25 @@ def duplicate_edges(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> Data
 def all_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> tuple[DataFrame, DataFrame]:
     """(doc_a, doc_b, jaccard) for all pairs doc_a < doc_b that reach ``threshold``, copies included, and the
     (doc_id, rep, members) shingle sets that they were found in: ``rep`` is the first document with the same set."""
-    sh = _keyed_shingles(docs, n)
+    sh = _keyed_shingles(docs, n, hashed=True)
     members = _members(sh, "_set").transform(stored)
     sets = _representatives(sh, members)
     copies = members.select(F.col("src").alias("rep"), F.col("dst").alias("doc_id"))
     return _expanded(similar_sets(sets, threshold), copies), copies.join(sets.withColumnRenamed("doc_id", "rep"), "rep")
 
 
-def _keyed_shingles(docs: DataFrame, n: int) -> DataFrame:
+def _keyed_shingles(docs: DataFrame, n: int, hashed: bool = False) -> DataFrame:
     """(doc_id, shingles, _set) with a digest of the shingle set, checkpointed once.
 
+    With ``hashed`` there are ``members``, the shingles' 64-bit hashes, in place of the shingles, which
+    repeat each word ``n`` times.
+
     Grouping, representative selection and signing each read these rows; the checkpoint in
     the shared folder keeps normalization and shingling to one pass over the corpus.
     """
-    return (shingles(docs, n).select("doc_id", "shingles")
-            .withColumn("_set", F.sha2(F.array_join(F.array_sort("shingles"), "\u0001"), 256)).transform(stored))
+    kept = F.array_distinct(F.transform("shingles", lambda s: F.xxhash64(s))).alias("members") if hashed else F.col("shingles")
+    return (shingles(docs, n)
+            .select("doc_id", kept, F.sha2(F.array_join(F.array_sort("shingles"), "\u0001"), 256).alias("_set")).transform(stored))
 
 
 def _members(rows: DataFrame, key: str) -> DataFrame:
