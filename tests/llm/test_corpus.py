@@ -10,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
@@ -272,6 +273,33 @@ def test_nearest_vectors_against_brute_force(spark):
     assert neighbours.nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_lists_return_only_vectors_that_can_be_among_the_nearest():
+    """Made-up vectors in two lists; 40 copies of one vector count as k + 1, and a query is not its own neighbour."""
+    rng = np.random.default_rng(3)
+    vectors = np.concatenate([rng.normal(size=(500, 8)), np.ones((40, 8))]).astype(np.float32)
+    ids, queries = np.arange(540)[::-1], vectors[[0, 520]]
+    stored = pa.table({"vec_id": ids, "vector": list(vectors), "list": np.arange(540) % 2})
+    scores = queries.astype(np.float64) @ vectors.T
+    scores[[0, 1], [0, 520]] = -np.inf
+    least = np.array([np.sort(scores[0])[-3], 8.0])
+    asking = pa.table({"query_id": ids[[0, 520]], "vector": list(queries), "least": least, "lists": [[0, 1], [0, 1]]})
+    found = neighbours._scan(5)(stored, asking).to_pylist()
+    expected = [(539, int(ids[i])) for i in np.argsort(-scores[0])[:3]]
+    high = sorted(int(ids[i]) for i in np.flatnonzero(scores[1] > 8.0))
+    assert [(r["query_id"], r["vec_id"]) for r in found][:3] == expected
+    rest = [r["vec_id"] for r in found[3:]]
+    assert len(rest) == 5 and sorted(rest) == sorted([*high, *range(40)][:5])
+
+
+def test_every_query_finds_k_vectors(spark):
+    """A query reads few lists of made-up groups of 15, yet there are always k neighbours."""
+    rng = np.random.default_rng(4)
+    vectors = np.repeat(rng.normal(size=(400, 16)), 15, axis=0) + rng.normal(0, 0.01, (6000, 16))
+    table = spark.createDataFrame(enumerate(vectors.tolist()), "vec_id bigint, embedding array<float>")
+    found = neighbours.nearest(table, table.where("vec_id % 20 = 0"), 40)
+    assert {r[1] for r in found.groupBy("query_id").count().collect()} == {40} and found.count() == 300 * 40
+
+
 @pytest.mark.parametrize("groups,lists", [(30, 400), (300, 1500), (30, 4000), (2000, 4000)])
 def test_vectors_are_filed_under_their_nearest_centroid(groups, lists):
     """Made-up vectors in groups: the graph of centroids must lead from any group to any other."""
