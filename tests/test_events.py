@@ -6,7 +6,7 @@ import re
 import pytest
 
 from quarry.operators import events as ops
-from quarry.operators import ordered
+from quarry.operators import daily, ordered
 from quarry.plans import events, star
 from quarry.session import work_dir
 from tests.oracle import compare, data_dir, duck
@@ -79,6 +79,17 @@ def test_reshape_round_trip(spark):
     assert compare(back, duck(root), sql) == []
 
 
+def test_daily_totals_read_only_the_event_dates_they_need(spark):
+    store, days = work_dir(spark, "test-daily-dates"), [dt.date(2026, 3, d) for d in (1, 2, 3)]
+    assert daily.stored_events(spark, store, days).count() == 0
+    rows = spark.createDataFrame([(i, 7, 1.0, days[2], days[i % 3]) for i in range(9)], daily._EVENTS)
+    rows.write.partitionBy("arrival_date", "event_date").parquet(f"{store}/events")
+    found = daily.stored_events(spark, store, days[1:])
+    assert {(r.event_id, r.event_date, r.arrival_date) for r in found.collect()} == {
+        (i, days[i % 3], days[2]) for i in range(9) if i % 3}
+    assert all("event_date=2026-03-01" not in f for f in found.inputFiles())
+
+
 def test_daily_totals_do_not_change_when_days_are_taken_in_again(spark):
     root, store = data_dir("odd"), work_dir(spark, "test-daily")
     assert compare(events.refresh_daily_totals(spark, root, store), duck(root), events.DAILY_TOTALS_SQL) == []
