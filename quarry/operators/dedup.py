@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions import text as T
-from quarry.operators.similarity import pairs_by_key, similar_set_links, similar_sets
+from quarry.operators.similarity import TOLD, pairs_by_key, similar_set_links, similar_sets
 from quarry.operators.text import normalized, text_key
 from quarry.session import stored
 
@@ -100,9 +100,17 @@ def _expanded(pairs: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _representatives(keyed: DataFrame, members: DataFrame) -> DataFrame:
-    """(doc_id, members): the hashed shingles of the first document with each shingle set."""
-    first = members.where(F.col("src") == F.col("dst")).select(F.col("src").alias("doc_id"))
-    return keyed.join(first, "doc_id", "left_semi").select("doc_id", "members").transform(stored)
+    """(doc_id, members): the hashed shingles of the first document with each shingle set.
+
+    The sets are the bulk of the data, so they are not written again where the later documents are few enough to
+    be left out while reading.
+    """
+    later = (members.groupBy(F.col("dst").alias("doc_id")).agg(F.bool_and(F.col("src") != F.col("dst")).alias("_later"))
+             .where("_later").select("doc_id").transform(stored))
+    rows = keyed.where(F.col("doc_id").isNotNull()).select("doc_id", "members")
+    if later.count() > TOLD:
+        return rows.join(later, "doc_id", "left_anti").transform(stored)
+    return rows.join(F.broadcast(later), "doc_id", "left_anti")
 
 
 def duplicate_edges(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:

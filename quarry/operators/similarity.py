@@ -21,12 +21,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.text import bounded_broadcast
 from quarry.session import stored
 
 #: Rows of one key that are compared in one place.
 BLOCK = 1000
 #: One set in so many is counted to find frequent members, of which at most so many are told to every task (16 MB).
 SAMPLED, FREQUENT = 16, 1 << 20
+#: Ids that are told to every task at most, to find their sets without moving the others.
+TOLD = 2_000_000
 
 
 def pairs_by_key(rows: DataFrame, key: str, by: str, block: int = BLOCK) -> DataFrame:
@@ -80,12 +83,17 @@ def prefixes(sets: DataFrame, threshold: float) -> DataFrame:
             .mapInPandas(rows, "member bigint, doc_id bigint, size int, at int, before bigint"))
 
 
+def _sizes_allow(a: str, b: str, threshold: float) -> Column:
+    """Whether sets of these sizes can reach the threshold."""
+    return F.least(a, b) >= threshold * F.greatest(a, b) - 1e-9
+
+
 def _may_be_similar(threshold: float) -> Column:
     """Whether rows a and b, whose first common member this could be, can reach the threshold."""
     sizes = F.col("a.size") + F.col("b.size")
     overlap = F.ceil(threshold / (1 + threshold) * sizes - 1e-9)
     meets_anew = (F.col("a.at") == 0) | (F.col("b.at") == 0) | (F.col("a.before") != F.col("b.before"))
-    return ((F.least("a.size", "b.size") >= threshold * F.greatest("a.size", "b.size") - 1e-9)
+    return (_sizes_allow("a.size", "b.size", threshold)
             & (F.col("a.at") + F.col("b.at") <= sizes - 2 * overlap) & meets_anew)
 
 
@@ -94,7 +102,13 @@ def _confirmed(candidates: DataFrame, sets: DataFrame, threshold: float) -> Data
 
 
 def with_jaccard(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` (a, b, any others) with the exact Jaccard similarity of their sets."""
+    """``pairs`` (a, b, any others) with the exact Jaccard similarity of their sets.
+
+    Only the sets of some pair are moved, as most sets are in none.
+    """
+    pairs = pairs.transform(stored)
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = sets.join(bounded_broadcast(paired, TOLD), "doc_id", "left_semi")
     for side in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("members").alias(f"_{side}")), side)
     both = F.size(F.array_intersect("_a", "_b"))
@@ -110,7 +124,7 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
 
     ``members`` are distinct, as hashes of 64 bits; empty sets are in no pair.
     """
-    met = pairs_by_key(prefixes(sets, threshold), "member", "doc_id").where(_may_be_similar(threshold))
+    met = pairs_by_key(prefixes(sets, threshold).transform(stored), "member", "doc_id").where(_may_be_similar(threshold))
     return _confirmed(_candidates(met), sets, threshold)
 
 
@@ -122,11 +136,14 @@ def similar_set_links(sets: DataFrame, threshold: float, components) -> DataFram
     are sought: a group of a million near copies costs about as much as its members, not as its pairs.
     """
     rows = prefixes(sets, threshold).transform(stored)
-    leaders = rows.groupBy("member").agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1").transform(stored)
-    with_leader = rows.join(leaders, "member").where("doc_id > a").select("a", F.col("doc_id").alias("b")).distinct()
+    leaders = (rows.groupBy("member").agg(F.min("doc_id").alias("a"), F.min_by("size", "doc_id").alias("a_size"), F.count(F.lit(1)).alias("n"))
+               .where("n > 1").drop("n"))
+    shared = rows.join(leaders.transform(stored), "member").transform(stored)
+    with_leader = (shared.where((F.col("doc_id") > F.col("a")) & _sizes_allow("size", "a_size", threshold))
+                   .select("a", F.col("doc_id").alias("b")).distinct())
     near = _confirmed(with_leader, sets, threshold).select("a", "b").transform(stored)
     groups = components(near.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    apart = (rows.join(leaders.select("member"), "member", "left_semi").join(groups, F.col("doc_id") == F.col("node"), "left")
+    apart = (shared.join(groups, F.col("doc_id") == F.col("node"), "left")
              .select(*rows.columns, F.coalesce("label", "doc_id").alias("label")).transform(stored))
     mixed = apart.groupBy("member").agg(F.min("label").alias("l"), F.max("label").alias("m")).where("l < m").select("member")
     met = pairs_by_key(apart.join(mixed, "member", "left_semi"), "member", "doc_id")

@@ -60,3 +60,11 @@ def test_staged_corpus_normalizes_once(spark):
     assert text.normalized(stage).columns == docs.columns
     plan = text.normalized(stage)._jdf.queryExecution().toString()
     assert "nfc" not in plan and "regexp_replace" not in plan
+
+
+def test_staged_corpus_holds_a_normal_text_once(spark):
+    docs, _ = tables(spark, [(1, "en", "normal"), (2, "en", "two  spaces"), (3, "en", None), (4, "en", "")])
+    stage = text.staged(docs)
+    assert dict(stage.select("doc_id", "text").collect()) == {1: "normal", 2: "two  spaces", 3: None, 4: ""}
+    written = spark.read.parquet(*stage.inputFiles())
+    assert dict(written.select("doc_id", "text").collect()) == {1: None, 2: "two  spaces", 3: None, 4: None}

@@ -58,3 +58,12 @@ def test_blocks_meet_once(spark):
     rows = spark.createDataFrame([(k, i) for k, n in ((1, 53), (2, 1), (3, 10)) for i in range(n)], "key int, id int")
     got = [(r.key, *sorted((r.a.id, r.b.id))) for r in similarity.pairs_by_key(rows, "key", "id", 10).collect()]
     assert len(got) == len(set(got)) == 53 * 52 // 2 + 45
+
+
+def test_only_paired_sets_are_moved(spark, monkeypatch):
+    told = []
+    monkeypatch.setattr(similarity, "bounded_broadcast", lambda ids, most: told.extend(ids.collect()) or ids)
+    sets = spark.createDataFrame([(i, [i, 7, 8]) for i in range(6)], "doc_id bigint, members array<bigint>")
+    pairs = spark.createDataFrame([(1, 2), (1, 4)], "a bigint, b bigint")
+    assert {tuple(r) for r in similarity.with_jaccard(pairs, sets).select("a", "b", "jaccard").collect()} == {(1, 2, 0.5), (1, 4, 0.5)}
+    assert sorted(r.doc_id for r in told) == [1, 2, 4]
