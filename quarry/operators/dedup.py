@@ -143,14 +143,21 @@ def _keyed_shingles(docs: DataFrame, n: int, hashed: bool = False) -> DataFrame:
     """(doc_id, shingles, _set) with a digest of the shingle set, checkpointed once.
 
     With ``hashed`` there are ``members``, the shingles' 64-bit hashes, in place of the shingles, which
-    repeat each word ``n`` times.
+    repeat each word ``n`` times and are then never put together.
 
     Grouping, representative selection and signing each read these rows; the checkpoint in
     the shared folder keeps normalization and shingling to one pass over the corpus.
     """
-    kept = F.array_distinct(F.transform("shingles", lambda s: F.xxhash64(s))).alias("members") if hashed else F.col("shingles")
-    return (shingles(docs, n)
-            .select("doc_id", kept, F.sha2(F.array_join(F.array_sort("shingles"), "\u0001"), 256).alias("_set")).transform(stored))
+    if not hashed:
+        return (shingles(docs, n)
+                .select("doc_id", "shingles", F.sha2(F.array_join(F.array_sort("shingles"), "\u0001"), 256).alias("_set")).transform(stored))
+    w = F.col("_w")
+    members = F.transform(F.sequence(F.lit(1), F.size(w) - n + 1), lambda i: F.xxhash64(F.slice(w, i, n)))
+    rows = (normalized(docs).select("doc_id", T.words(F.lower("text")).alias("_w"))
+            .select("doc_id", F.when(F.size(w) >= n, F.array_distinct(members)).alias("members")))
+    digest = F.sha2(F.array_join(F.array_sort("members").cast("array<string>"), ","), 256)
+    # Short texts are left out while reading: Spark would move the filter before the words, and normalize each text twice.
+    return rows.select("doc_id", "members", digest.alias("_set")).transform(stored).where(F.col("members").isNotNull())
 
 
 def _members(rows: DataFrame, key: str) -> DataFrame:

@@ -225,7 +225,8 @@ def boxes(directions: np.ndarray, width: float, reach: float):
     """A pandas UDF: embedding -> keys of all boxes that lie within ``reach`` of its unit vector.
 
     The ``directions`` are orthonormal and cut into bins of ``width``, more than twice the reach,
-    so that each direction adds one neighbouring bin at most.
+    so that each direction adds one neighbouring bin at most.  Boxes across several borders are farther than
+    any one of these, and most lie out of reach.
     """
     span = int(2 / width) + 4
 
@@ -235,12 +236,14 @@ def boxes(directions: np.ndarray, width: float, reach: float):
             return pd.Series([], dtype=object)
         x = np.stack(embs.to_numpy()).astype(np.float64)
         x = (x / np.linalg.norm(x, axis=1, keepdims=True)) @ directions.T
-        low, high = (np.floor((x + r) / width).astype(np.int64) + span // 2 for r in (-reach, reach))
-        row, key = np.arange(len(x)), np.zeros(len(x), dtype=np.int64)
-        for a, b in zip(low.T, high.T):
-            both = a[row] != b[row]
-            key = np.concatenate([key * span + a[row], key[both] * span + b[row[both]]])
-            row = np.concatenate([row, row[both]])
+        low, own, high = (np.floor((x + r) / width).astype(np.int64) for r in (-reach, 0, reach))
+        gap = np.where(low < own, x - own * width, (own + 1) * width - x) ** 2
+        row, key, left = np.arange(len(x)), np.zeros(len(x), dtype=np.int64), np.full(len(x), reach ** 2)
+        for at, next_to, far, near in zip((own + span // 2).T, (low + high - own + span // 2).T, gap.T, (low != high).T):
+            more = near[row] & (far[row] <= left)
+            key = np.concatenate([key * span + at[row], key[more] * span + next_to[row[more]]])
+            left = np.concatenate([left, left[more] - far[row[more]]])
+            row = np.concatenate([row, row[more]])
         order = np.argsort(row, kind="stable")
         return pd.Series(np.split(key[order], np.searchsorted(row[order], np.arange(1, len(x)))))
 
@@ -250,11 +253,11 @@ def boxes(directions: np.ndarray, width: float, reach: float):
 def projected(directions: np.ndarray):
     """A pandas UDF: embedding -> its unit vector's coordinates along the ``directions``."""
 
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    @F.pandas_udf(T.ArrayType(T.FloatType()))
     def coordinates(embs: pd.Series) -> pd.Series:
         if len(embs) == 0:
             return pd.Series([], dtype=object)
-        return pd.Series(list(_unit(np.stack(embs.to_numpy()).astype(np.float64)) @ directions.T))
+        return pd.Series(list((_unit(np.stack(embs.to_numpy()).astype(np.float64)) @ directions.T).astype(np.float32)))
 
     return coordinates
 
@@ -283,7 +286,7 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.999, seed:
     """
     # The last term covers rounding.
     reach = math.sqrt(2 - 2 * min_cosine) + 1e-6
-    count = max(1, min(DIM, round(math.log2(vectors.count() + 1) / 2.1)))
+    count = max(1, min(DIM, round(math.log2(vectors.count() + 1) / 1.8)))
     directions = np.linalg.qr(np.random.default_rng(seed).standard_normal((DIM, count)))[0].T
     near = projected(directions)("embedding")
     a, b = (vectors.select(F.struct("vec_id", near.alias("near")).alias(s),

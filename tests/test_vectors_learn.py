@@ -181,3 +181,13 @@ def test_languages_of_texts_stay_out_of_python(spark, capsys):
     assert {r.text: r.language for r in found.collect()} == {"the house": "en", "das Haus": "de"}
     found.explain()
     assert "EvalPython" not in capsys.readouterr().out
+
+
+def test_boxes_out_of_reach_are_left_out(spark):
+    """A made-up vector 0.9 of the reach from two borders: the box across both is farther than the reach."""
+    reach, width = 0.1, 0.4
+    v = [width - 0.9 * reach, width - 0.9 * reach] + [0.0] * 62
+    v[63] = (1 - v[0] ** 2 - v[1] ** 2) ** 0.5
+    keys = V.boxes(np.eye(2, 64), width, reach)
+    df = spark.createDataFrame([(v,)], "embedding array<double>")
+    assert len(set(df.select(keys("embedding")).first()[0])) == 3
