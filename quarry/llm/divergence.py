@@ -1,5 +1,6 @@
 """How the words of each source differ from those of its language's other sources.
 
+Texts are read once: lower-cased, with one kind of separator, they are written apart for each language.
 Every language gets its own vocabulary: the terms in at least ``MIN_DOCS`` of its documents, found by
 Spark's CountVectorizer, whose sparse vectors are exact counts.  They are summed for each source as
 sparse (term, count) rows, never as vectors of the vocabulary's length.  A term's weight in a
@@ -16,6 +17,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,8 +25,9 @@ from pyspark.sql import functions as F
 from quarry.llm.common import text_of, written
 from quarry.session import work_dir
 
-#: What separates terms: terms are runs of ASCII letters and of all characters beyond ASCII.
-BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: Bytes of UTF-8 texts with A to Z lower-cased and a space for whatever separates terms: terms are runs of
+#: ASCII letters and of all characters beyond ASCII.
+LETTERS = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
 MIN_DOCS = 10
 #: Terms of all sources that a task sums up at once (about 50 MB).
 HELD = 1 << 22
@@ -32,7 +35,6 @@ HELD = 1 << 22
 WEIGHTS = 1 << 20
 #: A term that no text holds.  It keeps a vocabulary from being empty, which CountVectorizer refuses.
 MARK = "\0"
-_VECTOR = "type: tinyint, size: int, indices: array<int>, values: array<double>"
 
 SOURCE_DIVERGENCE_SQL = r"""
 WITH docs AS (SELECT coalesce(lang, '') AS lang, coalesce(source, '') AS source, doc_id,
@@ -62,6 +64,19 @@ SELECT * FROM ranked WHERE part = 'pair' OR rank <= 10
 """
 
 
+def _by_language(docs: DataFrame, langs: list[str]) -> DataFrame:
+    """(source, text, place) with only terms and spaces in the texts, stored apart for each place in ``langs``."""
+    @F.pandas_udf("binary")
+    def letters(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: text.translate(LETTERS))
+
+    place = F.array_position(F.array(*map(F.lit, langs)).cast("array<string>"), text_of("lang")).cast("int")
+    out = work_dir(docs.sparkSession, "language-texts")
+    (docs.select(text_of("source").alias("source"), letters(text_of().cast("binary")).cast("string").alias("text"), place.alias("place"))
+     .write.partitionBy("place").parquet(out))
+    return docs.sparkSession.read.schema("source string, text string, place int").parquet(out)
+
+
 def _summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Sums of a task's sparse vectors for each source, handed on before they outgrow ``HELD`` terms."""
     held: dict[str, tuple[np.ndarray, np.ndarray]] = {}
@@ -85,24 +100,21 @@ def term_counts(docs: DataFrame, min_docs: int = MIN_DOCS) -> tuple[DataFrame, D
     """(lang, source, term, n) for the terms in at least ``min_docs`` documents of their language, and
     (lang, n_terms): how many those are.  Null languages and sources are empty strings."""
     spark = docs.sparkSession
-    lower = F.translate(text_of(), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    rows = docs.select(text_of("lang").alias("lang"), text_of("source").alias("source"), lower.alias("text"))
+    langs = [lang for (lang,) in docs.select(text_of("lang")).distinct().collect()]
+    texts = _by_language(docs, langs)
     marks = spark.range(min_docs).select(F.array(F.lit(MARK)).alias("terms"))
     counts, sizes = [], []
-    for (lang,) in rows.select("lang").distinct().collect():
-        terms = (rows.where(F.col("lang") == lang)
-                 .select("source", F.array_remove(F.split("text", BETWEEN_TERMS), "").alias("terms")))
+    for place, lang in enumerate(langs, 1):
+        terms = texts.where(F.col("place") == place).select("source", F.array_remove(F.split("text", " "), "").alias("terms"))
         counter = CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(min_docs), vocabSize=(1 << 31) - 1)
         model = counter.fit(terms.select("terms").unionByName(marks))
-        out = work_dir(spark, "term-vectors")
-        model.transform(terms).select("source", "vector").write.parquet(out)
-        # Read as the plain struct that a vector is stored as.
-        vectors = spark.read.schema(f"source string, vector struct<{_VECTOR}>").parquet(out)
+        vectors = model.transform(terms).select("source", F.unwrap_udt("vector").alias("vector"))
         sums = (vectors.select("source", "vector.indices", "vector.values").mapInPandas(_summed, "source string, index int, n bigint")
                 .groupBy("source", "index").agg(F.sum("n").alias("n")))
-        vocabulary = spark.createDataFrame(list(enumerate(model.vocabulary)), "index int, term string")
+        words = model.vocabulary
+        vocabulary = spark.createDataFrame(pa.table({"index": np.arange(len(words), dtype=np.int32), "term": words}))
         counts.append(sums.join(vocabulary, "index").select(F.lit(lang).alias("lang"), "source", "term", "n"))
-        sizes.append((lang, len(model.vocabulary) - 1))
+        sizes.append((lang, len(words) - 1))
     nothing = spark.createDataFrame([], "lang string, source string, term string, n bigint")
     return reduce(DataFrame.unionByName, counts, nothing), spark.createDataFrame(sizes, "lang string, n_terms bigint")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.llm import divergence, jobs
 from tests.oracle import compare, data_dir, duck
@@ -24,3 +25,18 @@ def test_languages_without_common_terms(spark, tmp_path):
     assert compare(got, duck(str(tmp_path)), divergence.SOURCE_DIVERGENCE_SQL) == []
     assert {(r.source, r.item, r.value) for r in got.where("lang = 'fr'").collect()} == {("a", "b", 0), ("b", "a", 0)}
     assert divergence.source_divergence(docs.limit(0)).count() == 0
+
+
+def test_texts_are_read_once(spark):
+    """Made-up rows in five languages: the number of languages does not multiply the passes over the texts."""
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def seen(text):
+        read.add(1)
+        return text
+
+    docs = spark.range(60).select(F.lit("Same, words").alias("text"), (F.col("id") % 5).cast("string").alias("lang"), (F.col("id") % 2).cast("string").alias("source"))
+    got = divergence.source_divergence(docs.withColumn("text", seen("text")))
+    assert got.where("part = 'pair'").count() == 10
+    assert read.value == 60
