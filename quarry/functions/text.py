personal_data_inventory: search only values that can hold personal data

Symptom: the inventory spent most of its time on regular expressions, over texts that hold no personal data.
Evidence: over 0.10 GB it took 1,154 CPU seconds a GB; each value went through four searches and three replacements, and the email pattern alone tries every letter of every word.
Fix: a value is searched for a kind only if it has a short sign of it, such as an @ or ten digits, and is masked only if something was found. The patterns, their order and the counts are unchanged.
Effect: at 1 GB of input CPU 1653 -> 454 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 56 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7984 -> 1953 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 4.46 GB, longest task 120 -> 31 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1497 -> 507 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 48 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -87,6 +87,9 @@ CARD = "(?<![0-9])[0-9]{4}[ -][0-9]{4}[ -][0-9]{4}[ -][0-9]{4}(?![0-9])"
 PHONE = "(?<![0-9])\\+?\\(*[0-9](?:[() -]*[0-9]){9,12}\\)*(?![0-9])"
 PII_PATTERNS = [("email", EMAIL, "<EMAIL>"), ("ip", IPV4, "<IP>"), ("card", CARD, "<CARD>"),
                 ("phone", PHONE, "<PHONE>")]
+# What every find of a kind contains and most texts do not: far quicker to look for than the pattern.
+PII_SIGNS = {"email": "@", "ip": "[0-9]\\.[0-9]{1,3}\\.[0-9]", "card": "[0-9]{4}[ -][0-9]{4}[ -]",
+             "phone": "[0-9](?:[() -]*[0-9]){9}"}
 
 # Credentials, replaced in this order; for passwords only the value is replaced.
 SECRET_PATTERNS = [
